@@ -17,6 +17,8 @@ from tallyframe.functions.columns import total_score
 from tallyframe.operators.aggregates import best_row_per_key
 from tallyframe.operators.joins import null_safe_join
 from tallyframe.plans.sqlparts import TOTAL_SCORE_SQL
+from tallyframe.session import fresh_dir
+from tallyframe.sources.sinks import write_table
 from tallyframe.sources.tables import read_table
 
 # The subjects a score row may name, exactly as written.
@@ -226,3 +228,26 @@ SCORE_QUALITY_CHECK_SQL = (
     "(SELECT count(*) FROM (SELECT DISTINCT * FROM student_scores))"
 )
 
+
+
+def student_score_report(scores: DataFrame, subject: str = "Physics") -> dict[str, DataFrame]:
+    """The full score report: per-row totals, one subject's list, per-student
+    averages and the best student per subject (under ``best``)."""
+    return {
+        "totals": student_total_scores(scores),
+        "subject": subject_scores(scores, subject),
+        "averages": student_avg_scores(scores),
+        "best": top_student_by_subject(scores),
+    }
+
+
+def student_score_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the side outputs of the score report; return the best-per-subject rows."""
+    run = fresh_dir(spark, "student_score_report")
+    report = student_score_report(_scores(spark, data_dir))
+    for name in ("totals", "subject", "averages"):
+        write_table(report[name], f"{run}/{name}")
+    return report["best"]
+
+
+STUDENT_SCORE_REPORT_SQL = TOP_STUDENT_BY_SUBJECT_SQL
