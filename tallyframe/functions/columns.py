@@ -112,3 +112,12 @@ def plain_double_text(value: str | Column) -> Column:
 def null_text(value: str | Column) -> Column:
     """The value as text, with null printed as 'null'."""
     return F.coalesce(_col(value).cast("string"), F.lit("null"))
+
+
+def ntz_literal(ts) -> Column:
+    """A zone-less timestamp literal, exact to the microsecond.
+
+    Going through text avoids any conversion through the session or Python
+    time zone.
+    """
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
