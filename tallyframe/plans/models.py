@@ -64,7 +64,7 @@ def test_score_fit(scores: DataFrame) -> DataFrame:
     """Per-subject least-squares line of test score on class score.
 
     slope = cov(x, y) / var(x), intercept = mean(y) - slope * mean(x), and
-    r2 = corr(x, y)^2, which equals 1 - residual SS / total SS for this
+    r2 = cov(x, y)^2 / (var(x) var(y)), the squared correlation, which equals 1 - residual SS / total SS for this
     line.  Subjects with fewer than two rows or a constant class score get no
     line; r2 is null when the test score is constant.
     """
@@ -72,15 +72,17 @@ def test_score_fit(scores: DataFrame) -> DataFrame:
     pairs = scores.where(x.isNotNull() & y.isNotNull())
     stats = pairs.groupBy("subject").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"),
+        F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"), F.var_pop(y).alias("vy"),
         F.avg(x).alias("mx"), F.avg(y).alias("my"),
-        F.corr(x, y).alias("r"),
         (F.min(x) == F.max(x)).alias("x_const"), (F.min(y) == F.max(y)).alias("y_const"),
     )
-    slope = F.col("cxy") / F.col("vx")
+    # Divisions are guarded: a subject whose class score is constant has no
+    # line and is filtered out, but the expression must not fail on it.
+    slope = F.try_divide(F.col("cxy"), F.col("vx"))
+    r2 = F.try_divide(F.col("cxy") * F.col("cxy"), F.col("vx") * F.col("vy"))
     return stats.where((F.col("row_count") >= 2) & ~F.col("x_const")).select(
         "subject", "row_count", slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        F.when(~F.col("y_const"), F.col("r") * F.col("r")).alias("r2"),
+        F.when(~F.col("y_const"), r2).alias("r2"),
     )
 
 
