@@ -45,12 +45,12 @@ def order_dedup_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ORDER_DEDUP_LATEST_SQL = (
-    "SELECT id, arg_max(customer, k) AS customer, arg_max(product, k) AS product, "
-    "arg_max(order_date, k) AS order_date, arg_max(quantity, k) AS quantity, arg_max(rate, k) AS rate, "
-    "arg_max(tags, k) AS tags, max(ingested_at) AS ingested_at FROM (SELECT *, "
+    "SELECT id, r.customer, r.product, r.order_date, r.quantity, r.rate, r.tags, r.ingested_at FROM ("
+    "SELECT id, arg_max({'customer': customer, 'product': product, 'order_date': order_date, "
+    "'quantity': quantity, 'rate': rate, 'tags': tags, 'ingested_at': ingested_at}, "
     "(ingested_at, customer IS NOT NULL, customer, product IS NOT NULL, product, order_date IS NOT NULL, "
-    "order_date, quantity IS NOT NULL, quantity, rate IS NOT NULL, rate, tags IS NOT NULL, tags) AS k "
-    "FROM sales_orders) GROUP BY id"
+    "order_date, quantity IS NOT NULL, quantity, rate IS NOT NULL, rate, tags IS NOT NULL, tags)) AS r "
+    "FROM sales_orders GROUP BY id)"
 )
 
 

@@ -95,8 +95,9 @@ def top_student_by_subject_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_STUDENT_BY_SUBJECT_SQL = (
-    f"SELECT subject, arg_max(student, (t, student)) AS student, max(t) AS total_score FROM ("
-    f"SELECT subject, student, {TOTAL_SCORE_SQL} AS t FROM student_scores) WHERE t IS NOT NULL GROUP BY subject"
+    f"SELECT subject, r.student, r.t AS total_score FROM (SELECT subject, arg_max({{'student': student, 't': t}}, "
+    f"(t, student IS NOT NULL, student)) AS r FROM (SELECT subject, student, {TOTAL_SCORE_SQL} AS t "
+    f"FROM student_scores) WHERE t IS NOT NULL GROUP BY subject)"
 )
 
 

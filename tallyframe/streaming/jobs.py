@@ -178,15 +178,15 @@ DEDUP_STATE = "emitted boolean"
 
 
 def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    parts = list(batches)
     if state.exists:
-        for _ in batches:
-            pass
         return
-    rows = pd.concat(list(batches), ignore_index=True)
-    order = ["ingested_at", *ORDER_BUSINESS_COLUMNS]
-    first = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    if len(rows) > 1:
+        order = ["ingested_at", *ORDER_BUSINESS_COLUMNS]
+        rows = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
     state.update((True,))
-    yield first[ORDER_COLUMNS]
+    yield rows
 
 
 def first_deliveries(orders: DataFrame) -> DataFrame:
