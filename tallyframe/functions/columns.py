@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Leading white space as Java's \s defines it, then year/month/day as three
 # runs of one to four digits separated by '/'.  Anything after them is ignored.
-LENIENT_DATE_PATTERN = r"^[ \t\n\x0B\f\r]*(\d{1,4})/(\d{1,4})/(\d{1,4})"
+LENIENT_DATE_PREFIX = r"^[ \t\n\x0B\f\r]*(\d{1,4}/\d{1,4}/\d{1,4})"
 
 # A canonical order date: exactly yyyy/MM/dd and nothing else.
 CANONICAL_DATE_PATTERN = r"^\d{4}/\d{2}/\d{2}$"
@@ -58,12 +58,15 @@ def lenient_date(text: str | Column) -> Column:
     three numbers, null, and year 0 give null.
     """
     t = _col(text)
-    year = F.regexp_extract(t, LENIENT_DATE_PATTERN, 1).try_cast("int")
-    month = F.regexp_extract(t, LENIENT_DATE_PATTERN, 2).try_cast("int")
-    day = F.regexp_extract(t, LENIENT_DATE_PATTERN, 3).try_cast("int")
+    # One regular expression finds the y/m/d prefix; a literal split takes it
+    # apart.  No match gives '', which splits into no parts, so year is null.
+    parts = F.split(F.regexp_extract(t, LENIENT_DATE_PREFIX, 1), "/")
+    year = F.get(parts, 0).try_cast("int")
+    month = F.get(parts, 1).try_cast("int")
+    day = F.get(parts, 2).try_cast("int")
     safe_year = F.when(year > 0, year).otherwise(F.lit(1))
     rolled = F.date_add(F.add_months(F.make_date(safe_year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    return F.when(t.rlike(LENIENT_DATE_PATTERN) & (year > 0), rolled)
+    return F.when(year > 0, rolled)
 
 
 def split_tags(tags: str | Column) -> Column:
@@ -121,3 +124,14 @@ def ntz_literal(ts) -> Column:
     time zone.
     """
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def tuple_line(*cols: str | Column) -> Column:
+    """``(a,b,c)``: values joined by ',' in parentheses, null printed as 'null'."""
+    return F.concat(F.lit("("), F.concat_ws(",", *[null_text(c) for c in cols]), F.lit(")"))
+
+
+def record_line(name: str, cols: list[str]) -> Column:
+    """``Name{a='x', b='y'}``: a named record with quoted field values."""
+    fields = [F.concat(F.lit(f"{c}='"), null_text(c), F.lit("'")) for c in cols]
+    return F.concat(F.lit(name + "{"), F.concat_ws(", ", *fields), F.lit("}"))

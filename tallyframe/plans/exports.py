@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import null_text, plain_double_text
+from tallyframe.functions.columns import plain_double_text, tuple_line
 from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import write_text
 from tallyframe.sources.tables import read_table
@@ -35,11 +35,7 @@ def order_tuple_line() -> Column:
     Numbers print in plain decimal form (a rate as its shortest round-trip
     decimal, such as 12.5 or 7.0); text prints as stored, unquoted.
     """
-    parts = [
-        null_text("id"), null_text("customer"), null_text("product"), null_text("order_date"),
-        null_text("quantity"), null_text(plain_double_text("rate")), null_text("tags"),
-    ]
-    return F.concat(F.lit("("), F.concat_ws(",", *parts), F.lit(")"))
+    return tuple_line("id", "customer", "product", "order_date", "quantity", plain_double_text("rate"), "tags")
 
 
 def order_text_export(orders: DataFrame, path: str) -> DataFrame:

@@ -20,7 +20,8 @@ from tallyframe.session import fresh_dir
 from tallyframe.sources.sinks import read_split, write_split, write_table
 from tallyframe.sources.tables import ORDER_BUSINESS_COLUMNS, ORDER_COLUMNS, read_table
 
-WHITE = r"[ \t\n\x0B\f\r]"
+# White space as Java's \s defines it.
+WHITE_CHARS = " \t\n\x0b\f\r"
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +91,12 @@ ORDER_CORRECTIONS_SQL = (
 def order_rules() -> dict:
     """The order validation rules, each a condition a breaking row satisfies."""
     customer, date = F.col("customer"), F.col("order_date")
+    trimmed = F.btrim(customer, F.lit(WHITE_CHARS))
     day = lenient_date(date)
     q, r = F.col("quantity"), F.col("rate")
     return {
-        "customer_missing": customer.isNull() | customer.rlike(rf"\A{WHITE}*\z"),
-        "customer_untrimmed": (customer != "") & customer.rlike(rf"\A{WHITE}|{WHITE}\z"),
+        "customer_missing": customer.isNull() | (trimmed == ""),
+        "customer_untrimmed": (customer != "") & (trimmed != customer),
         "date_unreadable": day.isNull(),
         "date_noncanonical": day.isNotNull() & ~F.coalesce(date.rlike(CANONICAL_DATE_PATTERN), F.lit(False)),
         "quantity_invalid": q.isNull() | (q < 1),
