@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import order_value, total_score
+from tallyframe.session import checkpoint_root
 from tallyframe.sources.tables import read_table
 
 # Relative standard deviation asked of the distinct-count sketch.
@@ -68,10 +69,12 @@ def approx_top_customers(orders: DataFrame, share: float = 0.01) -> DataFrame:
     """Customers holding at least ``share`` of all order lines, with their counts.
 
     Counts come from a partial aggregate per customer, so they are exact
-    (well within any error bound); the total row count is a scalar subquery
-    over the same per-customer counts, so the table is scanned once.
+    (well within any error bound).  The per-customer counts are checkpointed
+    and the total row count is summed from them, so the order lines are
+    scanned once.
     """
-    per_customer = orders.groupBy("customer").agg(F.count(F.lit(1)).alias("est_count"))
+    checkpoint_root(orders.sparkSession)
+    per_customer = orders.groupBy("customer").agg(F.count(F.lit(1)).alias("est_count")).checkpoint()
     total = per_customer.select(F.sum("est_count")).scalar()
     return per_customer.where(F.col("customer").isNotNull() & (F.col("est_count") >= F.lit(share) * total))
 

@@ -27,6 +27,7 @@ from tallyframe.functions.columns import (
 from tallyframe.operators.aggregates import top_n
 from tallyframe.operators.joins import check_unique_key, join_lookup, strict_lookup
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql, tag_list_sql
+from tallyframe.session import checkpoint_root
 from tallyframe.sources.tables import ORDER_COLUMNS, read_table
 
 DEFAULT_PERIOD = (dt.date(2019, 11, 1), dt.date(2019, 11, 11))
@@ -250,13 +251,14 @@ CUSTOMER_FIRST_LAST_ORDER_SQL = (
 def customer_value_share(orders: DataFrame) -> DataFrame:
     """Each customer's order value and its share of all order value.
 
-    The grand total is summed from the per-customer totals (a scalar
-    subquery over the aggregate), so the table is aggregated once and the
-    shuffle is reused rather than scanning the order lines twice.
+    The per-customer totals are computed once and checkpointed (to the
+    session's checkpoint folder); the grand total is then summed from that
+    small table, so the order lines are scanned and shuffled only once.
     """
+    checkpoint_root(orders.sparkSession)
     per_customer = orders.groupBy("customer").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value")
-    )
+    ).checkpoint()
     grand = per_customer.select(F.sum("total_value")).scalar()
     share = F.when(grand != 0, F.col("total_value") / grand)
     return per_customer.withColumn("value_share", share)
