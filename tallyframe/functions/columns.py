@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 LENIENT_DATE_PREFIX = r"^[ \t\n\x0B\f\r]*(\d{1,4}/\d{1,4}/\d{1,4})"
 
 # A canonical order date: exactly yyyy/MM/dd and nothing else.
-CANONICAL_DATE_PATTERN = r"^\d{4}/\d{2}/\d{2}$"
+CANONICAL_DATE_PATTERN = r"\A\d{4}/\d{2}/\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -421,11 +421,15 @@ VENDOR_PRODUCT_COUNTS_SQL = "SELECT vendor, count(*) AS product_count FROM produ
 def vendor_item_counts(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Ordered quantity per vendor over every (order line, vendor row) pair.
 
-    The vendor list is joined to the order lines (broadcast when small), and
-    the quantities are summed per vendor with a partial aggregate.
+    A pair's quantity is its order line's, so the sum over a vendor's pairs
+    is the sum, over the vendor's rows, of each product's total quantity.
+    Order lines are therefore summed per product first (a partial aggregate,
+    skew-proof), and only that one-row-per-product table meets the vendor
+    list, broadcast when small.
     """
-    pairs = join_lookup(orders.select("product", "quantity"), vendors.select("product", "vendor"), "product")
-    return pairs.groupBy("vendor").agg(F.sum(F.col("quantity").cast("bigint")).alias("item_count"))
+    per_product = orders.groupBy("product").agg(F.sum(F.col("quantity").cast("bigint")).alias("q"))
+    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    return pairs.groupBy("vendor").agg(F.sum("q").alias("item_count"))
 
 
 def vendor_item_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,14 +518,25 @@ ORDER_NET_VALUES_SQL = (
 )
 
 
+def _per_product_values(orders: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per product: lines, gross value and net value after its discount.
+
+    The discount is constant within a product, so the net value of its lines
+    is (1 - discount) x their gross value.  Summing per product first means
+    the discount lookup (and its miss and repeat checks) runs on one row per
+    product instead of one per order line.
+    """
+    per_product = orders.groupBy("product").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("gross_value")
+    )
+    looked_up = with_discount(per_product, discounts)
+    net = (F.lit(1.0) - F.col("discount")) * F.col("gross_value")
+    return looked_up.select("product", "order_count", "gross_value", net.alias("net_value"))
+
+
 def discount_impact_by_product(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     """Gross value, net value and the discount given, per product."""
-    lines = with_discount(orders, discounts)
-    summary = lines.groupBy("product").agg(
-        F.count(F.lit(1)).alias("order_count"),
-        F.sum(order_value()).alias("gross_value"),
-        F.sum(net_value()).alias("net_value"),
-    )
+    summary = _per_product_values(orders, discounts)
     return summary.withColumn("discount_given", F.col("gross_value") - F.col("net_value"))
 
 
@@ -540,13 +555,16 @@ DISCOUNT_IMPACT_BY_PRODUCT_SQL = (
 def vendor_net_revenue(orders: DataFrame, vendors: DataFrame, discounts: DataFrame) -> DataFrame:
     """Discounted value per vendor over every (order line, vendor row) pair.
 
-    The discount lookup runs first, over every order line, so a product
-    without a discount fails the job even when no vendor lists it.
+    Lines are summed per product and valued with the product's discount
+    first (so a product without a discount fails the job even when no vendor
+    lists it); the per-product rows are then paired with the vendor rows and
+    summed per vendor.
     """
-    lines = with_discount(orders.select("product", "quantity", "rate"), discounts)
-    lines = lines.select("product", net_value().alias("net"))
-    pairs = join_lookup(lines, vendors.select("product", "vendor"), "product")
-    return pairs.groupBy("vendor").agg(F.count(F.lit(1)).alias("order_count"), F.sum("net").alias("net_value"))
+    per_product = _per_product_values(orders, discounts)
+    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    return pairs.groupBy("vendor").agg(
+        F.sum("order_count").cast("bigint").alias("order_count"), F.sum("net_value").alias("net_value")
+    )
 
 
 def vendor_net_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 FIELD = r'(?:"(?:[^"]|"")*+"|[^,"][^,]*+|)'
 
 # An optional minus and digits (id, quantity), and a plain decimal (rates, scores).
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
+DECIMAL_TEXT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 # The header line of each kind of landed file.
 ORDER_HEADER = "ID,Customer,Product,Date,Quantity,Rate,Tags"
