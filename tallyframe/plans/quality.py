@@ -166,3 +166,48 @@ ORDER_QUARANTINE_SPLIT_SQL = (
     f"{ORDER_VALUE_SQL} AS order_value FROM (SELECT *, {order_day_sql()} AS d FROM sales_orders) "
     f"WHERE d IS NOT NULL AND quantity IS NOT NULL AND rate IS NOT NULL"
 )
+
+
+def order_version_history(orders: DataFrame) -> DataFrame:
+    """Every distinct delivered version of each order id, with its delivery span.
+
+    A version is a distinct combination of the business columns (nulls
+    equal).  Per version: deliveries, first and last delivery time, and
+    whether it is the id's current version (the one ``order_dedup_latest``
+    keeps).  Versions are formed by a partial aggregate; the current version
+    of each id is found by a second aggregate over the versions and joined
+    back on id, so no window ever holds an id's deliveries.
+    """
+    versions = orders.groupBy("id", *ORDER_BUSINESS_COLUMNS).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("ingested_at").alias("first_ingested_at"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+    current = best_row_per_key(versions, ["id"], ["last_ingested_at"], ORDER_BUSINESS_COLUMNS).select(
+        "id", F.struct(*ORDER_BUSINESS_COLUMNS).alias("_current")
+    )
+    flagged = versions.join(current, "id").withColumn(
+        "is_current", F.struct(*ORDER_BUSINESS_COLUMNS).eqNullSafe(F.col("_current"))
+    )
+    return flagged.select(
+        "id", *ORDER_BUSINESS_COLUMNS, "deliveries", "first_ingested_at", "last_ingested_at", "is_current"
+    )
+
+
+def order_version_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_version_history(_orders(spark, data_dir))
+
+
+ORDER_VERSION_HISTORY_SQL = (
+    "WITH v AS (SELECT id, customer, product, order_date, quantity, rate, tags, count(*) AS deliveries, "
+    "min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at FROM sales_orders GROUP BY ALL), "
+    "c AS (SELECT id, arg_max({'customer': customer, 'product': product, 'order_date': order_date, "
+    "'quantity': quantity, 'rate': rate, 'tags': tags}, (ingested_at, customer IS NOT NULL, customer, "
+    "product IS NOT NULL, product, order_date IS NOT NULL, order_date, quantity IS NOT NULL, quantity, "
+    "rate IS NOT NULL, rate, tags IS NOT NULL, tags)) AS r FROM sales_orders GROUP BY id) "
+    "SELECT v.id, v.customer, v.product, v.order_date, v.quantity, v.rate, v.tags, v.deliveries, "
+    "v.first_ingested_at, v.last_ingested_at, (v.customer IS NOT DISTINCT FROM c.r.customer AND "
+    "v.product IS NOT DISTINCT FROM c.r.product AND v.order_date IS NOT DISTINCT FROM c.r.order_date AND "
+    "v.quantity IS NOT DISTINCT FROM c.r.quantity AND v.rate IS NOT DISTINCT FROM c.r.rate AND "
+    "v.tags IS NOT DISTINCT FROM c.r.tags) AS is_current FROM v JOIN c ON v.id = c.id"
+)

@@ -644,3 +644,40 @@ FIRST_ORDERS_SQL = (
     "ORDER BY id NULLS FIRST, ingested_at NULLS FIRST, customer NULLS FIRST, product NULLS FIRST, "
     "order_date NULLS FIRST, quantity NULLS FIRST, rate NULLS FIRST, tags NULLS FIRST LIMIT 10"
 )
+
+
+def product_monthly_trend(orders: DataFrame) -> DataFrame:
+    """Lines and value per product and month, with the change from the month before.
+
+    The month is that of the leniently read order day (undated lines are
+    left out).  The previous calendar month's value is found by joining the
+    monthly table to itself shifted by one month, so no window is needed;
+    a product without lines in the previous month has a null change.
+    """
+    dated = orders.select("product", "quantity", "rate", lenient_date("order_date").alias("d")).where(
+        F.col("d").isNotNull()
+    )
+    monthly = dated.groupBy("product", F.trunc("d", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value")
+    )
+    previous = monthly.select(
+        "product", F.add_months("month", 1).alias("month"), F.col("total_value").alias("previous_value")
+    )
+    joined = monthly.join(previous, ["product", "month"], "left")
+    return joined.select(
+        "product", "month", "order_count", "total_value", "previous_value",
+        (F.col("total_value") - F.col("previous_value")).alias("value_change"),
+    )
+
+
+def product_monthly_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_monthly_trend(_orders(spark, data_dir))
+
+
+PRODUCT_MONTHLY_TREND_SQL = (
+    f"WITH m AS (SELECT product, CAST(date_trunc('month', {order_day_sql()}) AS DATE) AS month, count(*) AS "
+    f"order_count, sum({ORDER_VALUE_SQL}) AS total_value FROM sales_orders WHERE {order_day_sql()} IS NOT NULL "
+    f"GROUP BY ALL) SELECT m.product, m.month, m.order_count, m.total_value, p.total_value AS previous_value, "
+    f"m.total_value - p.total_value AS value_change FROM m LEFT JOIN m p ON m.product = p.product "
+    f"AND m.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)"
+)

@@ -10,7 +10,7 @@ than using a window partitioned by a possibly hot subject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import total_score
@@ -252,3 +252,36 @@ def student_score_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STUDENT_SCORE_REPORT_SQL = TOP_STUDENT_BY_SUBJECT_SQL
+
+
+def student_subject_rank(scores: DataFrame) -> DataFrame:
+    """Each student's best total per subject and its dense rank within the subject.
+
+    Ranks come from the distinct best totals of each subject, which are few
+    (totals have two decimals), so the ranking window runs over that small
+    table and is joined back; no window holds a subject's students.
+    """
+    best = (
+        scores.groupBy("subject", "student")
+        .agg(F.max(total_score()).alias("best_total"))
+        .where(F.col("best_total").isNotNull())
+    )
+    levels = best.select("subject", "best_total").distinct()
+    ranked = levels.withColumn(
+        "subject_rank",
+        F.dense_rank().over(Window.partitionBy("subject").orderBy(F.col("best_total").desc())).cast("int"),
+    )
+    return null_safe_join(best, ranked, ["subject", "best_total"]).select(
+        "subject", "student", "best_total", "subject_rank"
+    )
+
+
+def student_subject_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return student_subject_rank(_scores(spark, data_dir))
+
+
+STUDENT_SUBJECT_RANK_SQL = (
+    f"SELECT subject, student, best_total, CAST(dense_rank() OVER (PARTITION BY subject ORDER BY best_total DESC) "
+    f"AS INTEGER) AS subject_rank FROM (SELECT subject, student, max({TOTAL_SCORE_SQL}) AS best_total "
+    f"FROM student_scores GROUP BY subject, student) WHERE best_total IS NOT NULL"
+)
