@@ -19,12 +19,18 @@ from tallyframe.plans import sales
 from tallyframe.session import fresh_dir
 from tallyframe.sources.landed_csv import (
     ORDER_FIELDS,
+    ORDER_HEADER,
     SCORE_FIELDS,
+    SCORE_HEADER,
+    VENDOR_HEADER,
     landed_files,
+    order_fields,
     parse_named_lines,
     parse_order_lines,
     parse_score_lines,
     rejected_lines,
+    score_fields,
+    without_cr,
 )
 from tallyframe.sources.sinks import read_split, write_split, write_table
 from tallyframe.sources.tables import read_table
@@ -210,3 +216,74 @@ ORDER_FILE_REPORT_SQL = (
     f"sum(CAST(quantity AS DOUBLE) * rate) / count(*) AS avg_order_value FROM ({CSV_SCAN_TYPED_SQL}) "
     f"GROUP BY product"
 )
+
+
+def landed_file_audit(lines: DataFrame) -> DataFrame:
+    """Per landed file: its kind, arrival, and how its lines fared.
+
+    line_count counts every line; blank_lines the empty body lines (after
+    the carriage return is dropped); repeated_headers the body lines equal to
+    the kind's header; typed_lines the body lines the kind's reading accepts;
+    rejected_lines the remaining body lines.  Each line is checked once, with
+    only its own kind's rule.
+    """
+    text = without_cr("line")
+    kind = (
+        F.when(F.col("file").startswith(ORDERS_FOLDER), F.lit("orders"))
+        .when(F.col("file").startswith(SCORES_FOLDER), F.lit("scores"))
+        .when(F.col("file").startswith(VENDORS_FOLDER), F.lit("vendors"))
+        .otherwise(F.lit("other"))
+    )
+    header = (
+        F.when(kind == "orders", F.lit(ORDER_HEADER))
+        .when(kind == "scores", F.lit(SCORE_HEADER))
+        .when(kind == "vendors", F.lit(VENDOR_HEADER))
+    )
+    accepted = (
+        F.when(kind == "orders", order_fields(text)[0])
+        .when(kind == "scores", score_fields(text)[0])
+        .when(kind == "vendors", F.size(F.split(text, ",", -1)) >= 2)
+        .otherwise(F.lit(False))
+    )
+    body = F.col("line_no") != 1
+    blank = body & (text == "")
+    typed = body & ~blank & accepted
+    return lines.groupBy("file").agg(
+        F.first(kind).alias("kind"),
+        F.max("arrived_at").alias("arrived_at"),
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(blank).alias("blank_lines"),
+        F.count_if(body & (text == header)).alias("repeated_headers"),
+        F.count_if(typed).alias("typed_lines"),
+        F.count_if(body & ~blank & ~typed).alias("rejected_lines"),
+    )
+
+
+def landed_file_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landed_file_audit(read_table(spark, data_dir, "csv_lines"))
+
+
+_AUDIT_ORDERS_OK = (
+    f"SELECT file, line_no, ok FROM ({_ORDER_TYPED_SQL})"
+)
+_AUDIT_SCORES_OK = (
+    f"SELECT file, line_no, fl IS NOT NULL AND regexp_full_match(fl[3], '-?[0-9]+(\\.[0-9]+)?') "
+    f"AND regexp_full_match(fl[4], '-?[0-9]+(\\.[0-9]+)?') AS ok FROM ({_parsed_sql(4)}) "
+    f"WHERE file LIKE 'landing/scores/%'"
+)
+LANDED_FILE_AUDIT_SQL = (
+    f"WITH ok AS ({_AUDIT_ORDERS_OK} UNION ALL {_AUDIT_SCORES_OK} UNION ALL "
+    f"SELECT file, line_no, len(string_split({_STRIP_CR}, ',')) >= 2 FROM csv_lines "
+    f"WHERE file LIKE 'landing/vendors/%' AND line_no <> 1), "
+    f"l AS (SELECT c.*, {_STRIP_CR} AS t, CASE WHEN file LIKE 'landing/orders/%' THEN 'orders' "
+    f"WHEN file LIKE 'landing/scores/%' THEN 'scores' WHEN file LIKE 'landing/vendors/%' THEN 'vendors' "
+    f"ELSE 'other' END AS kind, coalesce(ok.ok, false) AS accepted FROM csv_lines c "
+    f"LEFT JOIN ok USING (file, line_no)) "
+    f"SELECT file, any_value(kind) AS kind, max(arrived_at) AS arrived_at, count(*) AS line_count, "
+    f"count(*) FILTER (WHERE line_no <> 1 AND t = '') AS blank_lines, "
+    f"count(*) FILTER (WHERE line_no <> 1 AND t = CASE kind WHEN 'orders' THEN '{ORDER_HEADER}' "
+    f"WHEN 'scores' THEN '{SCORE_HEADER}' WHEN 'vendors' THEN '{VENDOR_HEADER}' END) AS repeated_headers, "
+    f"count(*) FILTER (WHERE line_no <> 1 AND t <> '' AND accepted) AS typed_lines, "
+    f"count(*) FILTER (WHERE line_no <> 1 AND t <> '' AND NOT accepted) AS rejected_lines "
+    f"FROM l GROUP BY file"
+)

@@ -74,14 +74,8 @@ def _typed(fields: Column, i: int, pattern: str, type_: str) -> tuple[Column, Co
     return raw.rlike(pattern) & value.isNotNull(), value
 
 
-def parse_order_lines(lines: DataFrame) -> DataFrame:
-    """Parse order lines (header lines removed) into typed columns plus ``well_formed``.
-
-    Output: file, line_no, line (as stored), well_formed, and the seven order
-    fields, which are null on malformed lines.
-    """
-    body = lines.where(F.col("line_no") != 1)
-    text = without_cr("line")
+def order_fields(text: Column) -> tuple[Column, dict[str, Column]]:
+    """(well-formed, typed values) of one order line (carriage return already dropped)."""
     shape_ok, fields = quoted_fields(text, len(ORDER_FIELDS))
     id_ok, id_v = _typed(fields, 0, INTEGER_TEXT, "bigint")
     q_ok, q_v = _typed(fields, 4, INTEGER_TEXT, "int")
@@ -91,27 +85,42 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
         "id": id_v, "customer": F.get(fields, 1), "product": F.get(fields, 2),
         "order_date": F.get(fields, 3), "quantity": q_v, "rate": r_v, "tags": F.get(fields, 6),
     }
-    return body.select(
-        "file", "line_no", "line", ok.alias("well_formed"),
-        *[F.when(ok, v).alias(k) for k, v in values.items()],
-    )
+    return ok, values
 
 
-def parse_score_lines(lines: DataFrame) -> DataFrame:
-    """Parse score lines (header lines removed) into typed columns plus ``well_formed``."""
-    body = lines.where(F.col("line_no") != 1)
-    text = without_cr("line")
+def score_fields(text: Column) -> tuple[Column, dict[str, Column]]:
+    """(well-formed, typed values) of one score line (carriage return already dropped)."""
     shape_ok, fields = quoted_fields(text, len(SCORE_FIELDS))
     c_ok, c_v = _typed(fields, 2, DECIMAL_TEXT, "double")
     t_ok, t_v = _typed(fields, 3, DECIMAL_TEXT, "double")
     ok = F.coalesce(shape_ok & c_ok & t_ok, F.lit(False))
     values = {"student": F.get(fields, 0), "subject": F.get(fields, 1), "class_score": c_v, "test_score": t_v}
+    return ok, values
+
+
+def _parse(lines: DataFrame, fields_of) -> DataFrame:
+    body = lines.where(F.col("line_no") != 1)
+    ok, values = fields_of(without_cr("line"))
     return body.select(
         "file", "line_no", "line", ok.alias("well_formed"),
         *[F.when(ok, v).alias(k) for k, v in values.items()],
     )
 
 
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Parse order lines (header lines removed) into typed columns plus ``well_formed``.
+
+    Output: file, line_no, line (as stored), well_formed, and the seven order
+    fields, which are null on malformed lines.
+    """
+    return _parse(lines, order_fields)
+
+
+def parse_score_lines(lines: DataFrame) -> DataFrame:
+    """Parse score lines (header lines removed) into typed columns plus ``well_formed``."""
+    return _parse(lines, score_fields)
+
+
 def parse_named_lines(lines: DataFrame, names: list[str]) -> DataFrame:
     """Split lines at every comma into named fields; quotes are ordinary text.
 
