@@ -1,4 +1,4 @@
-"""SQL fragments for the reference queries that test the jobs.
+"""SQL fragments for the statements that state each job's expected result.
 
 Each job module keeps, beside its code, a DuckDB statement stating what the
 job returns; tests run that statement over the same Parquet tables and

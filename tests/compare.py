@@ -62,10 +62,10 @@ def diff(spark_rows: list[tuple], duck_rows: list[tuple], limit: int = 5) -> lis
     b = sorted((tuple(_norm(x) for x in r) for r in duck_rows), key=_sort_key)
     problems = []
     if len(a) != len(b):
-        problems.append(f"row counts differ: spark {len(a)} vs reference {len(b)}")
+        problems.append(f"row counts differ: spark {len(a)} vs expected {len(b)}")
     for x, y in zip(a, b):
         if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
-            problems.append(f"spark {x!r} vs reference {y!r}")
+            problems.append(f"spark {x!r} vs expected {y!r}")
             if len(problems) >= limit:
                 break
     return problems

@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as DuckDB.
+"""Every job with an expected-result statement returns the same rows as DuckDB.
 
 Jobs are found by convention: a ``<name>_job(spark, data_dir)`` function and
 a ``<NAME>_SQL`` constant in the same module.  They run on the small data set
@@ -30,13 +30,13 @@ def _pairs():
 PAIRS = list(_pairs())
 
 
-def test_enough_jobs_have_reference_sql():
+def test_enough_jobs_have_expected_sql():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("job,sql", PAIRS)
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, data, job, sql):
+def test_job_matches_expected_sql(spark, data_root, data, job, sql):
     data_dir = os.path.join(data_root, data)
     problems = compare(job(spark, data_dir), sql, data_dir)
     assert not problems, "\n".join(problems)
