@@ -25,17 +25,17 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tallyframe.functions.columns import lenient_date, order_value, split_tags
 from tallyframe.operators.joins import join_lookup
 from tallyframe.sources.landed_csv import landed_files, parse_order_lines
-from tallyframe.sources.tables import CSV_LINES, ORDER_BUSINESS_COLUMNS, ORDER_COLUMNS, SALES_ORDERS
+from tallyframe.sources.tables import CSV_LINES, ORDER_BUSINESS_COLUMNS, SALES_ORDERS
 from tallyframe.sources.versioned import VersionedTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -174,32 +174,47 @@ def daily_value_with_watermark(orders: DataFrame, lateness: str = "7 days") -> D
 
 # --- first delivery per id ----------------------------------------------------------------
 
-DEDUP_STATE = "emitted boolean"
+FIRST_DELIVERY_ORDER = ["id", "ingested_at", *ORDER_BUSINESS_COLUMNS]
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    if state.exists:
-        return
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    if len(rows) > 1:
-        order = ["ingested_at", *ORDER_BUSINESS_COLUMNS]
-        rows = rows.sort_values(order, na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield rows
+def _earliest(table: pa.Table) -> pa.Table:
+    """Each id's earliest row: least delivery time, then least business columns, nulls lowest."""
+    if table.num_rows == 0:
+        return table
+    order = pc.sort_indices(
+        table, sort_keys=[(c, "ascending") for c in FIRST_DELIVERY_ORDER], null_placement="at_start"
+    )
+    ordered = table.take(order)
+    ids = ordered.column("id")
+    first = pc.not_equal(ids.slice(1), ids.slice(0, ids.length() - 1))
+    keep = pa.concat_arrays([pa.array([True]), first.combine_chunks()])
+    return ordered.filter(keep)
+
+
+def _earliest_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce one partition (all rows of its ids) to one earliest row per id.
+
+    Each Arrow batch is reduced as it comes, so memory holds only the
+    reduced rows; a final pass reduces across batches.
+    """
+    reduced = [_earliest(pa.Table.from_batches([b])) for b in batches]
+    if reduced:
+        yield from _earliest(pa.concat_tables(reduced)).to_batches()
 
 
 def first_deliveries(orders: DataFrame) -> DataFrame:
     """Each id once: its first delivered row, remembered forever in the state store.
 
-    Within a micro-batch the earliest delivery wins, ties broken by the least
-    business columns with nulls lowest; an id seen in an earlier batch is
-    dropped.  Feeds landed in delivery order therefore pass each id's first
-    delivery.  Work per id and batch is bounded by the batch size.
+    Within a micro-batch the rows are shuffled by id and each partition keeps
+    every id's earliest row (least delivery time, ties broken by the least
+    business columns, nulls lowest) in one vectorized Arrow pass.  Spark's
+    streaming de-duplication then drops ids already seen in earlier batches.
+    With one row per id left in the batch, the result does not depend on row
+    order, and a feed landed in delivery order passes each id's first
+    delivery.
     """
-    return orders.groupBy("id").applyInPandasWithState(
-        _first_delivery, SALES_ORDERS, DEDUP_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    earliest = orders.repartition("id").mapInArrow(_earliest_per_id, orders.schema)
+    return earliest.dropDuplicates(["id"])
 
 
 # --- landed file ingestion ----------------------------------------------------------------
