@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import fixed_width_line
+from tallyframe.operators.joins import null_safe_join
 from tallyframe.plans import sales
 from tallyframe.session import fresh_dir
 from tallyframe.sources.landed_csv import (
@@ -287,3 +288,43 @@ LANDED_FILE_AUDIT_SQL = (
     f"count(*) FILTER (WHERE line_no <> 1 AND t <> '' AND NOT accepted) AS rejected_lines "
     f"FROM l GROUP BY file"
 )
+
+
+def subject_score_drift(lines: DataFrame) -> DataFrame:
+    """Mean total score per subject and month of landing, with the change from the month before.
+
+    Score rows come from the landed score files (well-formed lines only);
+    the month is that of the file's arrival.  The previous calendar month's
+    mean is found by joining the small monthly table to itself shifted by a
+    month; a subject without rows in the previous month has a null change.
+    """
+    scores = parse_score_lines(landed_files(lines, SCORES_FOLDER)).where("well_formed")
+    dated = scores.select(
+        "subject", (F.col("class_score") + F.col("test_score")).alias("total"),
+        F.trunc(F.col("arrived_at").cast("date"), "month").alias("month"),
+    )
+    monthly = dated.groupBy("subject", "month").agg(
+        F.count(F.lit(1)).alias("row_count"), F.avg("total").alias("avg_total")
+    )
+    previous = monthly.select(
+        "subject", F.add_months("month", 1).alias("month"), F.col("avg_total").alias("previous_avg")
+    )
+    joined = null_safe_join(monthly, previous, ["subject", "month"], how="left")
+    return joined.select(
+        "subject", "month", "row_count", "avg_total", "previous_avg",
+        (F.col("avg_total") - F.col("previous_avg")).alias("avg_change"),
+    )
+
+
+def subject_score_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return subject_score_drift(read_table(spark, data_dir, "csv_lines"))
+
+
+SUBJECT_SCORE_DRIFT_SQL = (
+    f"WITH s AS ({SCORE_FILE_SCAN_SQL}), a AS (SELECT s.subject, s.class_score + s.test_score AS total, "
+    f"CAST(date_trunc('month', c.arrived_at) AS DATE) AS month FROM s JOIN csv_lines c USING (file, line_no)), "
+    f"m AS (SELECT subject, month, count(*) AS row_count, avg(total) AS avg_total FROM a GROUP BY ALL) "
+    f"SELECT m.subject, m.month, m.row_count, m.avg_total, p.avg_total AS previous_avg, "
+    f"m.avg_total - p.avg_total AS avg_change FROM m LEFT JOIN m p ON m.subject IS NOT DISTINCT FROM p.subject "
+    f"AND m.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)"
+)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
@@ -681,3 +681,41 @@ PRODUCT_MONTHLY_TREND_SQL = (
     f"m.total_value - p.total_value AS value_change FROM m LEFT JOIN m p ON m.product = p.product "
     f"AND m.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)"
 )
+
+
+def customer_reorder_gaps(orders: DataFrame) -> DataFrame:
+    """Per customer: ordering days, median and longest gap between consecutive ones.
+
+    Lines are first reduced to distinct (customer, order day) pairs, so the
+    window that finds each day's predecessor runs over a customer's distinct
+    days (bounded by the calendar), never over its lines.  Undated lines and
+    null customers are left out; a customer with one ordering day has null
+    gaps.  The median interpolates between the two middle gaps.
+    """
+    days = (
+        orders.select("customer", lenient_date("order_date").alias("day"))
+        .where(F.col("customer").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    previous = F.lag("day").over(Window.partitionBy("customer").orderBy("day"))
+    gaps = days.withColumn("gap", F.datediff(F.col("day"), previous))
+    return gaps.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("order_days"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.percentile(F.col("gap"), F.lit(0.5)).alias("median_gap_days"),
+        F.max("gap").alias("longest_gap_days"),
+    )
+
+
+def customer_reorder_gaps_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_reorder_gaps(_orders(spark, data_dir))
+
+
+CUSTOMER_REORDER_GAPS_SQL = (
+    f"WITH d AS (SELECT DISTINCT customer, {order_day_sql()} AS day FROM sales_orders "
+    f"WHERE customer IS NOT NULL AND {order_day_sql()} IS NOT NULL), "
+    f"g AS (SELECT customer, day, day - lag(day) OVER (PARTITION BY customer ORDER BY day) AS gap FROM d) "
+    f"SELECT customer, count(*) AS order_days, min(day) AS first_day, max(day) AS last_day, "
+    f"quantile_cont(gap, 0.5) AS median_gap_days, max(gap) AS longest_gap_days FROM g GROUP BY customer"
+)

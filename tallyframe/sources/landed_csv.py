@@ -101,8 +101,9 @@ def score_fields(text: Column) -> tuple[Column, dict[str, Column]]:
 def _parse(lines: DataFrame, fields_of) -> DataFrame:
     body = lines.where(F.col("line_no") != 1)
     ok, values = fields_of(without_cr("line"))
+    carried = [c for c in ("arrived_at",) if c in lines.columns]
     return body.select(
-        "file", "line_no", "line", ok.alias("well_formed"),
+        "file", "line_no", "line", *carried, ok.alias("well_formed"),
         *[F.when(ok, v).alias(k) for k, v in values.items()],
     )
 
@@ -110,8 +111,9 @@ def _parse(lines: DataFrame, fields_of) -> DataFrame:
 def parse_order_lines(lines: DataFrame) -> DataFrame:
     """Parse order lines (header lines removed) into typed columns plus ``well_formed``.
 
-    Output: file, line_no, line (as stored), well_formed, and the seven order
-    fields, which are null on malformed lines.
+    Output: file, line_no, line (as stored), arrived_at when the input has
+    it, well_formed, and the seven order fields, which are null on malformed
+    lines.
     """
     return _parse(lines, order_fields)
 

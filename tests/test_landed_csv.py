@@ -47,8 +47,10 @@ def test_score_lines(spark):
     texts = ["Student,Subject,\"Class Score\",\"Test Score\"", "Amy,math,0.5,2.25", '"Bo, Jr","Art",1,3\r',
              "Cy,Art,0.5,", "Cy,Art,0.5", "Cy,Art,abs,1.0"]
     parsed = parse_score_lines(_lines(spark, "landing/scores", texts))
-    good = sorted(tuple(r)[3:] for r in parsed.collect() if r["well_formed"])
-    assert good == [(True, "Amy", "math", 0.5, 2.25), (True, "Bo, Jr", "Art", 1.0, 3.0)]
+    cols = ["student", "subject", "class_score", "test_score"]
+    good = sorted(tuple(r) for r in parsed.where("well_formed").select(*cols).collect())
+    assert good == [("Amy", "math", 0.5, 2.25), ("Bo, Jr", "Art", 1.0, 3.0)]
+    assert "arrived_at" in parsed.columns
 
 
 def test_named_lines_keep_quotes_and_split_every_comma(spark):
