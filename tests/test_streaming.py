@@ -85,14 +85,53 @@ def test_late_alerts_exactly_once(spark):
     assert not diff(got, want)
 
 
-def test_watermark_closes_days_and_drops_late_rows(spark):
+def _watermark_by_hand(parts, lateness: dt.timedelta):
+    """Brute-force daily totals under an event-time watermark.
+
+    Each part is one micro-batch.  A batch drops rows whose event time (the
+    order day's midnight) is at or below the watermark left by the earlier
+    batches; afterwards the watermark becomes the largest event time seen
+    less the lateness, and every day whose end it has reached is final.
+    """
+    watermark = None
+    latest = None
+    counts: dict = {}
+    for part in parts:
+        for row in part:
+            day = lenient_day(row[3])
+            if day is None:
+                continue
+            ts = dt.datetime.combine(day, dt.time())
+            if watermark is not None and ts <= watermark:
+                continue
+            n, v = counts.get(day, (0, None))
+            value = None if row[4] is None or row[5] is None else float(row[4]) * row[5]
+            counts[day] = (n + 1, v if value is None else (value if v is None else v + value))
+            latest = ts if latest is None or ts > latest else latest
+        if latest is not None:
+            watermark = latest - lateness
+    return {d: c for d, c in counts.items()
+            if watermark is not None and dt.datetime.combine(d, dt.time()) + dt.timedelta(days=1) <= watermark}
+
+
+def lenient_day(text):
+    import re
+    if text is None:
+        return None
+    m = re.match(r"[ \t\n\x0b\f\r]*([0-9]{1,4})/([0-9]{1,4})/([0-9]{1,4})", text)
+    if not m or int(m.group(1)) == 0:
+        return None
+    y, mo, d = (int(g) for g in m.groups())
+    total = y * 12 + mo - 1
+    return dt.date(total // 12, total % 12 + 1, 1) + dt.timedelta(days=d - 1)
+
+
+def test_watermark_days_match_a_brute_force_run(spark):
     def start(stream, root):
         return jobs.start_append(jobs.daily_value_with_watermark(stream, "1 day"), root + "/sink", root + "/cp")
     root = _run_in_parts(spark, start)
-    got = {r["order_day"]: r["order_count"] for r in jobs.read_sink(spark, root + "/sink").collect()}
-    # Days close once the latest order day seen, less one day, passes their end.
-    assert got.get(dt.date(2023, 12, 20)) in (1, 2)
-    assert dt.date(2024, 3, 2) not in got
-    assert all(c >= 1 for c in got.values())
-
-
+    got = {r["order_day"]: (r["order_count"], r["total_value"])
+           for r in jobs.read_sink(spark, root + "/sink").collect()}
+    want = _watermark_by_hand([ROWS[:3], ROWS[3:6], ROWS[6:]], dt.timedelta(days=1))
+    assert len(want) == 3 and want[dt.date(2023, 12, 20)] == (1, 99.5)
+    assert got == want
