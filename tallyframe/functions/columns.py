@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 # runs of one to four digits separated by '/'.  Anything after them is ignored.
 LENIENT_DATE_PREFIX = r"^[ \t\n\x0B\f\r]*(\d{1,4}/\d{1,4}/\d{1,4})"
 
-# A canonical order date: exactly yyyy/MM/dd and nothing else.
-CANONICAL_DATE_PATTERN = r"\A\d{4}/\d{2}/\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -49,15 +47,40 @@ def total_score(
     return _col(class_score) + _col(test_score)
 
 
+def is_canonical_date(text: str | Column) -> Column:
+    """True when the text is exactly ``yyyy/MM/dd``: ten characters, ASCII digits and two slashes.
+
+    Checked with substring and ``translate`` rather than a regular expression.
+    """
+    t = _col(text)
+    return (
+        (F.length(t) == 10)
+        & (F.substring(t, 5, 1) == "/")
+        & (F.substring(t, 8, 1) == "/")
+        & (F.translate(t, "0123456789", "") == "//")
+    )
+
+
 def lenient_date(text: str | Column) -> Column:
     """Read ``y/m/d`` text the lenient way, rolling out-of-range parts over.
 
     The date is 1 January of year y, plus m - 1 months, plus d - 1 days, so
     ``2024/02/31`` is 2024-03-02 and ``2023/13/05`` is 2024-01-05.  One-digit
-    parts and trailing text are accepted.  Text that does not start with the
-    three numbers, null, and year 0 give null.
+    parts, leading white space and trailing text are accepted.  Text that
+    does not start with the three numbers, null, and year 0 give null.
+
+    Most dates are written canonically (``yyyy/MM/dd``); those with a month
+    from 1 to 12 take a fast path of substrings and ``make_date``.  Everything
+    else goes through one regular expression and the general rule.
     """
     t = _col(text)
+    cy = F.substring(t, 1, 4).try_cast("int")
+    cm = F.substring(t, 6, 2).try_cast("int")
+    cd = F.substring(t, 9, 2).try_cast("int")
+    fast = is_canonical_date(t) & (cy > 0) & (cm >= 1) & (cm <= 12)
+    quick = F.date_add(
+        F.make_date(F.when(fast, cy).otherwise(F.lit(1)), F.when(fast, cm).otherwise(F.lit(1)), F.lit(1)), cd - 1
+    )
     # One regular expression finds the y/m/d prefix; a literal split takes it
     # apart.  No match gives '', which splits into no parts, so year is null.
     parts = F.split(F.regexp_extract(t, LENIENT_DATE_PREFIX, 1), "/")
@@ -66,7 +89,7 @@ def lenient_date(text: str | Column) -> Column:
     day = F.get(parts, 2).try_cast("int")
     safe_year = F.when(year > 0, year).otherwise(F.lit(1))
     rolled = F.date_add(F.add_months(F.make_date(safe_year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    return F.when(year > 0, rolled)
+    return F.when(fast, quick).when(year > 0, rolled)
 
 
 def split_tags(tags: str | Column) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import CANONICAL_DATE_PATTERN, lenient_date, order_value
+from tallyframe.functions.columns import is_canonical_date, lenient_date, order_value
 from tallyframe.operators.aggregates import best_row_per_key, rule_counts
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql
 from tallyframe.session import fresh_dir
@@ -98,7 +98,7 @@ def order_rules() -> dict:
         "customer_missing": customer.isNull() | (trimmed == ""),
         "customer_untrimmed": (customer != "") & (trimmed != customer),
         "date_unreadable": day.isNull(),
-        "date_noncanonical": day.isNotNull() & ~F.coalesce(date.rlike(CANONICAL_DATE_PATTERN), F.lit(False)),
+        "date_noncanonical": day.isNotNull() & ~F.coalesce(is_canonical_date(date), F.lit(False)),
         "quantity_invalid": q.isNull() | (q < 1),
         "rate_invalid": r.isNull() | ~(r > 0),
         "tags_missing": F.col("tags").isNull(),
