@@ -53,3 +53,31 @@ def rule_counts(df: DataFrame, rules: dict[str, Column], name_col: str = "rule",
         for i, name in enumerate(rules)
     ])
     return sums.select(F.inline(pairs))
+
+
+def with_previous_month(monthly: DataFrame, keys: list[str], month: str, value: str,
+                        previous: str) -> DataFrame:
+    """Add each (keys, month) row's ``value`` from the calendar month before.
+
+    Every row is emitted twice, once for its own month and once, as the
+    previous value, for the following month; one grouping then pairs them.
+    This reads ``monthly`` once (a self-join would compute it twice) and
+    keeps only rows of months that exist.  A missing previous month gives
+    null.
+    """
+    others = [c for c in monthly.columns if c not in keys and c != month]
+    own = F.struct(
+        F.col(month).alias("_m"), F.lit(True).alias("_here"),
+        *[F.col(c).alias(c) for c in others], F.lit(None).cast(monthly.schema[value].dataType).alias("_prev"),
+    )
+    shifted = F.struct(
+        F.add_months(F.col(month), 1).alias("_m"), F.lit(False).alias("_here"),
+        *[F.lit(None).cast(monthly.schema[c].dataType).alias(c) for c in others], F.col(value).alias("_prev"),
+    )
+    both = monthly.select(*keys, F.explode(F.array(own, shifted)).alias("_x"))
+    paired = both.groupBy(*keys, F.col("_x._m").alias(month)).agg(
+        F.max("_x._here").alias("_here"),
+        *[F.max(f"_x.{c}").alias(c) for c in others],
+        F.max("_x._prev").alias(previous),
+    )
+    return paired.where(F.col("_here")).drop("_here")

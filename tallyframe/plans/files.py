@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import fixed_width_line
-from tallyframe.operators.joins import null_safe_join
+from tallyframe.operators.aggregates import with_previous_month
 from tallyframe.plans import sales
 from tallyframe.session import fresh_dir
 from tallyframe.sources.landed_csv import (
@@ -295,8 +295,8 @@ def subject_score_drift(lines: DataFrame) -> DataFrame:
 
     Score rows come from the landed score files (well-formed lines only);
     the month is that of the file's arrival.  The previous calendar month's
-    mean is found by joining the small monthly table to itself shifted by a
-    month; a subject without rows in the previous month has a null change.
+    mean comes from the same monthly table in one more grouping; a subject
+    without rows in the previous month has a null change.
     """
     scores = parse_score_lines(landed_files(lines, SCORES_FOLDER)).where("well_formed")
     dated = scores.select(
@@ -306,11 +306,8 @@ def subject_score_drift(lines: DataFrame) -> DataFrame:
     monthly = dated.groupBy("subject", "month").agg(
         F.count(F.lit(1)).alias("row_count"), F.avg("total").alias("avg_total")
     )
-    previous = monthly.select(
-        "subject", F.add_months("month", 1).alias("month"), F.col("avg_total").alias("previous_avg")
-    )
-    joined = null_safe_join(monthly, previous, ["subject", "month"], how="left")
-    return joined.select(
+    paired = with_previous_month(monthly, ["subject"], "month", "avg_total", "previous_avg")
+    return paired.select(
         "subject", "month", "row_count", "avg_total", "previous_avg",
         (F.col("avg_total") - F.col("previous_avg")).alias("avg_change"),
     )

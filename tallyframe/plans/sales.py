@@ -24,7 +24,7 @@ from tallyframe.functions.columns import (
     order_value,
     split_tags,
 )
-from tallyframe.operators.aggregates import top_n
+from tallyframe.operators.aggregates import top_n, with_previous_month
 from tallyframe.operators.joins import check_unique_key, join_lookup, strict_lookup
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql, tag_list_sql
 from tallyframe.session import checkpoint_root
@@ -297,13 +297,15 @@ DAILY_PRODUCT_SALES_SQL = (
 
 
 def monthly_customer_value(orders: DataFrame) -> DataFrame:
-    """Lines and value per (customer, month of the order day); undated lines left out."""
-    day = lenient_date("order_date")
-    dated = orders.select("customer", "quantity", "rate", day.alias("order_day")).where(
-        F.col("order_day").isNotNull()
-    )
-    return dated.groupBy("customer", F.trunc("order_day", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value")
+    """Lines and value per (customer, month of the order day); undated lines left out.
+
+    Undated lines are removed after the aggregate (they form one null-month
+    group per customer), so the date is computed once per line.
+    """
+    return (
+        orders.groupBy("customer", F.trunc(lenient_date("order_date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value"))
+        .where(F.col("month").isNotNull())
     )
 
 
@@ -650,21 +652,18 @@ def product_monthly_trend(orders: DataFrame) -> DataFrame:
     """Lines and value per product and month, with the change from the month before.
 
     The month is that of the leniently read order day (undated lines are
-    left out).  The previous calendar month's value is found by joining the
-    monthly table to itself shifted by one month, so no window is needed;
-    a product without lines in the previous month has a null change.
+    left out after the aggregate, so the date is computed once per line).
+    The previous calendar month's value comes from the same monthly table in
+    one more grouping, not a self-join; a product without lines in the
+    previous month has a null change.
     """
-    dated = orders.select("product", "quantity", "rate", lenient_date("order_date").alias("d")).where(
-        F.col("d").isNotNull()
-    )
-    monthly = dated.groupBy("product", F.trunc("d", "month").alias("month")).agg(
-        F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value")
-    )
-    previous = monthly.select(
-        "product", F.add_months("month", 1).alias("month"), F.col("total_value").alias("previous_value")
+    monthly = (
+        orders.groupBy("product", F.trunc(lenient_date("order_date"), "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum(order_value()).alias("total_value"))
+        .where(F.col("month").isNotNull())
     )
-    joined = monthly.join(previous, ["product", "month"], "left")
-    return joined.select(
+    paired = with_previous_month(monthly, ["product"], "month", "total_value", "previous_value")
+    return paired.select(
         "product", "month", "order_count", "total_value", "previous_value",
         (F.col("total_value") - F.col("previous_value")).alias("value_change"),
     )
