@@ -65,6 +65,11 @@ def scan_landed_scores(lines: DataFrame, path: str) -> str:
     return write_split(_status(parse_score_lines(lines)), path)
 
 
+def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The malformed lines of a scan written by ``scan_landed_orders`` or ``scan_landed_scores``."""
+    return read_split(spark, path, "rejected", REJECT_COLUMNS)
+
+
 def csv_scan_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_scan_typed"))
     return read_split(spark, path, "typed", TYPED_ORDER_COLUMNS)

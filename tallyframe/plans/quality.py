@@ -156,6 +156,11 @@ def order_quarantine_split(orders: DataFrame, path: str) -> str:
     return write_split(out, path)
 
 
+def quarantined_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined rows of a split written by ``order_quarantine_split``, with reasons."""
+    return read_split(spark, path, "quarantine", QUARANTINE_COLUMNS)
+
+
 def order_quarantine_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     path = order_quarantine_split(_orders(spark, data_dir), fresh_dir(spark, "order_quarantine_split"))
     return read_split(spark, path, "clean", CLEAN_COLUMNS)

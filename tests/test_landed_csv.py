@@ -60,3 +60,11 @@ def test_named_lines_keep_quotes_and_split_every_comma(spark):
     assert got == [(2, "Mouse", '"Acme"'), (3, "Desk", '"Big'), (6, "Pad", "Acme ")]
     parsed = parse_named_lines(_lines(spark, "landing/vendors", texts), ["product", "vendor"])
     assert [r["line_no"] for r in parsed.where("not well_formed").collect()] == [4]
+
+
+def test_scan_writes_typed_rows_and_set_aside_lines(spark):
+    import tempfile
+    path = files.scan_landed_orders(_lines(spark, "landing/orders", ORDER_LINES),
+                                    tempfile.mkdtemp(prefix="tallyframe-scan-") + "/scan")
+    aside = sorted(r["line_no"] for r in files.set_aside_lines(spark, path).collect())
+    assert aside == [5, 6, 7, 8, 9, 10, 11, 12, 13]

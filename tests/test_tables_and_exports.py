@@ -59,8 +59,10 @@ def test_quarantine_split_covers_every_row_once(spark, odd):
     assert whole.count() == orders.count()
     back = whole.select(*orders.columns)
     assert not diff(_rows(back), _rows(orders))
-    reasons = {r[0] for r in whole.where("status = 'quarantine'").select("reason").distinct().collect()}
+    quarantined = quality.quarantined_orders(spark, path)
+    reasons = {r[0] for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"order_date unreadable", "quantity missing", "rate missing"}
+    assert quarantined.count() + spark.read.parquet(path).where("status = 'clean'").count() == orders.count()
 
 
 def test_versioned_table_ignores_unfinished_snapshots(spark):
