@@ -69,13 +69,33 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a query, optionally with its own number of state partitions.
+
+    Spark fixes a query's state partitioning from ``spark.sql.shuffle.partitions``
+    when it first starts (later restarts keep it), so the setting is applied
+    only while the query starts and the session's value is restored.
+    """
+    if state_partitions is None:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_append(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, interval: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream's rows to a Parquet file sink, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer.outputMode("append"), available_now, interval).start()
+    writer = _trigger(writer.outputMode("append"), available_now, interval)
+    return _start(writer, stream.sparkSession, state_partitions)
 
 
 def upsert_into(table: VersionedTable, keys: list[str]):
@@ -98,14 +118,15 @@ def upsert_into(table: VersionedTable, keys: list[str]):
 
 
 def start_upsert(stream: DataFrame, keys: list[str], table: VersionedTable, checkpoint: str,
-                 available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+                 available_now: bool = True, interval: str | None = None,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Run a streaming aggregate in update mode, upserting changed keys each batch."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(upsert_into(table, keys))
     )
-    return _trigger(writer, available_now, interval).start()
+    return _start(_trigger(writer, available_now, interval), stream.sparkSession, state_partitions)
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
