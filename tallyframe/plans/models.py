@@ -28,8 +28,8 @@ def customer_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def customer_value_kmeans(orders: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 50,
-                          tol: float = 1e-6) -> DataFrame:
+def customer_value_kmeans(orders: DataFrame, k: int = 4, seed: int = 11, max_iter: int = 40,
+                          tol: float = 1e-4) -> DataFrame:
     """Segment customers by order count and total value with k-means.
 
     Both features are put on a log scale (counts and values are heavily

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +92,12 @@ def test_kmeans_segments_every_customer_once(spark, data_dir):
     means = seg.groupBy("segment").agg(F.avg(F.coalesce("total_value", F.lit(0.0))).alias("m")).orderBy(
         "segment").collect()
     assert [r["m"] for r in means] == sorted(r["m"] for r in means)
+    # A settled k-means is a fixed point: rebuilt by hand in the same scaled
+    # feature space, each customer lies nearest its own segment's mean.
+    x = np.array([[math.log1p(r["order_count"]), math.log1p(max(r["total_value"] or 0.0, 0.0))] for r in rows])
+    x = (x - x.mean(axis=0)) / x.std(axis=0, ddof=1)
+    labels = np.array([r["segment"] for r in rows])
+    centres = np.array([x[labels == s].mean(axis=0) for s in sorted(set(labels))])
+    nearest = np.argmin(((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2), axis=1)
+    segment_ids = np.array(sorted(set(labels)))
+    assert (segment_ids[nearest] != labels).mean() <= 0.01
