@@ -71,25 +71,30 @@ def lenient_date(text: str | Column) -> Column:
 
     Most dates are written canonically (``yyyy/MM/dd``); those with a month
     from 1 to 12 take a fast path of substrings and ``make_date``.  Everything
-    else goes through one regular expression and the general rule.
+    else goes through one regular expression and the general rule.  Each
+    piece appears once in the expression (the split parts are bound once
+    through a lambda), because Spark does not share repeated subexpressions
+    inside filters; ``make_date`` is reached only through the CASE branch
+    whose condition makes its arguments valid.
     """
     t = _col(text)
     cy = F.substring(t, 1, 4).try_cast("int")
     cm = F.substring(t, 6, 2).try_cast("int")
     cd = F.substring(t, 9, 2).try_cast("int")
     fast = is_canonical_date(t) & (cy > 0) & (cm >= 1) & (cm <= 12)
-    quick = F.date_add(
-        F.make_date(F.when(fast, cy).otherwise(F.lit(1)), F.when(fast, cm).otherwise(F.lit(1)), F.lit(1)), cd - 1
-    )
+    quick = F.date_add(F.make_date(cy, cm, F.lit(1)), cd - 1)
+
+    def from_parts(parts: Column) -> Column:
+        year = F.get(parts, 0).try_cast("int")
+        month = F.get(parts, 1).try_cast("int")
+        day = F.get(parts, 2).try_cast("int")
+        return F.when(year > 0, F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1))
+
     # One regular expression finds the y/m/d prefix; a literal split takes it
-    # apart.  No match gives '', which splits into no parts, so year is null.
+    # apart.  No match gives '', so the year is null and so is the date.
     parts = F.split(F.regexp_extract(t, LENIENT_DATE_PREFIX, 1), "/")
-    year = F.get(parts, 0).try_cast("int")
-    month = F.get(parts, 1).try_cast("int")
-    day = F.get(parts, 2).try_cast("int")
-    safe_year = F.when(year > 0, year).otherwise(F.lit(1))
-    rolled = F.date_add(F.add_months(F.make_date(safe_year, F.lit(1), F.lit(1)), month - 1), day - 1)
-    return F.when(fast, quick).when(year > 0, rolled)
+    general = F.element_at(F.transform(F.array(parts), from_parts), 1)
+    return F.when(fast, quick).otherwise(general)
 
 
 def split_tags(tags: str | Column) -> Column:
