@@ -74,27 +74,44 @@ def _typed(fields: Column, i: int, pattern: str, type_: str) -> tuple[Column, Co
     return raw.rlike(pattern) & value.isNotNull(), value
 
 
+def _checked(text: Column, n: int, typed: list[tuple[int, str, str]]) -> tuple[Column, Column]:
+    """(well-formed, fields) where the well-formed test reads the fields only once.
+
+    Spark shares repeated subexpressions in projections but not in filters,
+    and ``where(well_formed)`` becomes a filter; binding the extracted fields
+    through a lambda keeps the extraction to one pass per line either way.
+    """
+    shape_ok, fields = quoted_fields(text, n)
+
+    def all_typed(f: Column) -> Column:
+        ok = F.lit(True)
+        for i, pattern, type_ in typed:
+            ok = ok & _typed(f, i, pattern, type_)[0]
+        return ok
+
+    typed_ok = F.element_at(F.transform(F.array(fields), all_typed), 1)
+    return F.coalesce(shape_ok & typed_ok, F.lit(False)), fields
+
+
 def order_fields(text: Column) -> tuple[Column, dict[str, Column]]:
     """(well-formed, typed values) of one order line (carriage return already dropped)."""
-    shape_ok, fields = quoted_fields(text, len(ORDER_FIELDS))
-    id_ok, id_v = _typed(fields, 0, INTEGER_TEXT, "bigint")
-    q_ok, q_v = _typed(fields, 4, INTEGER_TEXT, "int")
-    r_ok, r_v = _typed(fields, 5, DECIMAL_TEXT, "double")
-    ok = F.coalesce(shape_ok & id_ok & q_ok & r_ok, F.lit(False))
+    ok, fields = _checked(text, len(ORDER_FIELDS),
+                          [(0, INTEGER_TEXT, "bigint"), (4, INTEGER_TEXT, "int"), (5, DECIMAL_TEXT, "double")])
     values = {
-        "id": id_v, "customer": F.get(fields, 1), "product": F.get(fields, 2),
-        "order_date": F.get(fields, 3), "quantity": q_v, "rate": r_v, "tags": F.get(fields, 6),
+        "id": F.get(fields, 0).try_cast("bigint"), "customer": F.get(fields, 1), "product": F.get(fields, 2),
+        "order_date": F.get(fields, 3), "quantity": F.get(fields, 4).try_cast("int"),
+        "rate": F.get(fields, 5).try_cast("double"), "tags": F.get(fields, 6),
     }
     return ok, values
 
 
 def score_fields(text: Column) -> tuple[Column, dict[str, Column]]:
     """(well-formed, typed values) of one score line (carriage return already dropped)."""
-    shape_ok, fields = quoted_fields(text, len(SCORE_FIELDS))
-    c_ok, c_v = _typed(fields, 2, DECIMAL_TEXT, "double")
-    t_ok, t_v = _typed(fields, 3, DECIMAL_TEXT, "double")
-    ok = F.coalesce(shape_ok & c_ok & t_ok, F.lit(False))
-    values = {"student": F.get(fields, 0), "subject": F.get(fields, 1), "class_score": c_v, "test_score": t_v}
+    ok, fields = _checked(text, len(SCORE_FIELDS), [(2, DECIMAL_TEXT, "double"), (3, DECIMAL_TEXT, "double")])
+    values = {
+        "student": F.get(fields, 0), "subject": F.get(fields, 1),
+        "class_score": F.get(fields, 2).try_cast("double"), "test_score": F.get(fields, 3).try_cast("double"),
+    }
     return ok, values
 
 
