@@ -76,7 +76,9 @@ def csv_scan_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_lines(parse_order_lines(_lines(spark, data_dir, ORDERS_FOLDER)))
+    """The set-aside lines of a typed scan of the landed order files."""
+    path = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_line_rejects"))
+    return set_aside_lines(spark, path)
 
 
 def score_file_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,16 +297,16 @@ LANDED_FILE_AUDIT_SQL = (
 )
 
 
-def subject_score_drift(lines: DataFrame) -> DataFrame:
+def subject_score_drift(typed_scores: DataFrame) -> DataFrame:
     """Mean total score per subject and month of landing, with the change from the month before.
 
-    Score rows come from the landed score files (well-formed lines only);
-    the month is that of the file's arrival.  The previous calendar month's
-    mean comes from the same monthly table in one more grouping; a subject
-    without rows in the previous month has a null change.
+    Takes typed score rows with the arrival time of their file (as written
+    by ``scan_landed_scores``); the month is that of the file's arrival.  The
+    previous calendar month's mean comes from the same monthly table in one
+    more grouping; a subject without rows in the previous month has a null
+    change.
     """
-    scores = parse_score_lines(landed_files(lines, SCORES_FOLDER)).where("well_formed")
-    dated = scores.select(
+    dated = typed_scores.select(
         "subject", (F.col("class_score") + F.col("test_score")).alias("total"),
         F.trunc(F.col("arrived_at").cast("date"), "month").alias("month"),
     )
@@ -319,7 +321,8 @@ def subject_score_drift(lines: DataFrame) -> DataFrame:
 
 
 def subject_score_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subject_score_drift(read_table(spark, data_dir, "csv_lines"))
+    path = scan_landed_scores(_lines(spark, data_dir, SCORES_FOLDER), fresh_dir(spark, "subject_score_drift"))
+    return subject_score_drift(read_split(spark, path, "typed", [*TYPED_SCORE_COLUMNS, "arrived_at"]))
 
 
 SUBJECT_SCORE_DRIFT_SQL = (

@@ -75,22 +75,18 @@ def _typed(fields: Column, i: int, pattern: str, type_: str) -> tuple[Column, Co
 
 
 def _checked(text: Column, n: int, typed: list[tuple[int, str, str]]) -> tuple[Column, Column]:
-    """(well-formed, fields) where the well-formed test reads the fields only once.
+    """(well-formed, fields): exactly n fields, and the typed ones parse.
 
-    Spark shares repeated subexpressions in projections but not in filters,
-    and ``where(well_formed)`` becomes a filter; binding the extracted fields
-    through a lambda keeps the extraction to one pass per line either way.
+    The fields are referenced once per typed check; in a projection Spark
+    computes them once and shares them.  Jobs that only keep or drop lines
+    should write the parse (typed rows and set-aside lines side by side) and
+    read a part back, rather than filter on this test directly.
     """
     shape_ok, fields = quoted_fields(text, n)
-
-    def all_typed(f: Column) -> Column:
-        ok = F.lit(True)
-        for i, pattern, type_ in typed:
-            ok = ok & _typed(f, i, pattern, type_)[0]
-        return ok
-
-    typed_ok = F.element_at(F.transform(F.array(fields), all_typed), 1)
-    return F.coalesce(shape_ok & typed_ok, F.lit(False)), fields
+    ok = shape_ok
+    for i, pattern, type_ in typed:
+        ok = ok & _typed(fields, i, pattern, type_)[0]
+    return F.coalesce(ok, F.lit(False)), fields
 
 
 def order_fields(text: Column) -> tuple[Column, dict[str, Column]]:
