@@ -49,66 +49,59 @@ def without_cr(line: str | Column = "line") -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
 
-def quoted_fields(text: Column, n: int) -> tuple[Column, Column]:
+def _decode(field: Column) -> Column:
+    """A raw field's value: outer quotes removed and doubled quotes made single."""
+    inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def quoted_fields(text: Column, n: int) -> tuple[Column, list[Column]]:
     """(well-formed, fields) for a line of exactly ``n`` quoted-CSV fields.
 
     ``well-formed`` is true when the whole line is n fields with no unclosed
     quote.  ``fields`` holds the n decoded values (outer quotes removed,
     doubled quotes made single, an empty field as '') and is meaningful only
-    for well-formed lines.
+    for well-formed lines.  Each field is decoded by its own expression, so
+    everything stays in Spark's generated code.
     """
     whole = rf"\A{FIELD}(?:,{FIELD}){{{n - 1}}}\z"
     raw = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"({FIELD}),"), 1)
-    decoded = F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"'), F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
-        ).otherwise(f),
-    )
-    return text.rlike(whole), decoded
+    return text.rlike(whole), [_decode(F.get(raw, i)) for i in range(n)]
 
 
-def _typed(fields: Column, i: int, pattern: str, type_: str) -> tuple[Column, Column]:
-    raw = F.get(fields, i)
-    value = raw.try_cast(type_)
-    return raw.rlike(pattern) & value.isNotNull(), value
+def _typed(field: Column, pattern: str, type_: str) -> tuple[Column, Column]:
+    value = field.try_cast(type_)
+    return field.rlike(pattern) & value.isNotNull(), value
 
 
-def _checked(text: Column, n: int, typed: list[tuple[int, str, str]]) -> tuple[Column, Column]:
-    """(well-formed, fields): exactly n fields, and the typed ones parse.
+def _checked(text: Column, n: int, typed: dict[int, tuple[str, str]]) -> tuple[Column, list[Column]]:
+    """(well-formed, values): exactly n fields, and the typed ones parse.
 
-    The fields are referenced once per typed check; in a projection Spark
-    computes them once and shares them.  Jobs that only keep or drop lines
-    should write the parse (typed rows and set-aside lines side by side) and
-    read a part back, rather than filter on this test directly.
+    Typed fields come back cast.  The extraction is shared by every field;
+    in a projection Spark computes it once.  Jobs that only keep or drop
+    lines should write the parse (typed rows and set-aside lines side by
+    side) and read a part back, rather than filter on this test directly.
     """
     shape_ok, fields = quoted_fields(text, n)
     ok = shape_ok
-    for i, pattern, type_ in typed:
-        ok = ok & _typed(fields, i, pattern, type_)[0]
-    return F.coalesce(ok, F.lit(False)), fields
+    values = list(fields)
+    for i, (pattern, type_) in typed.items():
+        field_ok, values[i] = _typed(fields[i], pattern, type_)
+        ok = ok & field_ok
+    return F.coalesce(ok, F.lit(False)), values
 
 
 def order_fields(text: Column) -> tuple[Column, dict[str, Column]]:
     """(well-formed, typed values) of one order line (carriage return already dropped)."""
-    ok, fields = _checked(text, len(ORDER_FIELDS),
-                          [(0, INTEGER_TEXT, "bigint"), (4, INTEGER_TEXT, "int"), (5, DECIMAL_TEXT, "double")])
-    values = {
-        "id": F.get(fields, 0).try_cast("bigint"), "customer": F.get(fields, 1), "product": F.get(fields, 2),
-        "order_date": F.get(fields, 3), "quantity": F.get(fields, 4).try_cast("int"),
-        "rate": F.get(fields, 5).try_cast("double"), "tags": F.get(fields, 6),
-    }
-    return ok, values
+    ok, values = _checked(text, len(ORDER_FIELDS),
+                          {0: (INTEGER_TEXT, "bigint"), 4: (INTEGER_TEXT, "int"), 5: (DECIMAL_TEXT, "double")})
+    return ok, dict(zip(ORDER_FIELDS, values))
 
 
 def score_fields(text: Column) -> tuple[Column, dict[str, Column]]:
     """(well-formed, typed values) of one score line (carriage return already dropped)."""
-    ok, fields = _checked(text, len(SCORE_FIELDS), [(2, DECIMAL_TEXT, "double"), (3, DECIMAL_TEXT, "double")])
-    values = {
-        "student": F.get(fields, 0), "subject": F.get(fields, 1),
-        "class_score": F.get(fields, 2).try_cast("double"), "test_score": F.get(fields, 3).try_cast("double"),
-    }
-    return ok, values
+    ok, values = _checked(text, len(SCORE_FIELDS), {2: (DECIMAL_TEXT, "double"), 3: (DECIMAL_TEXT, "double")})
+    return ok, dict(zip(SCORE_FIELDS, values))
 
 
 def _parse(lines: DataFrame, fields_of) -> DataFrame:
