@@ -232,36 +232,38 @@ def landed_file_audit(lines: DataFrame) -> DataFrame:
     line_count counts every line; blank_lines the empty body lines (after
     the carriage return is dropped); repeated_headers the body lines equal to
     the kind's header; typed_lines the body lines the kind's reading accepts;
-    rejected_lines the remaining body lines.  Each line is checked once, with
-    only its own kind's rule.
+    rejected_lines the remaining body lines.  Each kind's lines are checked
+    with that kind's rule in its own projection (so the field extraction is
+    shared within a line), and the three results meet in one aggregate.
     """
     text = without_cr("line")
-    kind = (
-        F.when(F.col("file").startswith(ORDERS_FOLDER), F.lit("orders"))
-        .when(F.col("file").startswith(SCORES_FOLDER), F.lit("scores"))
-        .when(F.col("file").startswith(VENDORS_FOLDER), F.lit("vendors"))
-        .otherwise(F.lit("other"))
-    )
-    header = (
-        F.when(kind == "orders", F.lit(ORDER_HEADER))
-        .when(kind == "scores", F.lit(SCORE_HEADER))
-        .when(kind == "vendors", F.lit(VENDOR_HEADER))
-    )
-    accepted = (
-        F.when(kind == "orders", order_fields(text)[0])
-        .when(kind == "scores", score_fields(text)[0])
-        .when(kind == "vendors", F.size(F.split(text, ",", -1)) >= 2)
-        .otherwise(F.lit(False))
-    )
-    body = F.col("line_no") != 1
-    blank = body & (text == "")
-    typed = body & ~blank & accepted
-    return lines.groupBy("file").agg(
-        F.first(kind).alias("kind"),
+
+    def checked(folder: str, kind: str, header: str, accepted) -> DataFrame:
+        body = F.col("line_no") != 1
+        return landed_files(lines, folder).select(
+            "file", "arrived_at", F.lit(kind).alias("kind"), body.alias("body"),
+            (text == "").alias("blank"), (text == header).alias("header"), accepted.alias("accepted"),
+        )
+
+    parts = [
+        checked(ORDERS_FOLDER, "orders", ORDER_HEADER, order_fields(text)[0]),
+        checked(SCORES_FOLDER, "scores", SCORE_HEADER, score_fields(text)[0]),
+        checked(VENDORS_FOLDER, "vendors", VENDOR_HEADER, F.size(F.split(text, ",", -1)) >= 2),
+    ]
+    others = lines.where(
+        ~(F.col("file").startswith(ORDERS_FOLDER) | F.col("file").startswith(SCORES_FOLDER)
+          | F.col("file").startswith(VENDORS_FOLDER))
+    ).select("file", "arrived_at", F.lit("other").alias("kind"), (F.col("line_no") != 1).alias("body"),
+             (text == "").alias("blank"), F.lit(False).alias("header"), F.lit(False).alias("accepted"))
+    checked_lines = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(others)
+    body, blank = F.col("body"), F.col("blank")
+    typed = body & ~blank & F.col("accepted")
+    return checked_lines.groupBy("file").agg(
+        F.first("kind").alias("kind"),
         F.max("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("line_count"),
-        F.count_if(blank).alias("blank_lines"),
-        F.count_if(body & (text == header)).alias("repeated_headers"),
+        F.count_if(body & blank).alias("blank_lines"),
+        F.count_if(body & F.col("header")).alias("repeated_headers"),
         F.count_if(typed).alias("typed_lines"),
         F.count_if(body & ~blank & ~typed).alias("rejected_lines"),
     )
