@@ -213,7 +213,7 @@ def _earliest(table: pa.Table) -> pa.Table:
 
 
 def _earliest_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one partition (all rows of its ids) to one earliest row per id.
+    """Reduce one partition to one earliest row per id among its rows.
 
     Each Arrow batch is reduced as it comes, so memory holds only the
     reduced rows; a final pass reduces across batches.
@@ -226,15 +226,18 @@ def _earliest_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def first_deliveries(orders: DataFrame) -> DataFrame:
     """Each id once: its first delivered row, remembered forever in the state store.
 
-    Within a micro-batch the rows are shuffled by id and each partition keeps
-    every id's earliest row (least delivery time, ties broken by the least
-    business columns, nulls lowest) in one vectorized Arrow pass.  Spark's
+    Within a micro-batch each task first keeps every id's earliest row
+    (least delivery time, ties broken by the least business columns, nulls
+    lowest) in a vectorized Arrow pass, so a much-repeated id is reduced
+    before the shuffle; the rows are then shuffled by id and reduced once
+    more, leaving one row per id.  Spark's
     streaming de-duplication then drops ids already seen in earlier batches.
     With one row per id left in the batch, the result does not depend on row
     order, and a feed landed in delivery order passes each id's first
     delivery.
     """
-    earliest = orders.repartition("id").mapInArrow(_earliest_per_id, orders.schema)
+    local = orders.mapInArrow(_earliest_per_id, orders.schema)
+    earliest = local.repartition("id").mapInArrow(_earliest_per_id, orders.schema)
     return earliest.dropDuplicates(["id"])
 
 
