@@ -33,7 +33,7 @@ from tallyframe.sources.landed_csv import (
     score_fields,
     without_cr,
 )
-from tallyframe.sources.sinks import read_split, write_split, write_table
+from tallyframe.sources.sinks import Split, read_split, write_split, write_table
 from tallyframe.sources.tables import read_table
 
 ORDERS_FOLDER = "landing/orders/"
@@ -55,35 +55,35 @@ def _status(parsed: DataFrame) -> DataFrame:
     )
 
 
-def scan_landed_orders(lines: DataFrame, path: str) -> str:
+def scan_landed_orders(lines: DataFrame, path: str) -> Split:
     """Parse landed order lines; write typed rows and rejects under ``path``."""
     return write_split(_status(parse_order_lines(lines)), path)
 
 
-def scan_landed_scores(lines: DataFrame, path: str) -> str:
+def scan_landed_scores(lines: DataFrame, path: str) -> Split:
     """Parse landed score lines; write typed rows and rejects under ``path``."""
     return write_split(_status(parse_score_lines(lines)), path)
 
 
-def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
+def set_aside_lines(spark: SparkSession, split: Split) -> DataFrame:
     """The malformed lines of a scan written by ``scan_landed_orders`` or ``scan_landed_scores``."""
-    return read_split(spark, path, "rejected", REJECT_COLUMNS)
+    return read_split(spark, split, "rejected", REJECT_COLUMNS)
 
 
 def csv_scan_typed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_scan_typed"))
-    return read_split(spark, path, "typed", TYPED_ORDER_COLUMNS)
+    split = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_scan_typed"))
+    return read_split(spark, split, "typed", TYPED_ORDER_COLUMNS)
 
 
 def csv_line_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The set-aside lines of a typed scan of the landed order files."""
-    path = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_line_rejects"))
-    return set_aside_lines(spark, path)
+    split = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), fresh_dir(spark, "csv_line_rejects"))
+    return set_aside_lines(spark, split)
 
 
 def score_file_scan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scan_landed_scores(_lines(spark, data_dir, SCORES_FOLDER), fresh_dir(spark, "score_file_scan"))
-    return read_split(spark, path, "typed", TYPED_SCORE_COLUMNS)
+    split = scan_landed_scores(_lines(spark, data_dir, SCORES_FOLDER), fresh_dir(spark, "score_file_scan"))
+    return read_split(spark, split, "typed", TYPED_SCORE_COLUMNS)
 
 
 def csv_scan_named(lines: DataFrame) -> DataFrame:
@@ -323,8 +323,8 @@ def subject_score_drift(typed_scores: DataFrame) -> DataFrame:
 
 
 def subject_score_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = scan_landed_scores(_lines(spark, data_dir, SCORES_FOLDER), fresh_dir(spark, "subject_score_drift"))
-    return subject_score_drift(read_split(spark, path, "typed", [*TYPED_SCORE_COLUMNS, "arrived_at"]))
+    split = scan_landed_scores(_lines(spark, data_dir, SCORES_FOLDER), fresh_dir(spark, "subject_score_drift"))
+    return subject_score_drift(read_split(spark, split, "typed", [*TYPED_SCORE_COLUMNS, "arrived_at"]))
 
 
 SUBJECT_SCORE_DRIFT_SQL = (

@@ -17,7 +17,7 @@ from tallyframe.functions.columns import is_canonical_date, lenient_date, order_
 from tallyframe.operators.aggregates import best_row_per_key, rule_counts
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql
 from tallyframe.session import fresh_dir
-from tallyframe.sources.sinks import read_split, write_split, write_table
+from tallyframe.sources.sinks import Split, read_split, write_split, write_table
 from tallyframe.sources.tables import ORDER_BUSINESS_COLUMNS, ORDER_COLUMNS, read_table
 
 # White space as Java's \s defines it.
@@ -141,7 +141,7 @@ def quarantine_reason():
     )
 
 
-def order_quarantine_split(orders: DataFrame, path: str) -> str:
+def order_quarantine_split(orders: DataFrame, path: str) -> Split:
     """Write clean typed rows and quarantined rows (with a reason) in one pass.
 
     Both parts live under ``path``: ``status=clean`` and
@@ -156,14 +156,14 @@ def order_quarantine_split(orders: DataFrame, path: str) -> str:
     return write_split(out, path)
 
 
-def quarantined_orders(spark: SparkSession, path: str) -> DataFrame:
+def quarantined_orders(spark: SparkSession, split: Split) -> DataFrame:
     """The quarantined rows of a split written by ``order_quarantine_split``, with reasons."""
-    return read_split(spark, path, "quarantine", QUARANTINE_COLUMNS)
+    return read_split(spark, split, "quarantine", QUARANTINE_COLUMNS)
 
 
 def order_quarantine_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = order_quarantine_split(_orders(spark, data_dir), fresh_dir(spark, "order_quarantine_split"))
-    return read_split(spark, path, "clean", CLEAN_COLUMNS)
+    split = order_quarantine_split(_orders(spark, data_dir), fresh_dir(spark, "order_quarantine_split"))
+    return read_split(spark, split, "clean", CLEAN_COLUMNS)
 
 
 ORDER_QUARANTINE_SPLIT_SQL = (

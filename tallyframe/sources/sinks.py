@@ -8,7 +8,10 @@ table, so the input is read once for both.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_text(lines: DataFrame, path: str) -> str:
@@ -28,17 +31,26 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return path
 
 
-def write_split(df: DataFrame, path: str, status_col: str = "status") -> str:
+@dataclass(frozen=True)
+class Split:
+    """A table written in parts by a status column: its folder and schema."""
+
+    path: str
+    schema: T.StructType
+
+
+def write_split(df: DataFrame, path: str, status_col: str = "status") -> Split:
     """Write rows into one sub-folder per value of ``status_col`` in one pass."""
-    return write_table(df, path, partition_by=[status_col])
+    write_table(df, path, partition_by=[status_col])
+    return Split(path, df.schema)
 
 
-def read_split(spark: SparkSession, path: str, status: str, columns: list[str],
+def read_split(spark: SparkSession, split: Split, status: str, columns: list[str],
                status_col: str = "status") -> DataFrame:
     """Read back one part of a split table with the given columns.
 
-    A part with no rows has no folder; it reads as an empty table with the
-    written schema.
+    The table is read with the schema it was written with, so a part (or a
+    whole table) without rows reads as an empty DataFrame.
     """
-    whole = spark.read.parquet(path)
+    whole = spark.read.schema(split.schema).parquet(split.path)
     return whole.where(whole[status_col] == status).select(*columns)

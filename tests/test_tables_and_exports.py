@@ -54,15 +54,26 @@ def test_order_text_lines_read_back(spark, odd):
 
 def test_quarantine_split_covers_every_row_once(spark, odd):
     orders = read_table(spark, odd, "sales_orders")
-    path = quality.order_quarantine_split(orders, _new_dir() + "/split")
-    whole = spark.read.parquet(path)
+    split = quality.order_quarantine_split(orders, _new_dir() + "/split")
+    whole = spark.read.parquet(split.path)
     assert whole.count() == orders.count()
     back = whole.select(*orders.columns)
     assert not diff(_rows(back), _rows(orders))
-    quarantined = quality.quarantined_orders(spark, path)
+    quarantined = quality.quarantined_orders(spark, split)
     reasons = {r[0] for r in quarantined.select("reason").distinct().collect()}
     assert reasons <= {"order_date unreadable", "quantity missing", "rate missing"}
-    assert quarantined.count() + spark.read.parquet(path).where("status = 'clean'").count() == orders.count()
+    assert quarantined.count() + whole.where("status = 'clean'").count() == orders.count()
+
+
+def test_split_tables_of_empty_input_read_back_empty(spark):
+    from tallyframe.plans import files
+    from tallyframe.sources.sinks import read_split
+    from tallyframe.sources.tables import CSV_LINES, SALES_ORDERS
+    split = quality.order_quarantine_split(spark.createDataFrame([], SALES_ORDERS), _new_dir() + "/q")
+    assert read_split(spark, split, "clean", quality.CLEAN_COLUMNS).count() == 0
+    scan = files.scan_landed_orders(spark.createDataFrame([], CSV_LINES), _new_dir() + "/s")
+    assert read_split(spark, scan, "typed", files.TYPED_ORDER_COLUMNS).count() == 0
+    assert files.set_aside_lines(spark, scan).count() == 0
 
 
 def test_versioned_table_ignores_unfinished_snapshots(spark):
