@@ -41,6 +41,8 @@ def customer_value_kmeans(orders: DataFrame, k: int = 4, seed: int = 11, max_ite
         "f_count": F.log1p(F.col("order_count").cast("double")),
         "f_value": F.log1p(F.greatest(F.coalesce(F.col("total_value"), F.lit(0.0)), F.lit(0.0))),
     })
+    if feats.limit(1).count() == 0:
+        return feats.select("customer", "order_count", "total_value", F.lit(0).alias("segment"))
     assembled = VectorAssembler(inputCols=["f_count", "f_value"], outputCol="raw").transform(feats)
     assembled = assembled.persist()
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True).fit(assembled)

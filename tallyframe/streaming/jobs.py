@@ -30,6 +30,7 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.columns import lenient_date, order_value, split_tags
@@ -129,9 +130,13 @@ def start_upsert(stream: DataFrame, keys: list[str], table: VersionedTable, chec
     return _start(_trigger(writer, available_now, interval), stream.sparkSession, state_partitions)
 
 
-def read_sink(spark: SparkSession, path: str) -> DataFrame:
-    """Rows committed to a Parquet file sink (only files its log lists)."""
-    return spark.read.parquet(path)
+def read_sink(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Rows committed to a Parquet file sink (only files its log lists).
+
+    Pass the stream's schema to read a sink that has committed no rows yet.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 # --- running summaries ---------------------------------------------------------------
