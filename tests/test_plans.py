@@ -44,3 +44,21 @@ def test_order_totals_is_one_aggregate_pass(spark, data_root):
 def test_subject_filter_is_pushed_to_the_scan(spark, data_root):
     plan = _plan(scores.subject_scores_job(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(subject), EqualTo(subject,Physics)]" in plan
+
+
+@pytest.mark.parametrize("job", [sales.product_monthly_trend_job, sales.monthly_customer_value_job,
+                                 sales.vendor_net_revenue_job, sales.discount_impact_by_product_job])
+def test_order_lines_are_scanned_once(spark, data_root, job):
+    plan = _plan(job(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("sales_orders.parquet") == 1, plan
+
+
+def test_share_reads_the_checkpointed_aggregate(spark, data_root):
+    plan = _plan(sales.customer_value_share_job(spark, os.path.join(data_root, "sf0.001")))
+    assert "sales_orders.parquet" not in plan and "ExistingRDD" in plan
+
+
+def test_vendor_join_meets_one_row_per_product(spark, data_root):
+    plan = _plan(sales.vendor_item_counts_job(spark, os.path.join(data_root, "sf0.001")))
+    join_at = plan.index("BroadcastHashJoin")
+    assert "HashAggregate(keys=[product" in plan[join_at:]
