@@ -718,3 +718,44 @@ CUSTOMER_REORDER_GAPS_SQL = (
     f"SELECT customer, count(*) AS order_days, min(day) AS first_day, max(day) AS last_day, "
     f"quantile_cont(gap, 0.5) AS median_gap_days, max(gap) AS longest_gap_days FROM g GROUP BY customer"
 )
+
+
+def vendor_discount_exposure(orders: DataFrame, vendors: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Per vendor: gross value of its products' order lines, the discount given, and its share.
+
+    Pairs every order line with every vendor row of its product, as the
+    vendor join does.  Lines are valued per product first (gross, and net
+    after the product's discount, which must exist), then summed per vendor;
+    discount_share is discount_given / gross_value, null when there is no
+    positive gross value.
+    """
+    per_product = _per_product_values(orders, discounts)
+    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    summed = pairs.groupBy("vendor").agg(
+        F.sum("order_count").cast("bigint").alias("order_count"),
+        F.sum("gross_value").alias("gross_value"),
+        F.sum("net_value").alias("net_value"),
+    )
+    given = F.col("gross_value") - F.col("net_value")
+    return summed.select(
+        "vendor", "order_count", "gross_value", given.alias("discount_given"),
+        F.when(F.col("gross_value") > 0, given / F.col("gross_value")).alias("discount_share"),
+    )
+
+
+def vendor_discount_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_discount_exposure(
+        _orders(spark, data_dir),
+        read_table(spark, data_dir, "product_vendor"),
+        read_table(spark, data_dir, "product_discounts"),
+    )
+
+
+VENDOR_DISCOUNT_EXPOSURE_SQL = (
+    f"WITH p AS (SELECT o.product, count(*) AS n, sum({ORDER_VALUE_SQL}) AS gross, "
+    f"sum({ORDER_VALUE_SQL} * (1 - d.discount)) AS net FROM sales_orders o JOIN product_discounts d "
+    f"ON o.product = d.product GROUP BY o.product), v AS (SELECT vendor, CAST(sum(n) AS BIGINT) AS order_count, "
+    f"sum(gross) AS gross_value, sum(net) AS net_value FROM p JOIN product_vendor pv ON p.product = pv.product "
+    f"GROUP BY vendor) SELECT vendor, order_count, gross_value, gross_value - net_value AS discount_given, "
+    f"CASE WHEN gross_value > 0 THEN (gross_value - net_value) / gross_value END AS discount_share FROM v"
+)
