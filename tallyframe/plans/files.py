@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import fixed_width_line
+from tallyframe.functions.columns import fixed_width_line, lenient_date, order_value
 from tallyframe.operators.aggregates import with_previous_month
 from tallyframe.plans import sales
 from tallyframe.session import fresh_dir
@@ -147,14 +147,39 @@ def order_file_report(typed: DataFrame, start: dt.date = sales.DEFAULT_PERIOD[0]
     )
 
 
+def period_count_and_totals(typed: DataFrame, start: dt.date = sales.DEFAULT_PERIOD[0],
+                            end: dt.date = sales.DEFAULT_PERIOD[1]) -> DataFrame:
+    """One row: lines dated in [start, end) and the overall totals, in one pass.
+
+    Columns: order_count, total_quantity, total_value, avg_quantity, with
+    the same rules as ``sales.order_count_in_period`` and ``sales.order_totals``.
+    """
+    day = lenient_date("order_date")
+    q = F.col("quantity")
+    total_q = F.sum(q.cast("bigint"))
+    return typed.agg(
+        F.count_if((day >= F.lit(start)) & (day < F.lit(end))).cast("bigint").alias("order_count"),
+        total_q.alias("total_quantity"),
+        F.sum(order_value()).alias("total_value"),
+        F.try_divide(total_q.cast("double"), F.count(q)).alias("avg_quantity"),
+    )
+
+
 def order_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scan the landed order files once, write the side outputs, return the product report.
+
+    The period count and the overall totals come from one aggregate pass over
+    the typed rows; that single row is checkpointed and written as both side
+    tables.
+    """
     run = fresh_dir(spark, "order_file_report")
     scanned = scan_landed_orders(_lines(spark, data_dir, ORDERS_FOLDER), f"{run}/scan")
     typed = read_split(spark, scanned, "typed", TYPED_ORDER_COLUMNS)
     report = order_file_report(typed)
     write_table(report.customer_tags, f"{run}/customer_tags")
-    write_table(report.period_count, f"{run}/period_count")
-    write_table(report.totals, f"{run}/totals")
+    stats = period_count_and_totals(typed).checkpoint()
+    write_table(stats.select("order_count"), f"{run}/period_count")
+    write_table(stats.select("total_quantity", "total_value", "avg_quantity"), f"{run}/totals")
     return report.products
 
 

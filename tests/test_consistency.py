@@ -39,3 +39,13 @@ def test_dated_lines_split_cleanly_by_day_and_month(orders):
     daily = sales.daily_product_sales(orders).where("order_day IS NOT NULL")
     monthly = sales.monthly_customer_value(orders)
     assert _sum(daily, "order_count") == _sum(monthly, "order_count")
+
+
+def test_single_pass_side_outputs_equal_the_separate_jobs(orders):
+    from tallyframe.plans import files
+    one = files.period_count_and_totals(orders).first()
+    count = sales.order_count_in_period(orders).first()["order_count"]
+    totals = sales.order_totals(orders).first()
+    assert one["order_count"] == count and one["total_quantity"] == totals["total_quantity"]
+    assert math.isclose(one["total_value"], totals["total_value"], rel_tol=1e-12)
+    assert math.isclose(one["avg_quantity"], totals["avg_quantity"], rel_tol=1e-12)
