@@ -1,0 +1,18 @@
+"""Tables written between the steps of an operator."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallyframe.session import fresh_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and read it back.
+
+    This cuts the lineage: an executor lost later costs no recomputation of
+    what came before, and Spark knows the true size of the table it joins.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
