@@ -17,7 +17,7 @@ from tallyframe.llm.line_quality import line_quality
 from tallyframe.llm.mixing import mix_documents
 from tallyframe.llm.near_duplicates import near_duplicate_groups
 from tallyframe.llm.packing import pack_documents
-from tallyframe.llm.storage import written
+from tallyframe.session import written
 from tallyframe.sources.tables import read_table
 
 

@@ -129,15 +129,19 @@ def fixed_width_line(left: str | Column, right: str | Column, left_width: int =
 def plain_double_text(value: str | Column) -> Column:
     """A double as its shortest round-trip decimal, never in E-notation.
 
-    Spark prints 12.5 and 7.0 plainly but switches to E-notation from 1e7
-    and below 1e-3; those go through a decimal and lose trailing zeros.
+    Spark prints 12.5 and 7.0 plainly but switches to E-notation from 1e7 and
+    below 1e-3; there the point is moved within Spark's own digits.
     """
-    v = _col(value)
-    text = v.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(v.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+    text = _col(value).cast("string")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", ""), "0+$", "")
+    # Digits before the point; not positive when zeros follow it.
+    before = F.substring_index(text, "E", -1).try_cast("int") + 1
+    zeros = F.lit("0")
+    moved = (F.when(before <= 0, F.concat(F.lit("0."), F.repeat(zeros, -before), digits))
+             .when(before >= F.length(digits), F.concat(digits, F.repeat(zeros, before - F.length(digits)), F.lit(".0")))
+             .otherwise(F.concat(F.substring(digits, F.lit(1), before), F.lit("."), F.substring(digits, before + 1, F.length(digits)))))
+    return F.when(text.contains("E"), F.concat(sign, moved)).otherwise(text)
 
 
 def null_text(value: str | Column) -> Column:

@@ -1,9 +1,9 @@
-"""Joins against lookup lists, with checked broadcasts and strict lookups.
+"""Joins against lookup lists, and strict lookups that fail on a missing key.
 
-The lookup lists (vendors, discounts, fitted lines) are small next to the
-order lines, but their size is a property of the data, not a promise.  A side
-is broadcast only after a bounded count proves it small; otherwise the join is
-left to a shuffle join, where adaptive execution can still split a hot key.
+The lists (vendors, discounts, fitted lines) are usually small next to the
+order lines, but their size is a property of the data, not a promise.  No join
+here carries a hint: Spark broadcasts a list whose size in bytes allows it and
+otherwise shuffles, where adaptive execution can split a hot key.
 """
 
 from __future__ import annotations
@@ -11,39 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
 class LookupListError(ValueError):
     """A lookup list is not a proper map: a key is repeated, null or missing."""
 
 
-def rows_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
-    large the input turns out to be.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only when it is proven to hold few rows."""
-    return F.broadcast(df) if rows_at_most(df, max_rows) else df
-
-
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | list[str],
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
-    """Equi-join facts to a lookup list, broadcasting the list when it is small."""
-    return facts.join(broadcast_if_small(lookup, max_broadcast_rows), on=on, how=how)
-
-
 def check_unique_key(lookup: DataFrame, key: str, what: str,
                      required: list[str] | None = None) -> None:
     """Fail, naming a key, if ``key`` repeats or it or a required column is null.
@@ -70,36 +41,22 @@ def check_unique_key(lookup: DataFrame, key: str, what: str,
         raise LookupListError(f"{what}: {key} {row[key]!r} has a null value")
 
 
-def strict_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    what: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> DataFrame:
+def strict_lookup(facts: DataFrame, lookup: DataFrame, key: str, what: str) -> DataFrame:
     """Attach each fact row's lookup values; a key with no entry fails the job.
 
     The lookup must be a proper map (checked first, naming an offending key).
-    Every fact row keeps its place: the join is a left join, and a row whose
-    key is missing raises an error naming the key when the rows are computed.
+    The check for a missing key is a filter right after the left join, so it
+    runs for every fact row whatever columns and rows are used later.
     """
-    value_cols = [c for c in lookup.columns if c != key]
-    check_unique_key(lookup, key, what, required=value_cols)
-    marked = lookup.withColumn("_found", F.lit(True))
-    joined = facts.join(broadcast_if_small(marked, max_broadcast_rows), on=key, how="left")
+    check_unique_key(lookup, key, what, required=[c for c in lookup.columns if c != key])
+    joined = facts.join(lookup.withColumn("_found", F.lit(True)), on=key, how="left")
     missing = F.raise_error(F.concat(F.lit(f"{what}: no entry for {key} "), F.coalesce(F.col(key), F.lit("null"))))
-    guarded = {
-        c: F.when(F.col("_found").isNull(), missing.cast(lookup.schema[c].dataType)).otherwise(F.col(c))
-        for c in value_cols
-    }
-    return joined.withColumns(guarded).drop("_found")
+    return joined.where(F.when(F.col("_found").isNull(), missing.cast("boolean")).otherwise(F.lit(True))).drop("_found")
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join where a null key matches a null key (null groups are real groups)."""
-    r = broadcast_if_small(right, max_broadcast_rows)
-    renamed = r.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in r.columns])
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond: Column | None = None
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"_r_{k}"])

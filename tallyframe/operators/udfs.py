@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.dataset as pads
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -129,22 +130,29 @@ def reduce_by_key(df: DataFrame, key: str, fn: Callable[[Row, Row], Row],
     return shuffled.mapInArrow(fold, df.schema)
 
 
+def read_side_table(path: str) -> pa.Table:
+    """A Parquet folder on shared storage, read whole inside a task."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return pads.dataset(path, format="parquet").to_table()
+
+
 def map_with_side_input(
     df: DataFrame,
-    side: Any,
+    load: Callable[[], Any],
     fn: Callable[[Any, pa.RecordBatch], pa.RecordBatch],
     schema: T.StructType | str,
 ) -> DataFrame:
     """Vectorized map whose function also reads side data loaded once per task.
 
-    ``side`` is a broadcast variable; its value is read before the first
-    batch of a task is processed and reused for every batch of that task.
+    ``load`` is called in each task before its first batch; what it returns
+    is given to ``fn`` with every batch of that task.
     """
     out = _schema(schema)
     arrow_schema = to_arrow_schema(out)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        data = side.value
+        data = load()
         for b in batches:
             yield fn(data, b).select(arrow_schema.names).cast(arrow_schema)
 

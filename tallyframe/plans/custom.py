@@ -12,23 +12,27 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.joins import DEFAULT_BROADCAST_ROWS, check_unique_key, rows_at_most
+from tallyframe.operators.joins import check_unique_key
 from tallyframe.operators.udfs import (
     Row,
+    filter_batches,
     filter_rows,
     flat_map_rows,
     map_batches,
     map_rows,
     map_with_side_input,
+    read_side_table,
     reduce_by_key,
 )
 from tallyframe.plans import sales
+from tallyframe.session import fresh_dir
 from tallyframe.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -73,15 +77,15 @@ ORDER_VALUES_UDF_SQL = f"SELECT id, product, {sales.ORDER_VALUE_SQL} AS order_va
 
 # --- predicates ----------------------------------------------------------------
 
-def is_physics(row: Row) -> bool:
-    """Default predicate: subject is exactly 'Physics'."""
-    return row["subject"] == "Physics"
+def is_physics(batch: pa.RecordBatch) -> pa.Array:
+    """Default predicate, for a whole batch: subject is exactly 'Physics'."""
+    return pc.equal(batch.column("subject"), "Physics")
 
 
 def subject_filter_udf(score_rows: DataFrame, predicate: Callable[[Row], bool | None] | None = None) -> DataFrame:
     """Keep the score rows a predicate accepts (default: subject Physics)."""
-    return filter_rows(score_rows.select("student", "subject", "class_score", "test_score"),
-                       predicate or is_physics)
+    rows = score_rows.select("student", "subject", "class_score", "test_score")
+    return filter_rows(rows, predicate) if predicate else filter_batches(rows, is_physics)
 
 
 def subject_filter_udf_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,38 +154,40 @@ PRODUCT_SUMMARY_REDUCE_SQL = (
 
 # --- side input ------------------------------------------------------------------
 
-def net_values_with_discounts(discounts: dict[str, float], batch: pa.RecordBatch) -> pa.RecordBatch:
-    """id and quantity x rate x (1 - discount), the discount looked up per row.
+class DiscountLookup:
+    """The discount of each product, ready for whole batches of product names."""
 
-    A product missing from the side data fails the task with its name.
-    """
-    keys = pa.array(list(discounts.keys()), type=pa.string())
-    values = pa.array(list(discounts.values()), type=pa.float64())
-    product = batch.column("product")
-    idx = pc.index_in(product, value_set=keys)
-    missing = pc.and_(pc.is_null(idx), pc.is_valid(product))
-    if pc.any(missing).as_py() or product.null_count:
-        bad = product.filter(pc.or_(missing, pc.is_null(product)))[0].as_py()
-        raise KeyError(f"product discount list: no entry for product {bad!r}")
-    discount = pc.take(values, idx)
+    def __init__(self, discounts: pa.Table):
+        self.products = pd.Index(discounts.column("product").to_pandas())
+        self.discounts = discounts.column("discount").to_numpy()
+
+    def of(self, products: pa.Array) -> pa.Array:
+        """Discounts by product; a product without one fails the task with its name."""
+        at = self.products.get_indexer(products.to_pandas())
+        if (at < 0).any():
+            raise KeyError(f"product discount list: no entry for product {products[int((at < 0).argmax())].as_py()!r}")
+        return pa.array(self.discounts[at])
+
+
+def net_values_with_discounts(lookup: DiscountLookup, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """id and quantity x rate x (1 - discount), the discount looked up per row."""
     gross = pc.multiply(pc.cast(batch.column("quantity"), pa.float64()), batch.column("rate"))
-    net = pc.multiply(gross, pc.subtract(pa.scalar(1.0), discount))
+    net = pc.multiply(gross, pc.subtract(pa.scalar(1.0), lookup.of(batch.column("product"))))
     return pa.RecordBatch.from_arrays([batch.column("id"), net], names=["id", "net_value"])
 
 
-def order_net_values_side_input(orders: DataFrame, discounts: DataFrame,
-                                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def order_net_values_side_input(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     """Discounted values computed with the discount list as per-task side data.
 
-    The list is checked to be a proper map and to be small, then broadcast
-    once; each task reads it before its first batch.
+    The list is checked to be a proper map and written once to the session's
+    checkpoint folder; each task loads it and builds its lookup before its
+    first batch.  A list of any length works as long as it fits in one task's
+    memory; beyond that use ``order_net_values``.
     """
     check_unique_key(discounts, "product", "product discount list", required=["discount"])
-    if not rows_at_most(discounts, max_rows):
-        raise ValueError(f"product discount list has more than {max_rows} rows; use order_net_values")
-    side = {r["product"]: r["discount"] for r in discounts.select("product", "discount").collect()}
-    broadcast = orders.sparkSession.sparkContext.broadcast(side)
-    return map_with_side_input(orders.select("id", "product", "quantity", "rate"), broadcast,
+    path = fresh_dir(discounts.sparkSession, "discount_list")
+    discounts.select("product", "discount").write.parquet(path)
+    return map_with_side_input(orders.select("id", "product", "quantity", "rate"), lambda: DiscountLookup(read_side_table(path)),
                                net_values_with_discounts, NET_VALUE_SCHEMA)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import order_value
 from tallyframe.operators.joins import null_safe_join
+from tallyframe.session import written
 from tallyframe.sources.tables import read_table
 
 
@@ -103,7 +104,7 @@ TEST_SCORE_FIT_SQL = (
 
 def test_score_predictions(scores: DataFrame) -> DataFrame:
     """Each score row's predicted test score from its subject's line, and the error."""
-    fit = test_score_fit(scores).select("subject", "slope", "intercept")
+    fit = written(test_score_fit(scores).select("subject", "slope", "intercept"), "fitted_lines")
     rows = scores.where(F.col("class_score").isNotNull())
     joined = null_safe_join(rows, fit, ["subject"])
     predicted = F.col("intercept") + F.col("slope") * F.col("class_score")

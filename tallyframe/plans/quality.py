@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import is_canonical_date, lenient_date, order_value
 from tallyframe.operators.aggregates import best_row_per_key, rule_counts
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql
-from tallyframe.session import fresh_dir
+from tallyframe.session import fresh_dir, written
 from tallyframe.sources.sinks import Split, read_split, write_split, write_table
 from tallyframe.sources.tables import ORDER_BUSINESS_COLUMNS, ORDER_COLUMNS, read_table
 
@@ -183,11 +183,11 @@ def order_version_history(orders: DataFrame) -> DataFrame:
     of each id is found by a second aggregate over the versions and joined
     back on id, so no window ever holds an id's deliveries.
     """
-    versions = orders.groupBy("id", *ORDER_BUSINESS_COLUMNS).agg(
+    versions = written(orders.groupBy("id", *ORDER_BUSINESS_COLUMNS).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
-    )
+    ), "order_versions")
     current = best_row_per_key(versions, ["id"], ["last_ingested_at"], ORDER_BUSINESS_COLUMNS).select(
         "id", F.struct(*ORDER_BUSINESS_COLUMNS).alias("_current")
     )

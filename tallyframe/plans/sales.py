@@ -25,7 +25,7 @@ from tallyframe.functions.columns import (
     split_tags,
 )
 from tallyframe.operators.aggregates import top_n, with_previous_month
-from tallyframe.operators.joins import check_unique_key, join_lookup, strict_lookup
+from tallyframe.operators.joins import check_unique_key, strict_lookup
 from tallyframe.plans.sqlparts import ORDER_VALUE_SQL, order_day_sql, tag_list_sql
 from tallyframe.session import checkpoint_root
 from tallyframe.sources.tables import ORDER_COLUMNS, read_table
@@ -430,7 +430,7 @@ def vendor_item_counts(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     list, broadcast when small.
     """
     per_product = orders.groupBy("product").agg(F.sum(F.col("quantity").cast("bigint")).alias("q"))
-    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    pairs = per_product.join(vendors.select("product", "vendor"), "product")
     return pairs.groupBy("vendor").agg(F.sum("q").alias("item_count"))
 
 
@@ -453,7 +453,7 @@ def orders_without_vendor(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     per_product = orders.groupBy("product").agg(
         F.count(F.lit(1)).alias("order_count"), F.sum(F.col("quantity").cast("bigint")).alias("item_count")
     )
-    return join_lookup(per_product, vendors.select("product").distinct(), "product", how="left_anti")
+    return per_product.join(vendors.select("product").distinct(), "product", how="left_anti")
 
 
 def orders_without_vendor_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -563,7 +563,7 @@ def vendor_net_revenue(orders: DataFrame, vendors: DataFrame, discounts: DataFra
     summed per vendor.
     """
     per_product = _per_product_values(orders, discounts)
-    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    pairs = per_product.join(vendors.select("product", "vendor"), "product")
     return pairs.groupBy("vendor").agg(
         F.sum("order_count").cast("bigint").alias("order_count"), F.sum("net_value").alias("net_value")
     )
@@ -730,7 +730,7 @@ def vendor_discount_exposure(orders: DataFrame, vendors: DataFrame, discounts: D
     positive gross value.
     """
     per_product = _per_product_values(orders, discounts)
-    pairs = join_lookup(per_product, vendors.select("product", "vendor"), "product")
+    pairs = per_product.join(vendors.select("product", "vendor"), "product")
     summed = pairs.groupBy("vendor").agg(
         F.sum("order_count").cast("bigint").alias("order_count"),
         F.sum("gross_value").alias("gross_value"),

@@ -17,7 +17,7 @@ from tallyframe.functions.columns import total_score
 from tallyframe.operators.aggregates import best_row_per_key
 from tallyframe.operators.joins import null_safe_join
 from tallyframe.plans.sqlparts import TOTAL_SCORE_SQL
-from tallyframe.session import fresh_dir
+from tallyframe.session import fresh_dir, written
 from tallyframe.sources.sinks import write_table
 from tallyframe.sources.tables import read_table
 
@@ -138,16 +138,11 @@ STUDENT_SUBJECT_BEST_SQL = (
 
 def subject_top_ties(scores: DataFrame) -> DataFrame:
     """Every distinct student reaching their subject's greatest total."""
-    totals = scores.select("subject", "student", total_score().alias("total_score")).where(
-        F.col("total_score").isNotNull()
-    )
+    per_student = scores.groupBy("subject", "student").agg(F.max(total_score()).alias("total_score"))
+    totals = written(per_student.where(F.col("total_score").isNotNull()), "student_best_totals")
     best = totals.groupBy("subject").agg(F.max("total_score").alias("_best"))
     joined = null_safe_join(totals, best, ["subject"])
-    return (
-        joined.where(F.col("total_score") == F.col("_best"))
-        .select("subject", "student", "total_score")
-        .distinct()
-    )
+    return joined.where(F.col("total_score") == F.col("_best")).select("subject", "student", "total_score")
 
 
 def subject_top_ties_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import ntz_literal, order_value
-from tallyframe.operators.joins import join_lookup
 from tallyframe.plans.sales import product_summary
-from tallyframe.session import fresh_dir
+from tallyframe.session import fresh_dir, written
 from tallyframe.sources.tables import read_table
 from tallyframe.sources.versioned import VersionedTable
 
@@ -40,8 +39,8 @@ def merge_customer_totals(orders: DataFrame, current: DataFrame) -> DataFrame:
     included; each freshly totalled customer has exactly one row.  Merging
     the same orders again gives the same table.
     """
-    fresh = fresh_customer_totals(orders)
-    kept = join_lookup(current.select(*SUMMARY_COLUMNS), fresh.select("customer"), "customer", how="left_anti")
+    fresh = written(fresh_customer_totals(orders), "fresh_totals")
+    kept = current.select(*SUMMARY_COLUMNS).join(fresh.select("customer"), "customer", how="left_anti")
     return kept.unionByName(fresh)
 
 
@@ -78,11 +77,17 @@ def incremental_product_summary(orders: DataFrame, table: VersionedTable, until:
     (``committed_through``), so the data and its progress commit at once.
     Only the new lines are read (the delivery-time filter reaches the Parquet
     scan), summarised per product, and added to the stored counts and sums.
+    Running up to the committed point again changes nothing; an earlier point
+    is refused, because its lines are already counted.
     """
     previous = table.read()
     since = None
     if previous is not None:
         since = previous.agg(F.max("committed_through")).first()[0]
+    if since is not None and until < since:
+        raise ValueError(f"the summary already covers deliveries up to {since}; it cannot go back to {until}")
+    if since is not None and until == since:
+        return previous.select("product", "order_count", "total_value")
     delta = orders.where(F.col("ingested_at") < ntz_literal(until))
     if since is not None:
         delta = delta.where(F.col("ingested_at") >= ntz_literal(since))

@@ -51,14 +51,17 @@ def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str) -
 
 
 def read_csv_named(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
-    """String fields bound to ``names`` by position; quotes are ordinary text."""
+    """String fields bound to ``names`` by position; quotes are ordinary text.
+
+    A line with fewer or more fields fails the job.
+    """
     st = T.StructType([T.StructField(n, T.StringType()) for n in names])
     df = (
         spark.read.schema(st)
         .option("header", "true")
         .option("enforceSchema", "true")
         .option("quote", "\u0000")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST")
         .csv(path)
     )
     return _strings_not_null(df, st)

@@ -34,7 +34,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyframe.functions.columns import lenient_date, order_value, split_tags
-from tallyframe.operators.joins import join_lookup
 from tallyframe.sources.landed_csv import landed_files, parse_order_lines
 from tallyframe.sources.tables import CSV_LINES, ORDER_BUSINESS_COLUMNS, SALES_ORDERS
 from tallyframe.sources.versioned import VersionedTable
@@ -111,7 +110,7 @@ def upsert_into(table: VersionedTable, keys: list[str]):
         if current is None:
             merged = batch
         else:
-            kept = join_lookup(current, batch.select(*keys), keys, how="left_anti")
+            kept = current.join(batch.select(*keys), keys, how="left_anti")
             merged = kept.unionByName(batch)
         table.commit(merged)
 

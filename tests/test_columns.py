@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import (
@@ -83,3 +84,9 @@ def test_plain_double_text_never_uses_exponents(spark):
     assert [r["t"] for r in df.collect()] == [
         "12.5", "7.0", "0.1", "10000000.0", "123456789.25", "0.0001", "-0.0", "49.99"
     ]
+
+
+@pytest.mark.parametrize("value", [0.00012345678901234567, 1.5e-19, 1e20, -2.5e-7, 1.2345678e7, 1.7976931348623157e308, 5e-324, 12.5, 0.0])
+def test_doubles_print_plainly_and_read_back_equal(spark, value):
+    text = spark.createDataFrame([(value,)], "v double").select(plain_double_text("v")).first()[0]
+    assert "E" not in text and float(text) == value

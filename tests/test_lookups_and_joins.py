@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyframe.operators.joins import LookupListError, broadcast_if_small, rows_at_most
+from tallyframe.operators.joins import LookupListError
 from tallyframe.plans import sales
 
 ORDERS = "id bigint, customer string, product string, order_date string, quantity int, rate double, " \
@@ -59,11 +59,15 @@ def test_vendor_join_drops_unlisted_products_and_repeats_double_vendors(spark):
     assert lost == {"Lamp": (1, 7)}
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    small = spark.range(10)
-    assert rows_at_most(small, 10) and not rows_at_most(small, 9)
-    joined = spark.range(1000).join(broadcast_if_small(small, 100), "id")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("finish", ["collect", "count"])
+def test_lookup_miss_fails_even_if_the_row_or_value_is_not_used(spark, finish):
+    orders = _orders(spark, [("Mouse", 1, 1.0), ("Lamp", 2, 3.0)])
+    discounts = spark.createDataFrame([("Mouse", 0.05)], "product string, discount double")
+    vendors = spark.createDataFrame([("Mouse", "Acme")], "product string, vendor string")
+    for result in (sales.order_net_values(orders, discounts), sales.vendor_net_revenue(orders, vendors, discounts),
+                   sales.vendor_discount_exposure(orders, vendors, discounts)):
+        with pytest.raises(PySparkException, match="Lamp"):
+            getattr(result, finish)()
 
 
 def test_top_customers_break_ties_by_name_and_skip_nulls(spark):

@@ -44,6 +44,11 @@ def test_named_csv_keeps_quotes(spark):
     assert rows == [("Desk", "Acme "), ("Mouse", '"Logitech"')]
 
 
+def test_named_csv_fails_on_a_short_line(spark):
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        read_csv_named(spark, _file("Product,Vendor\nMouse,Acme\nLamp\n"), ["product", "vendor"]).collect()
+
+
 def test_collections_and_maps(spark):
     products = from_values(spark, ["Mouse", "Keyboard", "Webcam"], "product string")
     assert sorted(r[0] for r in products.collect()) == ["Keyboard", "Mouse", "Webcam"]

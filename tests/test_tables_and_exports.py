@@ -115,3 +115,16 @@ def test_increments_equal_one_run_even_with_a_repeated_run(spark, odd):
         got = upserts.incremental_product_summary(orders, split, t)
     assert not diff(_rows(got), whole)
     assert not diff(whole, _rows(sales.product_summary(orders)))
+
+
+def test_incremental_summary_never_goes_back(spark, data_root):
+    orders = read_table(spark, os.path.join(data_root, "sf0.001"), "sales_orders")
+    first, last = orders.selectExpr("min(ingested_at)", "max(ingested_at)").first()
+    middle, end = first + (last - first) / 2, last + dt.timedelta(seconds=1)
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="incremental-"))
+    upserts.incremental_product_summary(orders, table, middle)
+    with pytest.raises(ValueError, match="cannot go back"):
+        upserts.incremental_product_summary(orders, table, first)
+    upserts.incremental_product_summary(orders, table, end)
+    again = upserts.incremental_product_summary(orders, table, end)
+    assert again.selectExpr("sum(order_count)").first()[0] == orders.count()
