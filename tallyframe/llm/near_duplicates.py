@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.shingles import jaccard_parts, shingle_set
-from tallyframe.llm.storage import written
+from tallyframe.session import written
 from tallyframe.sources.tables import read_table
 
 # Hash orders, each giving a token to branch on.
@@ -46,8 +46,11 @@ _RANGES = np.arange(256, dtype=np.uint64) << np.uint64(56)
 # Sketches estimate a similarity near 0.85 with a standard error of at most 0.026;
 # pairs estimated up to three errors below the threshold are still confirmed exactly.
 _MARGIN = 0.08
-# Partners first confirmed for each document of a node; the rest follow where still apart.
-_FIRST_PARTNERS = 8
+# Partners first confirmed for each document of a node.  Where documents are still
+# apart after that, all their other pairs follow, from fewer trees and with half the
+# margin: such a pair was no one's closest, so it is rarely far above its estimate.
+_FIRST_PARTNERS = 4
+_LATE_TREES, _LATE_MARGIN = 4, 0.04
 
 
 def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
@@ -97,8 +100,8 @@ def _children(nodes: DataFrame, threshold: float) -> DataFrame:
         "node", F.xxhash64("node", "place", F.get("tokens", F.col("place").cast("int")))).drop("place")
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(ids, labels, sketches) of each node from batches sorted by node; a node may span batches."""
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """(ids, labels, sizes, sketches) of each node from batches sorted by node; a node may span batches."""
     kept: list[tuple[np.ndarray, ...]] = []
 
     def joined():
@@ -108,14 +111,14 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
         if not batch.num_rows:
             continue
         node = batch.column(0).to_numpy(zero_copy_only=False)
-        ids, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
-        sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, len(_RANGES))
+        ids, labels, sizes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
+        sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, len(_RANGES))
         edges = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1), len(node)]
         for i, j in zip(edges[:-1], edges[1:]):
             if kept and kept[0][0] != node[i]:
                 yield joined()
                 kept = []
-            kept.append((node[i], ids[i:j], labels[i:j], sketches[i:j]))
+            kept.append((node[i], ids[i:j], labels[i:j], sizes[i:j], sketches[i:j]))
     if kept:
         yield joined()
 
@@ -126,15 +129,17 @@ def _node_pairs(threshold: float, partners: int | None):
     ``partners`` limits them to each document's most similar ones; None gives all.
     """
     def pairs(batches):
-        for ids, labels, sketches in _groups(batches):
+        for ids, labels, sizes, sketches in _groups(batches):
             if len(ids) < 2:
                 continue
-            least = threshold - _MARGIN
+            least = threshold - (_LATE_MARGIN if partners is None else _MARGIN)
             a, b = [], []
             for i in range(len(ids) - 1 if partners is None else len(ids)):
                 start = i + 1 if partners is None else 0
                 same = estimated_similarity(sketches[start:], sketches[i])
-                same[labels[start:] == labels[i]] = 0
+                # Sets whose sizes differ too much cannot reach the threshold.
+                apart = np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])
+                same[apart | (labels[start:] == labels[i])] = 0
                 near = np.flatnonzero(same >= least)
                 if partners is not None and len(near) > partners:
                     near = near[np.argsort(-same[near], kind="stable")[:partners]]
@@ -165,7 +170,7 @@ def _confirm(threshold_percent: int):
 
 def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> DataFrame:
     """The pairs that reach the threshold on the full shingle sets."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    involved = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-documents")
     sets = written(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b")), "b"))
@@ -173,15 +178,15 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> Da
 
 
 def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> DataFrame:
-    """(node, doc_id) rows of all trees' final nodes holding two documents or more."""
+    """(tree, node, doc_id) rows of all trees' final nodes holding two documents or more."""
     level = distinct.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    level = level.select("doc_id", "tokens", F.xxhash64("tree").alias("node"))
+    level = level.withColumn("node", F.xxhash64("tree"))
     final = None
     for step in range(1, depth + 1):
         level = _children(level, threshold)
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
         large = sizes.where(F.col("count") > node_limit)
-        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("node", "doc_id")
+        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("tree", "node", "doc_id")
         final = done if final is None else final.unionByName(done)
         if large.isEmpty():
             return final
@@ -189,7 +194,7 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
             level = level.join(large.select("node"), "node")
         else:
             block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
-            final = final.unionByName(level.join(large, "node").select(F.xxhash64("node", block).alias("node"), "doc_id"))
+            final = final.unionByName(level.join(large, "node").select("tree", F.xxhash64("node", block).alias("node"), "doc_id"))
     return final
 
 
@@ -213,16 +218,16 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     described = written(texts.mapInArrow(
         _describe, "doc_id long, n_shingles long, same binary, tokens array<int>, sketch binary"), "sketches")
     distinct = written(described.where("same is not null").groupBy("same").agg(
-        F.min_by(F.struct("doc_id", "tokens", "sketch"), "doc_id").alias("d"), F.count("*").alias("copies"))
+        F.min_by(F.struct("doc_id", "n_shingles", "tokens", "sketch"), "doc_id").alias("d"), F.count("*").alias("copies"))
         .select("same", "copies", "d.*"), "distinct-sets")
     nodes = written(_final_nodes(distinct, threshold, trees, node_limit, depth), "final-nodes")
 
     def labelled(rows, labels):
-        rows = rows.join(distinct.select("doc_id", "sketch"), "doc_id")
+        rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id")
         if labels is not None:
             rows = rows.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
         label = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
-        return rows.select("node", "doc_id", label.alias("label"), "sketch")
+        return rows.select("node", "doc_id", label.alias("label"), "n_shingles", "sketch")
 
     def compared(rows, partners):
         return rows.repartition("node").sortWithinPartitions("node").mapInArrow(
@@ -231,11 +236,12 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     pairs = written(compared(labelled(nodes, None).withColumn("label", -F.col("doc_id") - 1), _FIRST_PARTNERS), "near-pairs")
     links = written(_confirmed(texts, pairs, threshold_percent), "near-links")
     labels = written(connected_components(links, "a", "b"), "near-labels")
-    crowded = nodes.join(nodes.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
+    late = nodes.where(F.col("tree") <= _LATE_TREES)
+    crowded = late.join(late.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
     rest = written(compared(labelled(crowded, labels), None).join(pairs, ["a", "b"], "left_anti"), "late-pairs")
     if not rest.isEmpty():
-        late = written(_confirmed(texts, rest, threshold_percent), "late-links")
-        labels = written(connected_components(links.unionByName(late), "a", "b"), "near-labels")
+        more = written(_confirmed(texts, rest, threshold_percent), "late-links")
+        labels = written(connected_components(links.unionByName(more), "a", "b"), "near-labels")
 
     groups = (distinct.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .where("copies > 1 or component is not null")
