@@ -185,13 +185,13 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
     for step in range(1, depth + 1):
         level = _children(level, threshold)
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
-        large = sizes.where(F.col("count") > node_limit)
+        large = written(sizes.where(F.col("count") > node_limit), "large-nodes")
         done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("tree", "node", "doc_id")
         final = done if final is None else final.unionByName(done)
         if large.isEmpty():
             return final
         if step < depth:
-            level = level.join(large.select("node"), "node")
+            level = written(level.join(large.select("node"), "node"), "branching")
         else:
             block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
             final = final.unionByName(level.join(large, "node").select("tree", F.xxhash64("node", block).alias("node"), "doc_id"))
