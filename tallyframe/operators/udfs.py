@@ -10,9 +10,9 @@ call across the JVM boundary, and keeps nulls exact (Arrow nulls become
 * batch functions, taking and returning ``pyarrow.RecordBatch`` objects
   (vectorized, for the hot path).
 
-The reducer hook folds within each task first, so only one partial row per
-key and task crosses the shuffle, and the final fold keeps one accumulator
-per key, never a whole group, in memory.
+The reducer hook folds within each task first, so little more than one partial
+row per key and task crosses the shuffle.  The final fold reads rows sorted by
+key and holds one accumulator at a time.
 """
 
 from __future__ import annotations
@@ -34,6 +34,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Row = dict[str, Any]
 
+# Keys a task folds before the shuffle; beyond them it passes its partial rows on and starts anew.
+HELD_KEYS = 50_000
+
 
 def _schema(schema: T.StructType | str) -> T.StructType:
     return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
@@ -109,25 +112,43 @@ def reduce_by_key(df: DataFrame, key: str, fn: Callable[[Row, Row], Row],
                   num_partitions: int | None = None) -> DataFrame:
     """Fold each key's rows pairwise with ``fn`` (associative and commutative).
 
-    Rows are folded within each task first (one accumulator per key seen),
-    then the partial rows, one per key and task, are shuffled by key and
-    folded again.  A key with one row is returned as it is, untouched by
-    ``fn``.  Input and output share ``df``'s schema.
+    Rows are folded within each task first, then the partial rows are
+    shuffled and sorted by key and folded one key at a time, so memory does
+    not grow with the number of keys.  A key with one row is returned as it
+    is, untouched by ``fn``.  Input and output share ``df``'s schema.
     """
     arrow_schema = to_arrow_schema(df.schema)
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold_some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         acc: dict[Any, Row] = {}
         for b in batches:
             for r in b.to_pylist():
                 k = r[key]
                 acc[k] = fn(acc[k], r) if k in acc else r
+            if len(acc) > HELD_KEYS:
+                yield _batch(list(acc.values()), arrow_schema)
+                acc = {}
         if acc:
             yield _batch(list(acc.values()), arrow_schema)
 
-    partial = df.mapInArrow(fold, df.schema)
+    def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, acc = None, None
+        for b in batches:
+            done = []
+            for r in b.to_pylist():
+                if acc is not None and r[key] == current:
+                    acc = fn(acc, r)
+                else:
+                    if acc is not None:
+                        done.append(acc)
+                    current, acc = r[key], r
+            yield _batch(done, arrow_schema)
+        if acc is not None:
+            yield _batch([acc], arrow_schema)
+
+    partial = df.mapInArrow(fold_some, df.schema)
     shuffled = partial.repartition(num_partitions, key) if num_partitions else partial.repartition(key)
-    return shuffled.mapInArrow(fold, df.schema)
+    return shuffled.sortWithinPartitions(key).mapInArrow(fold_sorted, df.schema)
 
 
 def read_side_table(path: str) -> pa.Table:

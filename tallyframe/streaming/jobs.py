@@ -28,7 +28,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -43,22 +43,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # --- sources -------------------------------------------------------------------
 
-def order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Order lines from Parquet files landing in ``folder``, oldest files first."""
-    return (
-        spark.readStream.schema(SALES_ORDERS)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def _file_stream(spark: SparkSession, schema: T.StructType, folder: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def order_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
+    """Order lines from Parquet files landing in ``folder``, oldest files first.
+
+    ``files_per_batch`` None takes all files that have landed as one batch.
+    """
+    return _file_stream(spark, SALES_ORDERS, folder, files_per_batch)
 
 
-def line_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = 1) -> DataFrame:
     """Lines of landed CSV files (file, line_no, line, arrived_at) from Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(CSV_LINES)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    return _file_stream(spark, CSV_LINES, folder, files_per_batch)
 
 
 # --- sinks -----------------------------------------------------------------------
@@ -106,13 +108,18 @@ def upsert_into(table: VersionedTable, keys: list[str]):
     """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.read()
-        if current is None:
-            merged = batch
-        else:
-            kept = current.join(batch.select(*keys), keys, how="left_anti")
-            merged = kept.unionByName(batch)
-        table.commit(merged)
+        # The batch is used twice; without this its state stage would run each time.
+        batch = batch.persist()
+        try:
+            current = table.read()
+            if current is None:
+                merged = batch
+            else:
+                kept = current.join(batch.select(*keys), keys, how="left_anti")
+                merged = kept.unionByName(batch)
+            table.commit(merged)
+        finally:
+            batch.unpersist()
 
     return upsert
 
@@ -175,18 +182,33 @@ def late_order_alerts(orders: DataFrame, min_days: int = 2) -> DataFrame:
     )
 
 
+def _delivered_by_day() -> Column:
+    """Whether a line's order day is known to be no later than its delivery day."""
+    return F.coalesce(lenient_date("order_date") <= F.col("ingested_at").cast("date"), F.lit(False))
+
+
+def future_dated_lines(orders: DataFrame) -> DataFrame:
+    """Lines whose order day lies after their delivery day, or whose delivery time is missing.
+
+    ``daily_value_with_watermark`` leaves them out; append them to a sink of
+    their own for correction.
+    """
+    return orders.where(lenient_date("order_date").isNotNull() & ~_delivered_by_day())
+
+
 def daily_value_with_watermark(orders: DataFrame, lateness: str = "7 days") -> DataFrame:
     """Final per-order-day line count and value, emitted once a day is closed.
 
     The event time is the start of the order day.  A day closes when the
     largest order day seen, minus ``lateness``, passes its end; lines for a
     closed day are dropped as too late.  Lines without a readable order day
-    have no event time and are left out.
+    have no event time and are left out.  So are ``future_dated_lines``: a
+    single mistyped year would otherwise close every day before it.
     """
     day = lenient_date("order_date")
-    with_time = orders.select(
+    with_time = orders.where(_delivered_by_day()).select(
         day.alias("order_day"), day.cast("timestamp").alias("order_ts"), order_value().alias("v")
-    ).where(F.col("order_day").isNotNull())
+    )
     # Each one-day window holds exactly one order day, whatever the session
     # time zone, so the day itself is carried as a grouping column.
     return (

@@ -6,7 +6,9 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tallyframe.operators import udfs
 from tallyframe.plans import custom, sales
 from tallyframe.sources.tables import read_table
 from tests.compare import diff
@@ -49,6 +51,13 @@ def test_reducer_matches_grouped_aggregate_and_partial_folds(spark, orders):
         assert not diff(got, want)
 
 
+def test_reducer_folds_more_keys_than_a_task_holds(spark, monkeypatch):
+    monkeypatch.setattr(udfs, "HELD_KEYS", 100)
+    rows = spark.range(0, 60_000, 1, 3).selectExpr("nullif(id % 25000, 7) AS k", "1L AS n")
+    out = udfs.reduce_by_key(rows, "k", lambda a, b: {"k": a["k"], "n": a["n"] + b["n"]})
+    assert sorted(_rows(out), key=str) == sorted(_rows(rows.groupBy("k").agg(F.sum("n"))), key=str)
+
+
 def test_reducer_leaves_single_rows_untouched(spark):
     df = spark.createDataFrame([("a", 1, 2.0, None, None, None, None, None)],
                                "product string, quantity int, rate double, id bigint, customer string, "

@@ -31,11 +31,11 @@ def _land(spark, folder, rows, name):
     spark.createDataFrame(rows, SALES_ORDERS).coalesce(1).write.parquet(f"{folder}/{name}")
 
 
-def _run_in_parts(spark, start):
-    """Land the rows in three files, running (and restarting) after each."""
+def _run_in_parts(spark, start, parts=(ROWS[:3], ROWS[3:6], ROWS[6:])):
+    """Land each part as a file, running (and restarting) after each."""
     root = tempfile.mkdtemp(prefix="tallyframe-stream-test-")
     feed = root + "/feed"
-    for i, part in enumerate([ROWS[:3], ROWS[3:6], ROWS[6:]]):
+    for i, part in enumerate(parts):
         _land(spark, feed, part, f"part-{i}")
         start(jobs.order_stream(spark, feed + "/*"), root).awaitTermination()
     return root
@@ -88,7 +88,8 @@ def test_late_alerts_exactly_once(spark):
 def _watermark_by_hand(parts, lateness: dt.timedelta):
     """Brute-force daily totals under an event-time watermark.
 
-    Each part is one micro-batch.  A batch drops rows whose event time (the
+    Each part is one micro-batch.  Lines dated after their delivery are left
+    out.  A batch drops rows whose event time (the
     order day's midnight) is at or below the watermark left by the earlier
     batches; afterwards the watermark becomes the largest event time seen
     less the lateness, and every day whose end it has reached is final.
@@ -99,7 +100,7 @@ def _watermark_by_hand(parts, lateness: dt.timedelta):
     for part in parts:
         for row in part:
             day = lenient_day(row[3])
-            if day is None:
+            if day is None or day > row[7].date():
                 continue
             ts = dt.datetime.combine(day, dt.time())
             if watermark is not None and ts <= watermark:
@@ -129,9 +130,19 @@ def lenient_day(text):
 def test_watermark_days_match_a_brute_force_run(spark):
     def start(stream, root):
         return jobs.start_append(jobs.daily_value_with_watermark(stream, "1 day"), root + "/sink", root + "/cp")
-    root = _run_in_parts(spark, start)
+    # Made-up lines: one with a mistyped year in the first part, and one that closes the earlier days.
+    mistyped = (7, "Di", "Lamp", "2042/01/01", 1, 5.0, None, T0)
+    closing = (6, "Di", "Lamp", "2024/02/08", 1, 5.0, None, T0 + dt.timedelta(days=40))
+    parts = [[*ROWS[:3], mistyped], ROWS[3:6], [*ROWS[6:], closing]]
+    root = _run_in_parts(spark, start, parts)
     got = {r["order_day"]: (r["order_count"], r["total_value"])
            for r in jobs.read_sink(spark, root + "/sink").collect()}
-    want = _watermark_by_hand([ROWS[:3], ROWS[3:6], ROWS[6:]], dt.timedelta(days=1))
+    want = _watermark_by_hand(parts, dt.timedelta(days=1))
     assert len(want) == 3 and want[dt.date(2023, 12, 20)] == (1, 99.5)
     assert got == want
+
+
+def test_lines_dated_after_their_delivery_are_set_aside(spark):
+    rows = [*ROWS, (8, "Di", "Lamp", "2024/01/01", 1, 5.0, None, None)]
+    aside = jobs.future_dated_lines(spark.createDataFrame(rows, SALES_ORDERS))
+    assert sorted(r["id"] for r in aside.collect()) == [5, 8]
