@@ -720,6 +720,48 @@ CUSTOMER_REORDER_GAPS_SQL = (
 )
 
 
+_FOUR_DIGIT_YEAR = r"^[ \t\n\x0b\f\r]*[0-9]{4}/"
+
+
+def repeat_customer_rate(orders: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per month of first order: customers won, and those ordering again within ``within_days``.
+
+    Only a later order day counts as ordering again, so repeated lines and
+    further orders on the first day do not.  Null customers are left out, and
+    so are lines whose date does not start with a four-digit year: read leniently,
+    ``19/12/2024`` would make its customer one won in the first century.
+    """
+    days = (
+        orders.where(F.col("order_date").rlike(_FOUR_DIGIT_YEAR)).select("customer", lenient_date("order_date").alias("day"))
+        .where(F.col("customer").isNotNull() & F.col("day").isNotNull())
+        .distinct()
+    )
+    by_day = Window.partitionBy("customer").orderBy("day")
+    first = days.select("day", F.row_number().over(by_day).alias("n"), F.lead("day").over(by_day).alias("next")).where("n = 1")
+    repeats = F.count_if(F.datediff("next", "day") <= within_days)
+    return first.groupBy(F.trunc("day", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("customer_count"),
+        repeats.alias("repeat_count"),
+        (repeats / F.count(F.lit(1))).alias("repeat_share"),
+    )
+
+
+def repeat_customer_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repeat_customer_rate(_orders(spark, data_dir))
+
+
+REPEAT_CUSTOMER_RATE_SQL = (
+    f"WITH d AS (SELECT customer, {order_day_sql()} AS day FROM sales_orders "
+    f"WHERE customer IS NOT NULL AND regexp_matches(order_date, '{_FOUR_DIGIT_YEAR}') AND {order_day_sql()} IS NOT NULL), "
+    f"f AS (SELECT customer, min(day) AS first_day FROM d GROUP BY customer), "
+    f"r AS (SELECT first_day, bool_or(day > first_day AND day - first_day <= 30) AS again "
+    f"FROM d JOIN f USING (customer) GROUP BY customer, first_day) "
+    f"SELECT CAST(date_trunc('month', first_day) AS DATE) AS month, count(*) AS customer_count, "
+    f"count(*) FILTER (WHERE again) AS repeat_count, "
+    f"count(*) FILTER (WHERE again) / count(*) AS repeat_share FROM r GROUP BY 1"
+)
+
+
 def vendor_discount_exposure(orders: DataFrame, vendors: DataFrame, discounts: DataFrame) -> DataFrame:
     """Per vendor: gross value of its products' order lines, the discount given, and its share.
 
