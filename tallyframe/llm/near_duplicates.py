@@ -46,11 +46,9 @@ _RANGES = np.arange(256, dtype=np.uint64) << np.uint64(56)
 # Sketches estimate a similarity near 0.85 with a standard error of at most 0.026;
 # pairs estimated up to three errors below the threshold are still confirmed exactly.
 _MARGIN = 0.08
-# Partners first confirmed for each document of a node.  Where documents are still
-# apart after that, all their other pairs follow, from fewer trees and with half the
-# margin: such a pair was no one's closest, so it is rarely far above its estimate.
+# Partners first confirmed for each document of a node.  All other pairs whose
+# documents are still apart after that follow in a second pass.
 _FIRST_PARTNERS = 4
-_LATE_TREES, _LATE_MARGIN = 4, 0.04
 
 
 def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
@@ -132,7 +130,6 @@ def _node_pairs(threshold: float, partners: int | None):
         for ids, labels, sizes, sketches in _groups(batches):
             if len(ids) < 2:
                 continue
-            least = threshold - (_LATE_MARGIN if partners is None else _MARGIN)
             a, b = [], []
             for i in range(len(ids) - 1 if partners is None else len(ids)):
                 start = i + 1 if partners is None else 0
@@ -140,7 +137,7 @@ def _node_pairs(threshold: float, partners: int | None):
                 # Sets whose sizes differ too much cannot reach the threshold.
                 apart = np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])
                 same[apart | (labels[start:] == labels[i])] = 0
-                near = np.flatnonzero(same >= least)
+                near = np.flatnonzero(same >= threshold - _MARGIN)
                 if partners is not None and len(near) > partners:
                     near = near[np.argsort(-same[near], kind="stable")[:partners]]
                 a.append(np.full(len(near), ids[i]))
@@ -178,7 +175,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> Da
 
 
 def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> DataFrame:
-    """(tree, node, doc_id) rows of all trees' final nodes holding two documents or more."""
+    """(node, doc_id) rows of all trees' final nodes holding two documents or more."""
     level = distinct.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
     level = level.withColumn("node", F.xxhash64("tree"))
     final = None
@@ -186,7 +183,7 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
         level = _children(level, threshold)
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
         large = written(sizes.where(F.col("count") > node_limit), "large-nodes")
-        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("tree", "node", "doc_id")
+        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("node", "doc_id")
         final = done if final is None else final.unionByName(done)
         if large.isEmpty():
             return final
@@ -194,7 +191,7 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
             level = written(level.join(large.select("node"), "node"), "branching")
         else:
             block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
-            final = final.unionByName(level.join(large, "node").select("tree", F.xxhash64("node", block).alias("node"), "doc_id"))
+            final = final.unionByName(level.join(large, "node").select(F.xxhash64("node", block).alias("node"), "doc_id"))
     return final
 
 
@@ -236,8 +233,7 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     pairs = written(compared(labelled(nodes, None).withColumn("label", -F.col("doc_id") - 1), _FIRST_PARTNERS), "near-pairs")
     links = written(_confirmed(texts, pairs, threshold_percent), "near-links")
     labels = written(connected_components(links, "a", "b"), "near-labels")
-    late = nodes.where(F.col("tree") <= _LATE_TREES)
-    crowded = late.join(late.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
+    crowded = nodes.join(nodes.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
     rest = written(compared(labelled(crowded, labels), None).join(pairs, ["a", "b"], "left_anti"), "late-pairs")
     if not rest.isEmpty():
         more = written(_confirmed(texts, rest, threshold_percent), "late-links")
