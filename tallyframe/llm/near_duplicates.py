@@ -12,7 +12,7 @@ shingle sets reaches a threshold.  Finding such pairs:
     together with a chance that grows with their similarity.  Nodes with few
     documents stop; larger ones branch again, until the depth limit.
 3.  Within a final node all documents are compared by their sketches (one
-    byte for the smallest hash in each of 256 equal ranges), and the promising
+    byte for the smallest hash in each of 512 equal ranges), and the promising
     pairs are confirmed on the full sets.
 4.  Confirmed links are joined into components.
 
@@ -42,10 +42,10 @@ _rng = np.random.default_rng(20_011)
 _FACTORS = _rng.integers(0, 1 << 31, (_TOKENS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _rng.integers(0, 1 << 32, (_TOKENS, 1), dtype=np.uint32)
 # Lower ends of the hash ranges that a sketch has one byte for.
-_RANGES = np.arange(256, dtype=np.uint64) << np.uint64(56)
-# Sketches estimate a similarity near 0.85 with a standard error of at most 0.026;
+_RANGES = np.arange(512, dtype=np.uint64) << np.uint64(55)
+# Sketches estimate a similarity near 0.85 with a standard error of at most 0.016;
 # pairs estimated up to three errors below the threshold are still confirmed exactly.
-_MARGIN = 0.08
+_MARGIN = 0.048
 # Partners first confirmed for each document of a node.  All other pairs whose
 # documents are still apart after that follow in a second pass.
 _FIRST_PARTNERS = 4
@@ -62,7 +62,7 @@ def sketch(hashes: np.ndarray) -> np.ndarray:
     """One byte per hash range: 0 without a hash there, else 1 to 255 from the smallest one."""
     at = np.searchsorted(hashes, _RANGES)
     least = hashes[np.minimum(at, len(hashes) - 1)]
-    filled = (at < len(hashes)) & (least >> np.uint64(56) == _RANGES >> np.uint64(56))
+    filled = (at < len(hashes)) & (least >> np.uint64(55) == _RANGES >> np.uint64(55))
     return np.where(filled, least % np.uint64(255) + np.uint64(1), 0).astype(np.uint8)
 
 
