@@ -16,9 +16,14 @@ shingle sets reaches a threshold.  Finding such pairs:
     pairs are confirmed on the full sets.
 4.  Confirmed links are joined into components.
 
-A node still too large at the depth limit holds documents that are nearly all
-alike; it is dealt into blocks, differently in every tree, so its members meet
-through one another and no task ever holds an unbounded group.
+A node still too large at the depth limit is first dealt into blocks,
+differently in every tree, which joins documents that are nearly all alike.
+Others may be linked only through one document, such as many edited copies of
+one original, and blocks keep most of them from it.  So the large nodes of the
+first level are then searched again for documents outside their largest
+component: with few of them each is compared with all others, with many the
+node branches anew, now on the sketches.  This is repeated with the joined
+components.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.shingles import jaccard_parts, shingle_set
+from tallyframe.llm.shingles import jaccard_parts, mix, shingle_set
 from tallyframe.session import written
 from tallyframe.sources.tables import read_table
 
@@ -49,6 +54,8 @@ _MARGIN = 0.048
 # Partners first confirmed for each document of a node.  All other pairs whose
 # documents are still apart after that follow in a second pass.
 _FIRST_PARTNERS = 4
+# Levels a crowded node may branch on sketches; what is left then is compared as it is.
+_SKETCH_LEVELS = 64
 
 
 def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
@@ -130,8 +137,16 @@ def _node_pairs(threshold: float, partners: int | None):
         for ids, labels, sizes, sketches in _groups(batches):
             if len(ids) < 2:
                 continue
-            a, b = [], []
-            for i in range(len(ids) - 1 if partners is None else len(ids)):
+            a, b, compared = [], [], len(ids)
+            if partners is None:
+                # One end of every such pair is outside the most frequent label, so only those rows are gone through.
+                names, of, times = np.unique(labels, return_inverse=True, return_counts=True)
+                if len(names) < 2:
+                    continue
+                order = np.argsort(of == times.argmax(), kind="stable")
+                ids, labels, sizes, sketches = ids[order], labels[order], sizes[order], sketches[order]
+                compared -= times.max()
+            for i in range(compared):
                 start = i + 1 if partners is None else 0
                 same = estimated_similarity(sketches[start:], sketches[i])
                 # Sets whose sizes differ too much cannot reach the threshold.
@@ -174,11 +189,15 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> Da
     return both.select("a", "b", "of_a", "of_b").mapInArrow(_confirm(threshold_percent), "a long, b long")
 
 
-def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> DataFrame:
-    """(node, doc_id) rows of all trees' final nodes holding two documents or more."""
+def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """(node, doc_id) rows of all trees' final nodes holding two documents or more.
+
+    If nodes are too large at the depth limit, their blocks and the large nodes
+    of the first level follow, else None twice.
+    """
     level = distinct.select("doc_id", "tokens", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
     level = level.withColumn("node", F.xxhash64("tree"))
-    final = None
+    final = crowded = None
     for step in range(1, depth + 1):
         level = _children(level, threshold)
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
@@ -186,13 +205,73 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
         done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("node", "doc_id")
         final = done if final is None else final.unionByName(done)
         if large.isEmpty():
-            return final
+            return final, None, None
+        level = written(level.join(large, "node"), "branching")
+        crowded = level.select("node", "doc_id") if crowded is None else crowded
         if step < depth:
-            level = written(level.join(large.select("node"), "node"), "branching")
-        else:
-            block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
-            final = final.unionByName(level.join(large, "node").select(F.xxhash64("node", block).alias("node"), "doc_id"))
-    return final
+            level = level.drop("count")
+    block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
+    return final, level.select(F.xxhash64("node", block).alias("node"), "doc_id"), crowded
+
+
+def sketch_children(nodes: np.ndarray, sketches: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """(row, child node) for every child that the rows' sketches name at their nodes' chosen hash ranges.
+
+    An empty range is read as the next filled one, so two documents agree with a
+    chance of about their similarity, however short they are.
+    """
+    count = np.uint64(len(_RANGES))
+    node = nodes.view(np.uint64)
+    first = mix(node + np.uint64(1)) % count
+    second = (first + np.uint64(1) + mix(node + np.uint64(2)) % (count - np.uint64(1))) % count
+    more = np.flatnonzero(mix(node + np.uint64(3)) % np.uint64(1_000_000) < int(1_000_000 * (1 / threshold - 1)))
+    row = np.concatenate([np.arange(len(node)), more])
+    place = np.concatenate([first, second[more]])
+    at = place.astype(np.int64)
+    while len(empty := np.flatnonzero(sketches[row, at] == 0)):
+        at[empty] = (at[empty] + 1) % len(_RANGES)
+    token = (place << np.uint64(32)) + (at.astype(np.uint64) << np.uint64(8)) + sketches[row, at]
+    return row, mix(node[row] + mix(token + np.uint64(1))).view(np.int64)
+
+
+def _branched(threshold: float):
+    def branch(batches):
+        for batch in batches:
+            if batch.num_rows:
+                sketches = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint8).reshape(-1, len(_RANGES))
+                row, child = sketch_children(batch.column(0).to_numpy(zero_copy_only=False), sketches, threshold)
+                yield pa.RecordBatch.from_arrays([pa.array(child), batch.column(1).take(pa.array(row)), batch.column(2).take(pa.array(row))],
+                                                 names=["node", "doc_id", "label"])
+    return branch
+
+
+def _outsider_tiles(crowded: DataFrame, sketches: DataFrame, threshold: float, node_limit: int) -> tuple[DataFrame, bool]:
+    """(node, doc_id) rows of bounded groups in which documents outside a crowded node's largest component meet all others.
+
+    ``crowded`` has node, doc_id and label, the document's component.  Nodes with
+    more than ``node_limit`` such outsiders branch until they have fewer; the
+    second value tells whether any did, which may part some pairs.
+    """
+    level, tiles = crowded, None
+    for step in range(_SKETCH_LEVELS + 1):
+        held = written(level.groupBy("node", "label").count().groupBy("node").agg(
+            F.sum("count").alias("size"), F.max_by("label", F.struct("count", "label")).alias("main"),
+            (F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0"), "outsiders")
+        many = held.where(F.col("outsiders") > (node_limit if step < _SKETCH_LEVELS else 1 << 62))
+        # Every tile holds one part of the outsiders and one part of all documents.
+        parts, blocks = F.ceil(F.col("outsiders") / node_limit), F.ceil(F.col("size") / node_limit)
+        part, block = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts), F.pmod(F.xxhash64("doc_id", F.lit(2)), blocks)
+        rows = level.join(held.join(many.select("node"), "node", "left_anti"), "node")
+        as_any = rows.select("node", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), block.alias("block"))
+        as_outsider = rows.where("label <> main").select(
+            "node", "doc_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
+        dealt = as_any.unionByName(as_outsider).select(F.xxhash64("node", "part", "block").alias("node"), "doc_id").distinct()
+        tiles = dealt if tiles is None else tiles.unionByName(dealt)
+        if many.isEmpty():
+            return tiles, step > 0
+        level = written(level.join(many.select("node"), "node").join(sketches, "doc_id").select("node", "doc_id", "label", "sketch").mapInArrow(
+            _branched(threshold), "node long, doc_id long, label long"), "branching")
+    return tiles, True
 
 
 def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, trees: int = 12, node_limit: int = 1024,
@@ -217,27 +296,41 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     distinct = written(described.where("same is not null").groupBy("same").agg(
         F.min_by(F.struct("doc_id", "n_shingles", "tokens", "sketch"), "doc_id").alias("d"), F.count("*").alias("copies"))
         .select("same", "copies", "d.*"), "distinct-sets")
-    nodes = written(_final_nodes(distinct, threshold, trees, node_limit, depth), "final-nodes")
+    final, blocks, crowded = _final_nodes(distinct, threshold, trees, node_limit, depth)
+    final = written(final, "final-nodes")
+    nodes = final if blocks is None else final.unionByName(blocks)
+
+    def with_label(rows, labels):
+        return rows.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+            "node", "doc_id", F.coalesce("component", "doc_id").alias("label"))
 
-    def labelled(rows, labels):
-        rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id")
-        if labels is not None:
-            rows = rows.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-        label = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
-        return rows.select("node", "doc_id", label.alias("label"), "n_shingles", "sketch")
+    def described_rows(rows):
+        return rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id").select("node", "doc_id", "label", "n_shingles", "sketch")
 
     def compared(rows, partners):
         return rows.repartition("node").sortWithinPartitions("node").mapInArrow(
             _node_pairs(threshold, partners), "a long, b long").distinct()
 
-    pairs = written(compared(labelled(nodes, None).withColumn("label", -F.col("doc_id") - 1), _FIRST_PARTNERS), "near-pairs")
-    links = written(_confirmed(texts, pairs, threshold_percent), "near-links")
+    tried = written(compared(described_rows(nodes.withColumn("label", -F.col("doc_id") - 1)), _FIRST_PARTNERS), "near-pairs")
+    links = written(_confirmed(texts, tried, threshold_percent), "near-links")
     labels = written(connected_components(links, "a", "b"), "near-labels")
-    crowded = nodes.join(nodes.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
-    rest = written(compared(labelled(crowded, labels), None).join(pairs, ["a", "b"], "left_anti"), "late-pairs")
-    if not rest.isEmpty():
+    rows = final.join(final.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
+    turn, again = 0, True
+    while again:
+        again = False
+        if crowded is not None:
+            # Each turn branches in its own way, so a pair parted in one can meet in the next.
+            tiles, again = _outsider_tiles(with_label(crowded.withColumn("node", F.xxhash64("node", F.lit(turn))), labels),
+                                           distinct.select("doc_id", "sketch"), threshold, node_limit)
+            rows = tiles if turn else rows.unionByName(tiles)
+        rest = written(compared(described_rows(with_label(rows, labels)), None).join(tried, ["a", "b"], "left_anti"), "late-pairs")
+        if rest.isEmpty():
+            break
         more = written(_confirmed(texts, rest, threshold_percent), "late-links")
-        labels = written(connected_components(links.unionByName(more), "a", "b"), "near-labels")
+        again = again and not more.isEmpty()
+        tried, links = tried.unionByName(rest), links.unionByName(more)
+        labels = written(connected_components(links, "a", "b"), "near-labels")
+        turn += 1
 
     groups = (distinct.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
               .where("copies > 1 or component is not null")

@@ -72,6 +72,25 @@ def test_crowded_nodes_are_dealt_into_blocks(documents):
     assert whole == blocks
 
 
+def _edited_copies(count: int) -> list[tuple[int, str]]:
+    """An original, with id 0, and copies 87 % like it but only 76 % like each other."""
+    rng = random.Random(11)
+    original = [f"w{i}" for i in range(300)]
+    rows = [(0, " ".join(original))]
+    for k in range(1, count + 1):
+        words = list(original)
+        for at in rng.sample(range(5, 295, 10), 4):
+            words[at] = f"copy{k}at{at}"
+        rows.append((k, " ".join(words)))
+    return rows
+
+
+def test_copies_linked_only_through_their_original_stay_together(spark):
+    star = spark.createDataFrame(_edited_copies(500), "doc_id long, text string")
+    groups = near_duplicates.near_duplicate_groups(star, node_limit=32).groupBy("component_id").count().collect()
+    assert [tuple(g) for g in groups] == [(0, 501)]
+
+
 def test_quality_measures_equal_a_plain_count(documents):
     for row in line_quality(documents).collect():
         text = TEXTS[row["doc_id"]] or ""
