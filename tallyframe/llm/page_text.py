@@ -27,6 +27,8 @@ LEAST_PAGES, LEAST_SHARE = 5, 0.3
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)|</[^>]*(?:>|\Z)""", re.S)
 _RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "noembed", "noframes", "xmp"}
+# Such an element's content is plain text up to its own end tag, whatever looks like a tag before.
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)[^>]*(?:>|\Z)|\Z", re.I) for tag in _RAW}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
            "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
@@ -61,7 +63,7 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
     blocks: list[tuple[str, int, list[int]]] = []  # text, 2 in an article or 1 in a main part, subtree hashes
     open_tags: list[tuple[str, int, bool, int]] = []  # tag, first block inside, whether it can be template, part before
     text: list[str] = []
-    dropped, part, at, raw = 0, 0, 0, None
+    dropped, part, at = 0, 0, 0
 
     def end_block():
         joined = " ".join(html.unescape("".join(text)).split())
@@ -85,12 +87,7 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
                 for block in blocks[first:]:
                     block[2].append(mark)
 
-    for token in _TOKEN.finditer(source):
-        if raw:
-            if not (token[1] and token[2].lower() == raw):
-                continue
-            raw, at = None, token.end()
-            continue
+    while token := _TOKEN.search(source, at):
         if not dropped:
             text.append(source[at:token.start()])
         at = token.end()
@@ -104,7 +101,7 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
                     break
             continue
         if tag in _RAW:
-            raw = tag
+            at = _RAW_END[tag].search(source, at).end()
             continue
         if not dropped and tag not in _INLINE:
             end_block()
@@ -116,7 +113,7 @@ def page_blocks(source: str) -> list[tuple[str, list[int]]]:
             dropped += 1
         open_tags.append((tag, len(blocks), tag not in _INLINE and tag not in ("html", "body", "article", "main") and not (part and tag in _PROSE), part))
         part = max(part, {"article": 2, "main": 1}.get(tag, 0)) if not dropped else part
-    if not raw and not dropped:
+    if not dropped:
         text.append(source[at:])
     close(0)
     end_block()

@@ -21,6 +21,13 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert " ".join(t for t, _ in page_blocks(page)) == "A & B Onetwo three four five <x> a b"
 
 
+def test_text_after_a_script_with_a_less_than_sign_stays():
+    for script in ("for(i=0;i<n;i++){f()}", "if(a<b&&c)x='</p>'", "<!-- a<b", 'x="<a title=\'"'):
+        page = f"<body><script>{script}</SCRIPT ><article><p>one</p><style>a<b</style>two</article><script>g()</script></body>"
+        assert " ".join(t for t, _ in page_blocks(page)) == "one two"
+    assert page_blocks("<p>text</p><script>i<n") == page_blocks("<p>text</p>")
+
+
 def test_blocks_repeated_over_a_host_are_template(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><p>story {i}</p><p>quote</p><div>Follow our channel</div></article>") for i in range(12)]
     rows += [(50 + i, "http://b.example/", "<article><p>copy</p><div>its own box</div></article>") for i in range(12)]
