@@ -29,8 +29,8 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of every near-duplicate group."""
-    dropped = written(near_duplicate_groups(docs).where("not kept").select("doc_id"), "dropped")
+    """One document, the one with the smallest id, of every group linked by a similarity of 80 % or more."""
+    dropped = written(near_duplicate_groups(docs, threshold_percent=80).where("not kept").select("doc_id"), "dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -48,9 +48,8 @@ _FACTORS = _rng.integers(0, 1 << 31, (_TOKENS, 1), dtype=np.uint32) * np.uint32(
 _MASKS = _rng.integers(0, 1 << 32, (_TOKENS, 1), dtype=np.uint32)
 # Lower ends of the hash ranges that a sketch has one byte for.
 _RANGES = np.arange(512, dtype=np.uint64) << np.uint64(55)
-# Sketches estimate a similarity near 0.85 with a standard error of at most 0.016;
-# pairs estimated up to three errors below the threshold are still confirmed exactly.
-_MARGIN = 0.048
+# Pairs estimated up to so many standard errors below the threshold are still confirmed exactly.
+_ERRORS = 3.1
 # Partners first confirmed for each document of a node.  All other pairs whose
 # documents are still apart after that follow in a second pass.
 _FIRST_PARTNERS = 4
@@ -133,6 +132,8 @@ def _node_pairs(threshold: float, partners: int | None):
 
     ``partners`` limits them to each document's most similar ones; None gives all.
     """
+    least = threshold - _ERRORS * (threshold * (1 - threshold) / len(_RANGES)) ** 0.5
+
     def pairs(batches):
         for ids, labels, sizes, sketches in _groups(batches):
             if len(ids) < 2:
@@ -152,7 +153,7 @@ def _node_pairs(threshold: float, partners: int | None):
                 # Sets whose sizes differ too much cannot reach the threshold.
                 apart = np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])
                 same[apart | (labels[start:] == labels[i])] = 0
-                near = np.flatnonzero(same >= threshold - _MARGIN)
+                near = np.flatnonzero(same >= least)
                 if partners is not None and len(near) > partners:
                     near = near[np.argsort(-same[near], kind="stable")[:partners]]
                 a.append(np.full(len(near), ids[i]))

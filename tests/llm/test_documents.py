@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tallyframe.llm import licences, mixing, near_duplicates, packing
 from tallyframe.llm.line_quality import line_quality
 from tallyframe.llm.shingles import shingle_set
@@ -91,6 +92,13 @@ def test_copies_linked_only_through_their_original_stay_together(spark):
     assert [tuple(g) for g in groups] == [(0, 501)]
 
 
+def test_pipeline_drops_a_copy_that_is_82_percent_alike(spark):
+    words = [f"w{i}" for i in range(300)]
+    copy = [f"new{i}" if i in range(10, 70, 10) else w for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy)), (3, "another text")], "doc_id long, text string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {1, 3}
+
+
 def test_quality_measures_equal_a_plain_count(documents):
     for row in line_quality(documents).collect():
         text = TEXTS[row["doc_id"]] or ""
