@@ -328,7 +328,8 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
         if rest.isEmpty():
             break
         more = written(_confirmed(texts, rest, threshold_percent), "late-links")
-        again = again and not more.isEmpty()
+        if more.isEmpty():
+            break
         tried, links = tried.unionByName(rest), links.unionByName(more)
         labels = written(connected_components(links, "a", "b"), "near-labels")
         turn += 1
