@@ -5,7 +5,7 @@ a small list of known phrases.  A match votes for the offset between document
 and phrase, its diagonal.  A whole phrase puts all its votes on one diagonal;
 words added or dropped move the rest to a neighbouring one, so neighbouring
 diagonals are merged.  A span counts when its matches cover enough of the
-phrase and it is not much longer than the phrase.
+phrase's words and it is not much longer than the phrase.
 """
 
 from __future__ import annotations
@@ -40,19 +40,26 @@ NOTICES = [
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 ]
+# Words without which a short notice does not speak of its licence.
+_NAMES = {"apache", "nc", "mit", "mozilla"}
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_PHRASE_RUN, _NOTICE_RUN = 2, 5
-# Diagonals this close belong to one occurrence; share of the phrase that must match.
-_NEIGHBOUR, _LEAST_COVER = 3, 0.6
+_RUN = 2
+# Diagonals this close belong to one occurrence; share of the phrase's words that must match,
+# and words that a span may have beyond twice the phrase.
+_NEIGHBOUR, _LEAST_COVER, _EXTRA = 3, 0.6, 5
 
 
 def _known_runs(spark: SparkSession) -> DataFrame:
-    """(run, phrase, place, label, exact, runs): every run of every known phrase."""
+    """(run, phrase, place, label, exact, runs, name): every run of every known phrase.
+
+    ``name`` has a bit set for each place of a naming word.
+    """
     rows = [(k, label, [w for w in re.split(_BETWEEN, text.lower()) if w], exact)
             for k, (label, text, exact) in enumerate([(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES])]
-    known = spark.createDataFrame(rows, "phrase int, label string, w array<string>, exact boolean")
-    run = F.when(F.col("exact"), word_runs(F.col("w"), _PHRASE_RUN)).otherwise(word_runs(F.col("w"), _NOTICE_RUN))
-    return known.withColumn("r", run).select("phrase", "label", "exact", F.size("r").alias("runs"), F.posexplode("r").alias("place", "run"))
+    rows = [(*row, sum(1 << i for i, w in enumerate(row[2]) if w in _NAMES)) for row in rows]
+    known = spark.createDataFrame(rows, "phrase int, label string, w array<string>, exact boolean, name long")
+    return known.withColumn("r", word_runs(F.col("w"), _RUN)).select(
+        "phrase", "label", "exact", F.size("r").alias("runs"), "name", F.posexplode("r").alias("place", "run"))
 
 
 def licence_notices(documents: DataFrame) -> DataFrame:
@@ -71,28 +78,30 @@ def licence_notices(documents: DataFrame) -> DataFrame:
 
     def runs(w):
         # The first row carries the document itself, with its word count as its place.
-        return F.concat(F.array(F.struct(F.size(w).alias("at"), F.lit(None).cast("long").alias("run"))), *(
-            F.transform(word_runs(w, size), lambda h, i: F.struct(i.alias("at"), h.alias("run"))) for size in (_PHRASE_RUN, _NOTICE_RUN)))
+        return F.concat(F.array(F.struct(F.size(w).alias("at"), F.lit(None).cast("long").alias("run"))),
+                        F.transform(word_runs(w, _RUN), lambda h, i: F.struct(i.alias("at"), h.alias("run"))))
 
     every = documents.select("doc_id", F.inline(bound(words(ascii_lower(F.col("text")), _BETWEEN), runs)))
     # The known runs are a fixed list of some hundred rows, so they are sent to every task.
     known = F.broadcast(_known_runs(spark).unionByName(spark.range(1).select(
         F.lit(-1).alias("phrase"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"), F.lit(1).alias("runs"),
+        F.lit(0).cast("long").alias("name"),
         F.lit(0).alias("place"), F.lit(None).cast("long").alias("run"))))
     hits = every.join(known, every.run.eqNullSafe(known.run)).select(
-        "doc_id", "phrase", "label", "exact", "runs", "at", "place", (F.col("at") - F.col("place")).alias("diagonal"))
+        "doc_id", "phrase", "label", "exact", "runs", "name", "at", F.expr("shiftleft(3L, place)").alias("matched"), (F.col("at") - F.col("place")).alias("diagonal"))
 
-    diagonals = hits.repartition("doc_id").groupBy("doc_id", "phrase", "label", "exact", "runs", "diagonal").agg(
-        F.count("*").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"))
+    diagonals = hits.repartition("doc_id").groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "diagonal").agg(
+        F.count("*").alias("votes"), F.bit_or("matched").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > _NEIGHBOUR)
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-             .groupBy("doc_id", "phrase", "label", "exact", "runs", "span")
-             .agg(F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), (F.max("last") - F.min("first") + 1).alias("length")))
-    cover = F.least(F.lit(1.0), F.col("votes") / F.col("runs"))
+             .groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "span")
+             .agg(F.sum("votes").alias("votes"), F.bit_or("matched").alias("matched"), F.min("diagonal").alias("start"), (F.max("last") - F.min("first") + 1).alias("length")))
+    cover = F.bit_count("matched") / (F.col("runs") + _RUN - 1)
     found = spans.withColumn("cover", cover).where(
         F.when(F.col("phrase") < 0, True).when(F.col("exact"), F.col("votes") == F.col("runs"))
-        .otherwise((F.col("cover") >= _LEAST_COVER) & (F.col("length") <= 2 * F.col("runs") + _NOTICE_RUN)))
+        .otherwise((F.col("cover") >= _LEAST_COVER) & (F.col("length") <= 2 * F.col("runs") + _EXTRA)
+                   & ((F.col("name") == 0) | (F.col("matched").bitwiseAND(F.col("name")) != 0))))
     base, known_label = F.col("exact"), F.col("phrase") >= 0
 
     def joined(condition):

@@ -127,6 +127,19 @@ def test_licence_phrases_and_notices(documents):
     assert rows[1000]["n_words"] == 0 and rows[0]["score"] == 0
 
 
+def test_notices_are_found_with_one_word_dropped_added_or_changed(spark):
+    rows = [("mit", "Released under the terms of the MIT License"), ("apache", "Licensed under the Apache License 2.0"), ("", "Released under the Other License")]
+    for label, notice in licences.NOTICES:
+        words = re.findall(r"[A-Za-z0-9]+", notice)
+        for i, word in enumerate(words):
+            rows.append((label, " ".join([*words[:i], "other", *words[i:]])))
+            if word.lower() not in ("apache", "nc", "mit", "mozilla"):
+                rows += [(label, " ".join([*words[:i], *new, *words[i + 1:]])) for new in ([], ["other"])]
+    texts = spark.createDataFrame([(i, f"Some text before. {t}. Some text after.") for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"].split(",") for r in licences.licence_notices(texts).collect()}
+    assert [row for i, row in enumerate(rows) if row[0] not in got[i]] == []
+
+
 def test_token_counts_equal_the_library(documents):
     tokenizer = Tokenizer.from_file(PATH)
     for row in token_counts(documents, PATH).collect():
