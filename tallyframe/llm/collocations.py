@@ -29,13 +29,13 @@ _BLOCK_BYTES = 8 << 20
 _PARTS = 64
 
 
-def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
-    """(size, distinct phrases, their counts) for every phrase size up to ``longest``; size 0 counts all words."""
+def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """(distinct phrases, their counts) for every phrase size up to ``longest``; the empty phrase counts all words."""
     raw = np.frombuffer(b"\n".join(texts).translate(_FOLD), np.uint8)
     gap = (raw == 32) | (raw == 10)
     edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    yield 0, pa.array([b""], pa.binary()), np.array([len(starts)])
+    yield pa.array([b""], pa.binary()), np.array([len(starts)])
     if not len(starts):
         return
     piece = np.cumsum(raw == 10, dtype=np.int32)[starts]
@@ -54,7 +54,7 @@ def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[int, pa.Ar
             names = pc.binary_join_element_wise(names.take(pa.array(made // len(vocabulary))), vocabulary.take(pa.array(made % len(vocabulary))), b" ")
             phrases = longer.indices.to_numpy().astype(np.int64)
         if len(phrases):
-            yield size, names, np.bincount(phrases)
+            yield names, np.bincount(phrases)
 
 
 def _counted(longest: int):
@@ -68,10 +68,9 @@ def _counted(longest: int):
                 if size < _BLOCK_BYTES and k < batch.num_rows:
                     continue
                 for name, texts in held.items():
-                    for words, phrases, counts in phrase_counts(texts, longest):
-                        yield pa.RecordBatch.from_arrays([
-                            pa.repeat(name, len(counts)), pa.repeat(pa.scalar(words, pa.int32()), len(counts)), phrases.view(pa.string()),
-                            pa.array(counts, pa.int64())], names=["lang", "size", "phrase", "count"])
+                    for phrases, counts in phrase_counts(texts, longest):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(name, len(counts)), phrases.view(pa.string()), pa.array(counts, pa.int64())],
+                                                         names=["lang", "phrase", "count"])
                 held, size = {}, 0
     return count
 
@@ -100,10 +99,12 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, extend
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     counts = written(
-        texts.mapInArrow(_counted(longest), "lang string, size int, phrase string, count long")
-        .groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+        texts.mapInArrow(_counted(longest), "lang string, phrase string, count long")
+        # Tasks have counted their texts already and rare phrases are most of the rest, so nothing is gained by adding up before the shuffle.
+        .repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
         # Parts of a phrase are at least as frequent as the phrase, so rarer ones are never asked for.
-        .where((F.col("count") >= least) | (F.col("size") == 0)), "phrase-counts")
+        .where((F.col("count") >= least) | (F.col("phrase") == ""))
+        .withColumn("size", F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)), "phrase-counts")
     found = counts.where("size > 1")
 
     extended = (found.where("size > 2").select("lang", "count", F.explode(F.array(_first("size - 1"), _last("size - 1"))).alias("phrase"))
