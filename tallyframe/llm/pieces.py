@@ -1,11 +1,9 @@
 """Encoding to SentencePiece ids that keeps every piece's place in the source text.
 
 The model's compiled character map rewrites the text, longest prefix first, and
-records which source character each rewritten one comes from.  The rewritten
-text is cut before every run of word marks, where no piece can run across, and
-each distinct word is encoded once.  Adding up the lengths of the pieces gives
-their places in the rewritten text, which the record projects to byte spans of
-the source.
+records which source character each rewritten one comes from.  Adding up the
+lengths of the pieces gives their places in the rewritten text, which the record
+projects to byte spans of the source.
 """
 
 from __future__ import annotations
@@ -20,74 +18,58 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tallyframe.sources.tables import read_table
 
-_MARK = "▁"
-_WORD = re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
-# A long text is rewritten in parts, cut at a blank between plain letters, which no character map joins.
+# A long text is encoded in parts, cut at a blank between plain letters, which neither a character map nor a piece joins.
 PART_CHARS = 1 << 20
 _CUT = re.compile("(?<=[a-zA-Z]) (?=[a-zA-Z])")
-_KNOWN_WORDS = 300_000
+_MARK = "▁"
 _BATCH_ROWS = 500
 
 
-class _Words(dict):
-    """Rewritten word -> its pieces as (id, characters) pairs of 32-bit numbers, learnt on first use."""
-
-    def __init__(self, model: ModelProto):
-        plain = ModelProto()
-        plain.CopyFrom(model)
-        # Words come rewritten already, so this copy of the model leaves them as they are.
-        plain.normalizer_spec.Clear()
-        plain.normalizer_spec.name = "identity"
-        plain.normalizer_spec.add_dummy_prefix = False
-        plain.normalizer_spec.remove_extra_whitespaces = False
-        self.encoder = SentencePieceProcessor(model_proto=plain.SerializeToString())
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _KNOWN_WORDS:
-            self.clear()
-        got = self.encoder.encode(word, return_type="offset_mapping")
-        ends = [end for _, end in got["offsets"]]
-        self[word] = made = np.column_stack((got["ids"], np.diff(ends, prepend=0))).astype(np.int32).tobytes()
-        return made
-
-
 class PieceEncoder:
     """Encodes and decodes texts with one model file."""
 
     def __init__(self, path: str):
         self.processor = SentencePieceProcessor(model_file=path)
-        with open(path, "rb") as f:
-            model = ModelProto.FromString(f.read())
-        self.words = _Words(model)
-        self.apart = not any(_MARK in p.piece.lstrip(_MARK) for p in model.pieces) and self.processor.piece_to_id(_MARK) != self.processor.unk_id()
-        self.prefixed = model.normalizer_spec.add_dummy_prefix
+        ids = range(self.processor.vocab_size())
+        pieces = [self.processor.id_to_piece(i) for i in ids]
+        self.sizes = np.array([len(p) for p in pieces])
+        self.is_byte = np.array([self.processor.is_byte(i) for i in ids])
+        # Bytes that go on with a character: 10 in their first two bits.
+        self.goes_on = np.array([bool(b) and 0x80 <= int(p[1:-1], 16) < 0xC0 for p, b in zip(pieces, self.is_byte)])
+        self.parted = self.processor.normalize("a")[0] == _MARK and not any(_MARK in p.lstrip(_MARK) for p in pieces)
 
     def _parts(self, text: str) -> Iterator[tuple[int, str]]:
         start = 0
-        while self.prefixed and self.apart and len(text) - start > PART_CHARS and (cut := _CUT.search(text, start + PART_CHARS)):
+        while self.parted and len(text) - start > PART_CHARS and (cut := _CUT.search(text, start + PART_CHARS)):
             yield start, text[start:cut.start()]
             start = cut.end()
         yield start, text[start:]
 
+    def _lengths(self, ids: np.ndarray) -> np.ndarray:
+        """Characters of the rewritten text that each piece stands for; of a character's bytes the last has it."""
+        last = ~np.append(self.goes_on[ids[1:]], False)
+        return np.where(self.is_byte[ids], last, self.sizes[ids])
+
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of a text and the first and end byte in the source of every piece."""
-        ids, starts, ends = [], [], []
+        all_ids, starts, ends = [], [], []
         for at, part in self._parts(text):
-            rewritten, source = self.processor.normalize(part, with_offsets=True)
-            words = _WORD.findall(rewritten) if self.apart else [rewritten]
-            pieces = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32).reshape(-1, 2)
-            source = np.array(source, np.int64) + at
-            if at:
-                source[0] = at - 1  # The mark put before a later part stands for the blank it was cut at.
-            places = np.concatenate(([0], np.cumsum(pieces[:, 1])))
-            ids.append(pieces[:, 0])
-            starts.append(source[places[:-1]])
-            ends.append(source[places[1:]])
-        ids, starts, ends = map(np.concatenate, (ids, starts, ends))
+            ids = np.array(self.processor.encode(part), np.int32)
+            if self.is_byte.any():
+                source = np.array(self.processor.normalize(part, with_offsets=True)[1], np.int64) + at
+                if at:
+                    source[0] = at - 1  # The mark put before a later part stands for the blank it was cut at.
+                places = np.concatenate(([0], np.cumsum(self._lengths(ids)))) if len(ids) else np.zeros(1, np.int64)
+                first, end = source[places[:-1]], source[places[1:]]
+            else:  # Unknown characters have no pieces whose lengths could be added up.
+                first, end = np.array(self.processor.encode(part, return_type="offset_mapping")["offsets"], np.int64).reshape(-1, 2).T + at
+            all_ids.append(ids)
+            starts.append(first)
+            ends.append(end)
+        ids, starts, ends = map(np.concatenate, (all_ids, starts, ends))
         if not text.isascii():
             codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
             before = np.concatenate(([0], np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF))))
