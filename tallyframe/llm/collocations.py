@@ -1,10 +1,11 @@
 """Phrases whose words stand together more often than their parts suggest.
 
 Phrases of up to a few words are counted per language.  Each task first counts
-its own texts, so only distinct phrases are shuffled.  The counts are then kept
-as streams of sorted rows: a phrase meets the count of its first part in prefix
-order, that of its rest in suffix order, and those of the phrases that extend
-it by a word on either side, all by merge joins of sorted streams.
+its own texts and lists the words that follow a phrase with it, so only distinct
+phrases are shuffled, the longest ones folded up.  The counts are then kept as
+streams of sorted rows: a phrase meets the count of its first part in prefix
+order, that of its rest in suffix order, and those of the phrases that extend it
+by a word on either side, all by merge joins of sorted streams.
 """
 
 from __future__ import annotations
@@ -29,13 +30,23 @@ _BLOCK_BYTES = 8 << 20
 _PARTS = 64
 
 
-def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """(distinct phrases, their counts) for every phrase size up to ``longest``; the empty phrase counts all words."""
+def _counted_items(words: pa.Array, counts: np.ndarray) -> pa.Array:
+    return pc.binary_join_element_wise(words, pa.array(counts).cast(pa.string()).cast(pa.binary()), b"\t")
+
+
+def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """(distinct phrases, their items) for every phrase size below ``longest``; the empty phrase stands for all words.
+
+    Items are joined by blanks.  Each is a word that follows the phrase, a tab
+    and how often it does; the item without a word counts the phrase itself.
+    Words that follow are given for the longest of these phrases only.
+    """
     raw = np.frombuffer(b"\n".join(texts).translate(_FOLD), np.uint8)
     gap = (raw == 32) | (raw == 10)
     edges = np.flatnonzero(np.diff(gap, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
-    yield pa.array([b""], pa.binary()), np.array([len(starts)])
+    empty = pa.array([b""], pa.binary())
+    yield empty, _counted_items(empty, np.array([len(starts)]))
     if not len(starts):
         return
     piece = np.cumsum(raw == 10, dtype=np.int32)[starts]
@@ -43,18 +54,22 @@ def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array,
     all_words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(raw[~gap])]).dictionary_encode()
     vocabulary, word = all_words.dictionary, all_words.indices.to_numpy().astype(np.int64)
     at, phrases, names = np.arange(len(word)), word, vocabulary
-    for size in range(1, longest + 1):
-        if size > 1:
-            # A phrase goes on with the next word of its piece.
-            on = np.flatnonzero(at + size - 1 < len(word))
-            on = on[piece[at[on] + size - 1] == piece[at[on]]]
-            at = at[on]
-            longer = pa.array(phrases[on] * len(vocabulary) + word[at + size - 1]).dictionary_encode()
-            made = longer.dictionary.to_numpy()
-            names = pc.binary_join_element_wise(names.take(pa.array(made // len(vocabulary))), vocabulary.take(pa.array(made % len(vocabulary))), b" ")
-            phrases = longer.indices.to_numpy().astype(np.int64)
-        if len(phrases):
-            yield names, np.bincount(phrases)
+    for size in range(2, longest + 1):
+        items = _counted_items(pa.repeat(empty[0], len(names)), np.bincount(phrases, minlength=len(names)))
+        # A phrase goes on with the next word of its piece.
+        on = np.flatnonzero(at + size - 1 < len(word))
+        on = on[piece[at[on] + size - 1] == piece[at[on]]]
+        at = at[on]
+        longer = pa.array(phrases[on] * len(vocabulary) + word[at + size - 1]).dictionary_encode()
+        first, last = np.divmod(longer.dictionary.to_numpy(), len(vocabulary))
+        phrases, last = longer.indices.to_numpy().astype(np.int64), vocabulary.take(pa.array(last))
+        if size == longest:
+            owner = np.concatenate((np.arange(len(names)), first))
+            every = pa.concat_arrays([items, _counted_items(last, np.bincount(phrases, minlength=len(last)))]).take(pa.array(np.argsort(owner, kind="stable")))
+            bounds = np.concatenate(([0], np.cumsum(np.bincount(owner)))).astype(np.int32)
+            items = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), every), b" ")
+        yield names, items
+        names = pc.binary_join_element_wise(names.take(pa.array(first)), last, b" ")
 
 
 def _counted(longest: int):
@@ -68,9 +83,9 @@ def _counted(longest: int):
                 if size < _BLOCK_BYTES and k < batch.num_rows:
                     continue
                 for name, texts in held.items():
-                    for phrases, counts in phrase_counts(texts, longest):
-                        yield pa.RecordBatch.from_arrays([pa.repeat(name, len(counts)), phrases.view(pa.string()), pa.array(counts, pa.int64())],
-                                                         names=["lang", "phrase", "count"])
+                    for phrases, items in phrase_counts(texts, longest):
+                        yield pa.RecordBatch.from_arrays([pa.repeat(name, len(phrases)), phrases.view(pa.string()), items.view(pa.string())],
+                                                         names=["lang", "phrase", "items"])
                 held, size = {}, 0
     return count
 
@@ -99,11 +114,13 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, extend
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     counts = written(
-        texts.mapInArrow(_counted(longest), "lang string, phrase string, count long")
+        texts.mapInArrow(_counted(longest), "lang string, phrase string, items string")
         # Tasks have counted their texts already and rare phrases are most of the rest, so nothing is gained by adding up before the shuffle.
-        .repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+        .repartition("lang", "phrase").select("lang", "phrase", F.explode(F.split("items", " ")).alias("item"))
+        .groupBy("lang", "phrase", F.substring_index("item", "\t", 1).alias("next")).agg(F.sum(F.substring_index("item", "\t", -1).cast("long")).alias("count"))
         # Parts of a phrase are at least as frequent as the phrase, so rarer ones are never asked for.
         .where((F.col("count") >= least) | (F.col("phrase") == ""))
+        .select("lang", F.when(F.col("next") == "", F.col("phrase")).otherwise(F.concat_ws(" ", "phrase", "next")).alias("phrase"), "count")
         .withColumn("size", F.when(F.col("phrase") != "", F.size(F.split("phrase", " "))).otherwise(0)), "phrase-counts")
     found = counts.where("size > 1")
 
