@@ -25,21 +25,23 @@ from tallyframe.sources.tables import read_table
 _STOPS = b".,;:!?\n\x0b\x0c\r"
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _STOPS, b"abcdefghijklmnopqrstuvwxyz " + b"\n" * len(_STOPS))
 # Text counted at a time, which bounds a task's memory; a longer text is counted by itself.
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 # Parts into which a language's phrases are dealt to find its best ones.
 _PARTS = 64
 
 
 def _counted_items(words: pa.Array, counts: np.ndarray) -> pa.Array:
-    return pc.binary_join_element_wise(words, pa.array(counts).cast(pa.string()).cast(pa.binary()), b"\t")
+    counted = pc.binary_join_element_wise(words, pa.array(counts).cast(pa.string()).cast(pa.binary()), b"\t")
+    return pc.if_else(pa.array(counts == 1), words, counted)
 
 
 def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array, pa.Array]]:
     """(distinct phrases, their items) for every phrase size below ``longest``; the empty phrase stands for all words.
 
-    Items are joined by blanks.  Each is a word that follows the phrase, a tab
-    and how often it does; the item without a word counts the phrase itself.
-    Words that follow are given for the longest of these phrases only.
+    Items are joined by blanks.  Each is a word that follows the phrase and, if
+    it does more than once, a tab and how often; the item without a word counts
+    the phrase itself.  Words that follow are given for the longest of these
+    phrases only.
     """
     raw = np.frombuffer(b"\n".join(texts).translate(_FOLD), np.uint8)
     gap = (raw == 32) | (raw == 10)
@@ -68,7 +70,9 @@ def phrase_counts(texts: list[bytes], longest: int) -> Iterator[tuple[pa.Array,
             every = pa.concat_arrays([items, _counted_items(last, np.bincount(phrases, minlength=len(last)))]).take(pa.array(np.argsort(owner, kind="stable")))
             bounds = np.concatenate(([0], np.cumsum(np.bincount(owner)))).astype(np.int32)
             items = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), every), b" ")
-        yield names, items
+        # Neighbours in prefix order are alike, which keeps the shuffled rows small.
+        order = pc.array_sort_indices(names)
+        yield names.take(order), items.take(order)
         names = pc.binary_join_element_wise(names.take(pa.array(first)), last, b" ")
 
 
@@ -87,6 +91,7 @@ def _counted(longest: int):
                         yield pa.RecordBatch.from_arrays([pa.repeat(name, len(phrases)), phrases.view(pa.string()), items.view(pa.string())],
                                                          names=["lang", "phrase", "items"])
                 held, size = {}, 0
+                pa.default_memory_pool().release_unused()
     return count
 
 
@@ -113,11 +118,12 @@ def collocations(documents: DataFrame, longest: int = 3, least: int = 10, extend
     Products are exact up to 38 digits, for counts up to 10^15.
     """
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    times = F.when(F.contains("item", F.lit("\t")), F.substring_index("item", "\t", -1).cast("long")).otherwise(1)
     counts = written(
         texts.mapInArrow(_counted(longest), "lang string, phrase string, items string")
         # Tasks have counted their texts already and rare phrases are most of the rest, so nothing is gained by adding up before the shuffle.
         .repartition("lang", "phrase").select("lang", "phrase", F.explode(F.split("items", " ")).alias("item"))
-        .groupBy("lang", "phrase", F.substring_index("item", "\t", 1).alias("next")).agg(F.sum(F.substring_index("item", "\t", -1).cast("long")).alias("count"))
+        .groupBy("lang", "phrase", F.substring_index("item", "\t", 1).alias("next")).agg(F.sum(times).alias("count"))
         # Parts of a phrase are at least as frequent as the phrase, so rarer ones are never asked for.
         .where((F.col("count") >= least) | (F.col("phrase") == ""))
         .select("lang", F.when(F.col("next") == "", F.col("phrase")).otherwise(F.concat_ws(" ", "phrase", "next")).alias("phrase"), "count")
