@@ -97,6 +97,17 @@ def lenient_date(text: str | Column) -> Column:
     return F.when(fast, quick).otherwise(general)
 
 
+def order_day(text: str | Column) -> Column:
+    """``lenient_date`` for texts whose year has four digits; others, such as ``24/3/7``, give null."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[ \t\n\x0B\f\r]*[0-9]{4}/"), lenient_date(t))
+
+
+def folded_name(name: str | Column) -> Column:
+    """A name in lower case, without white space around it and with one blank for each run inside."""
+    return F.lower(F.regexp_replace(F.btrim(_col(name), F.lit(" \t\n\x0b\f\r")), r"[ \t\n\x0B\f\r]+", " "))
+
+
 def split_tags(tags: str | Column) -> Column:
     """Split colon-joined tags into an array, keeping empty pieces.
 

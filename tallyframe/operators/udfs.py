@@ -108,6 +108,18 @@ def flat_map_rows(df: DataFrame, fn: Callable[[Row], Iterable[Row]], schema: T.S
     return df.mapInArrow(run, out)
 
 
+def flat_map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch], schema: T.StructType | str) -> DataFrame:
+    """Vectorized one-row-in, many-rows-out: ``fn`` maps a record batch to one of any length."""
+    out = _schema(schema)
+    arrow_schema = to_arrow_schema(out)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield fn(b).select(arrow_schema.names).cast(arrow_schema)
+
+    return df.mapInArrow(run, out)
+
+
 def reduce_by_key(df: DataFrame, key: str, fn: Callable[[Row, Row], Row],
                   num_partitions: int | None = None) -> DataFrame:
     """Fold each key's rows pairwise with ``fn`` (associative and commutative).

@@ -24,6 +24,7 @@ from tallyframe.operators.udfs import (
     Row,
     filter_batches,
     filter_rows,
+    flat_map_batches,
     flat_map_rows,
     map_batches,
     map_rows,
@@ -97,23 +98,24 @@ SUBJECT_FILTER_UDF_SQL = "SELECT student, subject, class_score, test_score FROM
 
 # --- one row in, many rows out -------------------------------------------------
 
-def tag_pieces(tags: str | None) -> list[str]:
-    """Colon-joined tags as pieces: none for null or only ':'; trailing ':' dropped."""
-    if tags is None or (tags and not tags.strip(":")):
-        return []
-    return tags.rstrip(":").split(":")
+def customer_tag_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Default many-rows function, for a whole batch: one (customer, tag) row per tag piece.
 
-
-def customer_tag_rows(row: Row) -> Iterable[Row]:
-    """Default many-rows function: one (customer, tag) row per tag piece."""
-    return [{"customer": row["customer"], "tag": t} for t in tag_pieces(row["tags"])]
+    Null tags and tags of nothing but ':' give no row; trailing ':' are dropped.
+    """
+    tags = batch.column("tags")
+    pieces = pc.split_pattern(pc.utf8_rtrim(tags, ":"), ":")
+    some = pc.fill_null(pc.invert(pc.match_substring_regex(tags, "^:+$")), False)
+    pieces = pc.if_else(some, pieces, pa.scalar(None, pieces.type))
+    return pa.RecordBatch.from_arrays([batch.column("customer").take(pc.list_parent_indices(pieces)), pc.list_flatten(pieces)],
+                                      names=["customer", "tag"])
 
 
 def customer_tags_udtf(orders: DataFrame, fn: Callable[[Row], Iterable[Row]] | None = None,
                        schema: str = CUSTOMER_TAG_SCHEMA) -> DataFrame:
     """Apply a one-to-many row function (default: customer and tag pairs)."""
     if fn is None:
-        return flat_map_rows(orders.select("customer", "tags"), customer_tag_rows, schema)
+        return flat_map_batches(orders.select("customer", "tags"), customer_tag_batch, schema)
     return flat_map_rows(orders, fn, schema)
 
 

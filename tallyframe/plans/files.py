@@ -11,13 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import fixed_width_line, lenient_date, order_value
 from tallyframe.operators.aggregates import with_previous_month
 from tallyframe.plans import sales
-from tallyframe.session import fresh_dir
+from tallyframe.session import fresh_dir, written
 from tallyframe.sources.landed_csv import (
     ORDER_FIELDS,
     ORDER_HEADER,
@@ -360,3 +360,39 @@ SUBJECT_SCORE_DRIFT_SQL = (
     f"m.avg_total - p.avg_total AS avg_change FROM m LEFT JOIN m p ON m.subject IS NOT DISTINCT FROM p.subject "
     f"AND m.month = CAST(p.month + INTERVAL 1 MONTH AS DATE)"
 )
+
+
+def vendor_list_changes(lines: DataFrame) -> DataFrame:
+    """Product and vendor pairs that a landed vendor file adds or drops against the file before it.
+
+    All vendor files are numbered by arrival, also those that list nothing.
+    Every pair then speaks for its own file and, as an earlier entry, for the next
+    one; grouping the two finds pairs that only one of the lists has.
+    """
+    lines = lines.where(F.col("file").startswith(VENDORS_FOLDER))
+    by_arrival = Window.orderBy("arrived_at", "file")
+    # One row per file is all that is put in order here.
+    files = written(lines.groupBy("file").agg(F.max("arrived_at").alias("arrived_at")).select(
+        "file", "arrived_at", F.row_number().over(by_arrival).alias("number"), F.lag("file").over(by_arrival).alias("previous_file")), "vendor_files")
+    pairs = csv_scan_named(lines).select("file", "product", "vendor").distinct().join(files.select("file", "number"), "file")
+    votes = pairs.select("product", "vendor", F.inline(F.array(
+        F.struct("number", F.lit(True).alias("listed"), F.lit(False).alias("before")),
+        F.struct((F.col("number") + 1).alias("number"), F.lit(False).alias("listed"), F.lit(True).alias("before")))))
+    changed = votes.groupBy("number", "product", "vendor").agg(F.max("listed").alias("listed"), F.max("before").alias("before")).where("listed <> before")
+    return changed.join(files.where("previous_file is not null"), "number").select(
+        "file", "arrived_at", "previous_file", "product", "vendor", F.when(F.col("listed"), "added").otherwise("dropped").alias("change"))
+
+
+def vendor_list_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_list_changes(read_table(spark, data_dir, "csv_lines"))
+
+
+VENDOR_LIST_CHANGES_SQL = (
+    "WITH f AS (SELECT file, max(arrived_at) AS arrived_at FROM csv_lines WHERE file LIKE 'landing/vendors/%' GROUP BY file), "
+    "n AS (SELECT *, lag(file) OVER (ORDER BY arrived_at, file) AS previous_file FROM f), "
+    f"p AS (SELECT DISTINCT file, product, vendor FROM ({CSV_SCAN_NAMED_SQL})), "
+    "a AS (SELECT n.file, product, vendor FROM n JOIN p USING (file) WHERE previous_file IS NOT NULL), "
+    "b AS (SELECT n.file, product, vendor FROM n JOIN p ON p.file = n.previous_file), "
+    "c AS (SELECT *, 'added' AS change FROM (FROM a EXCEPT FROM b) UNION ALL SELECT *, 'dropped' FROM (FROM b EXCEPT FROM a)) "
+    "SELECT file, arrived_at, previous_file, product, vendor, change FROM c JOIN n USING (file)"
+)

@@ -10,7 +10,7 @@ than using a window partitioned by a possibly hot subject.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import total_score
@@ -280,3 +280,65 @@ STUDENT_SUBJECT_RANK_SQL = (
     f"AS INTEGER) AS subject_rank FROM (SELECT subject, student, max({TOTAL_SCORE_SQL}) AS best_total "
     f"FROM student_scores GROUP BY subject, student) WHERE best_total IS NOT NULL"
 )
+
+
+def _listed_subject() -> Column:
+    """The listed subject that a row names, whatever its case and with blanks or tabs around it, in lower case; else null."""
+    named = F.lower(F.btrim("subject", F.lit(" \t")))
+    return F.when(named.isin([s.lower() for s in LISTED_SUBJECTS]), named)
+
+
+def student_report_cards(scores: DataFrame, aside_path: str) -> DataFrame:
+    """One row per student: the best total in every listed subject, how many there are, and their mean.
+
+    Rows with a missing or unknown subject are written to ``aside_path`` for
+    correction; a student who has only such rows still gets an empty card.  The
+    subjects are fixed, so one grouping fills all columns.
+    """
+    placed = scores.withColumn("listed", _listed_subject())
+    write_table(placed.where("listed is null").drop("listed"), aside_path)
+    subjects = [s.lower() for s in LISTED_SUBJECTS]
+    cards = placed.groupBy("student").agg(*(F.max(F.when(F.col("listed") == s, total_score())).alias(s) for s in subjects))
+    best = F.array_compact(F.array(*subjects))
+    mean = F.aggregate(best, F.lit(0.0), lambda total, x: total + x) / F.nullif(F.size(best), F.lit(0))
+    return cards.select("student", *subjects, F.size(best).alias("subject_count"), mean.alias("avg_best"))
+
+
+def student_report_cards_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return student_report_cards(_scores(spark, data_dir), fresh_dir(spark, "scores_without_subject"))
+
+
+_LISTED_SQL = "lower(regexp_replace(subject, '^[ \\t]+|[ \\t]+$', '', 'g'))"
+STUDENT_REPORT_CARDS_SQL = (
+    "WITH c AS (SELECT student, "
+    + ", ".join(f"max({TOTAL_SCORE_SQL}) FILTER (WHERE {_LISTED_SQL} = '{s.lower()}') AS {s.lower()}" for s in LISTED_SUBJECTS)
+    + " FROM student_scores GROUP BY student), l AS (SELECT *, list_filter(["
+    + ", ".join(s.lower() for s in LISTED_SUBJECTS)
+    + "], lambda x: x IS NOT NULL) AS best FROM c) SELECT * EXCLUDE (best), CAST(len(best) AS INT) AS subject_count, list_avg(best) AS avg_best FROM l"
+)
+
+
+def student_fair_scores(scores: DataFrame) -> DataFrame:
+    """Each student's mean distance from what is usual in their subjects, in standard deviations.
+
+    Only a student's best total in a subject counts.  A subject in which all do
+    equally well tells nothing and takes no part.
+    """
+    best = written(scores.withColumn("listed", _listed_subject()).where("listed is not null").groupBy("student", "listed").agg(
+        F.max(total_score()).alias("best")).where("best is not null"), "subject_bests")
+    usual = best.groupBy("listed").agg(F.avg("best").alias("mean"), F.stddev_pop("best").alias("spread"), (F.max("best") - F.min("best")).alias("width")).where(
+        F.col("width") >= 0.000001)
+    return best.join(usual, "listed").groupBy("student").agg(
+        F.count("*").cast("int").alias("subject_count"), F.avg((F.col("best") - F.col("mean")) / F.col("spread")).alias("fair_score"))
+
+
+def student_fair_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return student_fair_scores(_scores(spark, data_dir))
+
+
+STUDENT_FAIR_SCORES_SQL = (
+    f"WITH l AS (SELECT student, {_LISTED_SQL} AS s, {TOTAL_SCORE_SQL} AS total FROM student_scores), "
+    "b AS (SELECT student, s, max(total) AS best FROM l WHERE total IS NOT NULL GROUP BY student, s HAVING s IN (" + ", ".join(f"'{s.lower()}'" for s in LISTED_SUBJECTS) + ")), "
+    "u AS (SELECT s, avg(best) AS mean, stddev_pop(best) AS spread FROM b GROUP BY s HAVING max(best) - min(best) >= 0.000001) "
+    "SELECT student, CAST(count(*) AS INT) AS subject_count, avg((best - mean) / spread) AS fair_score FROM b JOIN u USING (s) GROUP BY student"
+)

@@ -23,6 +23,30 @@ def order_day_sql(col: str = "order_date") -> str:
     )
 
 
+def four_digit_day_sql(col: str = "order_date") -> str:
+    """Lenient reading of texts whose year has four digits."""
+    return f"(CASE WHEN regexp_matches({col}, '^[ \\t\\n\\x0B\\f\\r]*[0-9]{{4}}/') THEN {order_day_sql(col)} END)"
+
+
+def folded_name_sql(col: str) -> str:
+    """White space removed at both ends, one blank for each run inside, lower case."""
+    white = r"[ \t\n\x0B\f\r]+"
+    return f"lower(regexp_replace(regexp_replace({col}, '^{white}|{white}$', '', 'g'), '{white}', ' ', 'g'))"
+
+
+# The current row of every order id: the latest delivery, ties going to the greatest business columns.
+VERSION_KEY_SQL = (
+    "(ingested_at, customer IS NOT NULL, customer, product IS NOT NULL, product, order_date IS NOT NULL, order_date, "
+    "quantity IS NOT NULL, quantity, rate IS NOT NULL, rate, tags IS NOT NULL, tags)"
+)
+CURRENT_ORDERS_SQL = (
+    "SELECT id, r.customer, r.product, r.order_date, r.quantity, r.rate, r.tags, r.ingested_at, first_ingested_at FROM ("
+    "SELECT id, min(ingested_at) AS first_ingested_at, arg_max({'customer': customer, 'product': product, "
+    "'order_date': order_date, 'quantity': quantity, 'rate': rate, 'tags': tags, 'ingested_at': ingested_at}, "
+    f"{VERSION_KEY_SQL}) AS r FROM sales_orders GROUP BY id)"
+)
+
+
 def tag_list_sql(col: str = "tags") -> str:
     """Split colon-joined tags, keeping empty pieces; only-colon text gives none."""
     return (

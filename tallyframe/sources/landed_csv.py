@@ -145,11 +145,6 @@ def parse_named_lines(lines: DataFrame, names: list[str]) -> DataFrame:
     )
 
 
-def typed_orders(lines: DataFrame) -> DataFrame:
-    """Well-formed order lines as typed rows: file, line_no and the seven fields."""
-    return parse_order_lines(lines).where("well_formed").select("file", "line_no", *ORDER_FIELDS)
-
-
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """Malformed lines of a parsed set: file, line_no and the line as stored."""
     return parsed.where(~F.col("well_formed")).select("file", "line_no", "line")

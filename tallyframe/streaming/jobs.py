@@ -25,6 +25,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -32,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from tallyframe.functions.columns import lenient_date, order_value, split_tags
 from tallyframe.sources.landed_csv import landed_files, parse_order_lines
@@ -170,6 +172,98 @@ def running_tag_counts(orders: DataFrame) -> DataFrame:
     )
 
 
+# --- totals that follow corrections --------------------------------------------------------
+
+# A version of an order as the state store keeps it, in the order that decides which is current.
+# Every nullable column is a flag and a value, so that nulls compare lowest and survive pandas.
+_VERSION = ["ingested_at", *(f"{part}{c}" for c in ORDER_BUSINESS_COLUMNS for part in ("has_", ""))]
+_COUNTED = ["product", "has_quantity", "quantity", "has_rate", "rate"]
+
+
+def _comparable(orders: DataFrame) -> DataFrame:
+    empty = {"quantity": F.lit(0), "rate": F.lit(0.0)}
+    columns = [c for name in ORDER_BUSINESS_COLUMNS for c in (
+        F.col(name).isNotNull().alias(f"has_{name}"), F.coalesce(name, empty.get(name, F.lit(""))).alias(name))]
+    return orders.select("id", F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ingested_at"), *columns)
+
+
+def _replaced(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep an order's current version; pass on the counted columns of the old one to take back and of the new one to add."""
+    before = tuple(state.get) if state.exists else None
+    current = before
+    for part in rows:
+        newest = max(part[_VERSION].itertuples(index=False, name=None))
+        current = newest if current is None else max(current, newest)
+    if current != before:
+        state.update(current)
+        changes = [(sign, *(version[_VERSION.index(c)] for c in _COUNTED)) for sign, version in ((-1, before), (1, current)) if version]
+        yield pd.DataFrame(changes, columns=["sign", *_COUNTED])
+
+
+def order_changes(orders: DataFrame) -> DataFrame:
+    """What each delivery changes: the amounts of a newly current version (sign 1) and of the one it replaces (sign -1).
+
+    The state store remembers every order's current version, so a micro-batch
+    costs as much as it delivers, however many orders there are.  Exact repeats
+    and re-sends without a change pass on amounts that cancel out, or nothing.
+    """
+    rows = _comparable(orders)
+    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
+    return rows.groupBy("id").applyInPandasWithState(
+        _replaced, ", ".join(["sign int", *(f"{c} {kinds[c]}" for c in _COUNTED)]), ", ".join(f"{c} {kinds[c]}" for c in _VERSION), "append", "NoTimeout")
+
+
+def no_changes(spark: SparkSession) -> DataFrame:
+    """An empty set of changes, for a feed that has delivered nothing yet."""
+    return spark.createDataFrame([], "sign int, product string, has_quantity boolean, quantity int, has_rate boolean, rate double")
+
+
+_SUMS = ["order_count", "items", "with_items", "total", "with_value"]
+
+
+def add_changes_to(table: VersionedTable):
+    """A foreachBatch function adding signed amounts to the totals per product.
+
+    Values are added as decimals, so taking an amount back leaves no rounding
+    error behind.  Each snapshot records the last batch it holds, and a batch
+    replayed after a crash is not added again.
+    """
+    def add(batch: DataFrame, batch_id: int) -> None:
+        current = table.read()
+        if current is not None:
+            last = current.agg(F.max("batch_id")).first()[0]
+            if last is not None and last >= batch_id:
+                return
+        sign, valued = F.col("sign"), F.col("has_quantity") & F.col("has_rate")
+        parts = batch.select(
+            "product", sign.cast("long").alias("order_count"), (sign * F.col("quantity").cast("long")).alias("items"),
+            (sign * F.col("has_quantity").cast("int")).cast("long").alias("with_items"),
+            F.when(valued, sign * order_value()).otherwise(0.0).cast("decimal(38,10)").alias("total"),
+            (sign * valued.cast("int")).cast("long").alias("with_value"))
+        if current is not None:
+            parts = parts.unionByName(current.drop("batch_id"))
+        table.commit(parts.groupBy("product").agg(*(F.sum(c).alias(c) for c in _SUMS)).withColumn("batch_id", F.lit(batch_id).cast("long")))
+
+    return add
+
+
+def start_corrected_sales(orders: DataFrame, table: VersionedTable, checkpoint: str, available_now: bool = True,
+                          interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Keep sales totals per product in ``table``, letting a correction replace the order's earlier version.
+
+    ``table`` and ``checkpoint`` belong together: start both anew or neither.
+    """
+    writer = order_changes(orders).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(add_changes_to(table))
+    return _start(_trigger(writer, available_now, interval), orders.sparkSession, state_partitions)
+
+
+def corrected_sales(table: VersionedTable) -> DataFrame:
+    """Products with current orders: order_count, item_count and total_value (null if no order has one)."""
+    return table.read().where("order_count > 0").select(
+        "product", "order_count", F.when(F.col("with_items") > 0, F.col("items")).alias("item_count"),
+        F.when(F.col("with_value") > 0, F.col("total").cast("double")).alias("total_value"))
+
+
 # --- alerts and windows ---------------------------------------------------------------
 
 def late_order_alerts(orders: DataFrame, min_days: int = 2) -> DataFrame:

@@ -6,10 +6,10 @@ import tempfile
 
 import pytest
 
-from tallyframe.plans import custom, estimates, exports, files, models, quality, sales, scores, upserts
+from tallyframe.plans import custom, customers, estimates, exports, files, models, order_book, quality, sales, scores, upserts
 from tallyframe.sources.tables import SCHEMAS
 
-MODULES = [sales, scores, quality, exports, files, custom, estimates, models, upserts]
+MODULES = [sales, scores, quality, exports, files, custom, customers, estimates, models, order_book, upserts]
 JOBS = [getattr(m, a) for m in MODULES for a in sorted(dir(m)) if a.endswith("_job")]
 
 

@@ -11,10 +11,10 @@ import os
 
 import pytest
 
-from tallyframe.plans import custom, estimates, exports, files, models, quality, sales, scores, upserts
+from tallyframe.plans import custom, customers, estimates, exports, files, models, order_book, quality, sales, scores, upserts
 from tests.compare import compare
 
-MODULES = [sales, scores, quality, exports, files, custom, estimates, models, upserts]
+MODULES = [sales, scores, quality, exports, files, custom, customers, estimates, models, order_book, upserts]
 
 
 def _pairs():

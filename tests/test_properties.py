@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -16,6 +17,10 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[Healt
 tag_text = st.one_of(st.none(), st.text(alphabet=":ab \tU", max_size=8))
 
 
+def tag_pieces(tags: str) -> list[str]:
+    return [] if tags and not tags.strip(":") else tags.rstrip(":").split(":")
+
+
 def _add_months(d: dt.date, months: int) -> dt.date:
     total = d.year * 12 + (d.month - 1) + months
     return dt.date(total // 12, total % 12 + 1, 1)
@@ -57,10 +62,18 @@ def test_split_tags_matches_plain_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r["i"]: r["t"] for r in df.select("i", split_tags("v").alias("t")).collect()}
     for i, v in enumerate(values):
-        expected = None if v is None else custom.tag_pieces(v)
+        expected = None if v is None else tag_pieces(v)
         assert got[i] == expected, (v, got[i], expected)
 
 
+@SETTINGS
+@given(st.lists(tag_text, min_size=1, max_size=40))
+def test_tags_split_by_the_batch_match_plain_python(values):
+    batch = pa.RecordBatch.from_pydict({"customer": [str(i) for i in range(len(values))], "tags": pa.array(values, pa.string())})
+    got = [tuple(r.values()) for r in custom.customer_tag_batch(batch).to_pylist()]
+    assert got == [(str(i), t) for i, v in enumerate(values) if v is not None for t in tag_pieces(v)]
+
+
 @SETTINGS
 @given(st.lists(date_text, min_size=1, max_size=40))
 def test_lenient_date_matches_plain_python(spark, values):

@@ -6,7 +6,9 @@ import datetime as dt
 import tempfile
 
 
-from tallyframe.plans import sales
+from pyspark.sql import functions as F
+
+from tallyframe.plans import quality, sales
 from tallyframe.sources.tables import SALES_ORDERS
 from tallyframe.sources.versioned import VersionedTable
 from tallyframe.streaming import jobs
@@ -55,6 +57,31 @@ def test_running_product_summary_equals_batch(spark):
     assert not diff(_rows(got), _rows(want))
 
 
+def test_corrections_replace_earlier_versions_across_restarts(spark):
+    # Made-up corrections: another product, nulls, back to the first version, and a tie decided by the tags.
+    more = [
+        (2, "Bob", "Lamp", "2023/12/20", None, 99.5, "", T0 + dt.timedelta(days=4)),
+        (3, None, "Desk", "n/a", 2, 0.1, None, T0 + dt.timedelta(days=4)),
+        (3, None, "Desk", "n/a", 7, 0.1, None, T0 + dt.timedelta(hours=1)),
+        (1, "Acme", "Mouse", "2024/01/01", 2, 10.0, "Urgent:Gift", T0 + dt.timedelta(days=5)),
+        (6, "Ed", "Pen", None, 1, 0.3, None, T0), (6, "Ed", "Pen", None, 1, 0.7, None, T0),
+    ]
+    parts = (ROWS[:3], ROWS[3:6], ROWS[6:], more)
+
+    def start(stream, root):
+        return jobs.start_corrected_sales(stream, VersionedTable(spark, root + "/t"), root + "/cp")
+
+    root = _run_in_parts(spark, start, parts)
+    current = quality.latest_versions(spark.createDataFrame([r for p in parts for r in p], SALES_ORDERS))
+    want = current.groupBy("product").agg(F.count("*"), F.sum("quantity"), F.sum(F.col("quantity") * F.col("rate")))
+    table = VersionedTable(spark, root + "/t")
+    got = _rows(jobs.corrected_sales(table))
+    assert not diff(got, _rows(want)) and len(got) == 4
+    # A replay of the last batch adds nothing.
+    jobs.add_changes_to(table)(spark.createDataFrame([(1, "Pen", True, 1, True, 1.0)], jobs.no_changes(spark).schema), len(parts) - 1)
+    assert _rows(jobs.corrected_sales(table)) == got
+
+
 def test_running_tag_counts_equal_batch(spark):
     def start(stream, root):
         return jobs.start_upsert(jobs.running_tag_counts(stream), ["tag"], VersionedTable(spark, root + "/t"),
