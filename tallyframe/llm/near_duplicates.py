@@ -12,8 +12,9 @@ shingle sets reaches a threshold.  Finding such pairs:
     together with a chance that grows with their similarity.  Nodes with few
     documents stop; larger ones branch again, until the depth limit.
 3.  Within a final node all documents are compared by their sketches (one
-    byte for the smallest hash in each of 512 equal ranges), and the promising
-    pairs are confirmed on the full sets.
+    byte for the smallest hash in each of 512 equal ranges).  First a spanning
+    forest of the most similar pairs is confirmed on the full sets, then all
+    other promising pairs whose documents are still apart.
 4.  Confirmed links are joined into components.
 
 A node still too large at the depth limit is first dealt into blocks,
@@ -50,9 +51,8 @@ _MASKS = _rng.integers(0, 1 << 32, (_TOKENS, 1), dtype=np.uint32)
 _RANGES = np.arange(512, dtype=np.uint64) << np.uint64(55)
 # Pairs estimated up to so many standard errors below the threshold are still confirmed exactly.
 _ERRORS = 3.1
-# Partners first confirmed for each document of a node.  All other pairs whose
-# documents are still apart after that follow in a second pass.
-_FIRST_PARTNERS = 4
+# Partners tried for each document that is still apart after the spanning forests, turn by turn; None means all.
+_PARTNERS = (4, 32, None)
 # Levels a crowded node may branch on sketches; what is left then is compared as it is.
 _SKETCH_LEVELS = 64
 
@@ -127,40 +127,75 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         yield joined()
 
 
+def _least(threshold: float) -> float:
+    return threshold - _ERRORS * (threshold * (1 - threshold) / len(_RANGES)) ** 0.5
+
+
+def _likeness(threshold: float, sizes: np.ndarray, sketches: np.ndarray, i: int, start: int = 0) -> np.ndarray:
+    """Estimated similarity of row i with the rows from ``start`` on; 0 if their sizes alone rule the threshold out."""
+    same = estimated_similarity(sketches[start:], sketches[i])
+    same[np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])] = 0
+    return same
+
+
+def _pair_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+
+def _node_forest(threshold: float):
+    """The most similar pairs that would join a node's labels, one fewer than the labels they join.
+
+    This is a spanning forest grown from one document after another, so a group
+    of copies gives as many pairs as it has members, however alike they all are.
+    """
+    least = _least(threshold)
+
+    def pairs(batches):
+        for ids, labels, sizes, sketches in _groups(batches):
+            best, towards, left = np.zeros(len(ids)), np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
+            a, b = [], []
+            for _ in range(len(ids)):
+                i = int(np.argmax(np.where(left, best, -1)))
+                if least <= best[i] <= 1:
+                    a.append(ids[towards[i]])
+                    b.append(ids[i])
+                left[i] = False
+                same = _likeness(threshold, sizes, sketches, i)
+                same[labels == labels[i]] = 2  # joined already
+                nearer = left & (same > best)
+                best[nearer], towards[nearer] = same[nearer], i
+            if a:
+                yield _pair_batch(np.array(a), np.array(b))
+    return pairs
+
+
 def _node_pairs(threshold: float, partners: int | None):
     """Pairs of one node whose sketches agree enough and whose labels differ.
 
-    ``partners`` limits them to each document's most similar ones; None gives all.
+    One end of every such pair is outside the node's most frequent label.
+    ``partners`` limits those documents to their most similar ones; None gives all.
     """
-    least = threshold - _ERRORS * (threshold * (1 - threshold) / len(_RANGES)) ** 0.5
+    least = _least(threshold)
 
     def pairs(batches):
         for ids, labels, sizes, sketches in _groups(batches):
-            if len(ids) < 2:
+            names, of, times = np.unique(labels, return_inverse=True, return_counts=True)
+            if len(names) < 2:
                 continue
-            a, b, compared = [], [], len(ids)
-            if partners is None:
-                # One end of every such pair is outside the most frequent label, so only those rows are gone through.
-                names, of, times = np.unique(labels, return_inverse=True, return_counts=True)
-                if len(names) < 2:
-                    continue
-                order = np.argsort(of == times.argmax(), kind="stable")
-                ids, labels, sizes, sketches = ids[order], labels[order], sizes[order], sketches[order]
-                compared -= times.max()
-            for i in range(compared):
+            order = np.argsort(of == times.argmax(), kind="stable")
+            ids, labels, sizes, sketches = ids[order], labels[order], sizes[order], sketches[order]
+            a, b = [], []
+            for i in range(len(ids) - times.max()):
                 start = i + 1 if partners is None else 0
-                same = estimated_similarity(sketches[start:], sketches[i])
-                # Sets whose sizes differ too much cannot reach the threshold.
-                apart = np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])
-                same[apart | (labels[start:] == labels[i])] = 0
+                same = _likeness(threshold, sizes, sketches, i, start)
+                same[labels[start:] == labels[i]] = 0
                 near = np.flatnonzero(same >= least)
                 if partners is not None and len(near) > partners:
                     near = near[np.argsort(-same[near], kind="stable")[:partners]]
                 a.append(np.full(len(near), ids[i]))
                 b.append(ids[near + start])
-            a, b = np.concatenate(a), np.concatenate(b)
-            if len(a):
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+            if sum(map(len, a)):
+                yield _pair_batch(np.concatenate(a), np.concatenate(b))
     return pairs
 
 
@@ -191,7 +226,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> Da
 
 
 def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
-    """(node, doc_id) rows of all trees' final nodes holding two documents or more.
+    """(tree, node, doc_id) rows of all trees' final nodes holding two documents or more.
 
     If nodes are too large at the depth limit, their blocks and the large nodes
     of the first level follow, else None twice.
@@ -203,7 +238,7 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
         level = _children(level, threshold)
         sizes = written(level.groupBy("node").count().where("count > 1"), "node-sizes")
         large = written(sizes.where(F.col("count") > node_limit), "large-nodes")
-        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("node", "doc_id")
+        done = level.join(sizes.where(F.col("count") <= node_limit), "node").select("tree", "node", "doc_id")
         final = done if final is None else final.unionByName(done)
         if large.isEmpty():
             return final, None, None
@@ -212,7 +247,7 @@ def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit:
         if step < depth:
             level = level.drop("count")
     block = F.pmod(F.xxhash64("doc_id", "node"), F.ceil(F.col("count") / node_limit))
-    return final, level.select(F.xxhash64("node", block).alias("node"), "doc_id"), crowded
+    return final, level.select("tree", F.xxhash64("node", block).alias("node"), "doc_id"), crowded
 
 
 def sketch_children(nodes: np.ndarray, sketches: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -299,39 +334,45 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
         .select("same", "copies", "d.*"), "distinct-sets")
     final, blocks, crowded = _final_nodes(distinct, threshold, trees, node_limit, depth)
     final = written(final, "final-nodes")
-    nodes = final if blocks is None else final.unionByName(blocks)
-
-    def with_label(rows, labels):
-        return rows.join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
-            "node", "doc_id", F.coalesce("component", "doc_id").alias("label"))
-
-    def described_rows(rows):
-        return rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id").select("node", "doc_id", "label", "n_shingles", "sketch")
-
-    def compared(rows, partners):
-        return rows.repartition("node").sortWithinPartitions("node").mapInArrow(
-            _node_pairs(threshold, partners), "a long, b long").distinct()
-
-    tried = written(compared(described_rows(nodes.withColumn("label", -F.col("doc_id") - 1)), _FIRST_PARTNERS), "near-pairs")
-    links = written(_confirmed(texts, tried, threshold_percent), "near-links")
-    labels = written(connected_components(links, "a", "b"), "near-labels")
-    rows = final.join(final.groupBy("node").count().where(F.col("count") > _FIRST_PARTNERS + 1).select("node"), "node")
-    turn, again = 0, True
-    while again:
-        again = False
-        if crowded is not None:
-            # Each turn branches in its own way, so a pair parted in one can meet in the next.
-            tiles, again = _outsider_tiles(with_label(crowded.withColumn("node", F.xxhash64("node", F.lit(turn))), labels),
-                                           distinct.select("doc_id", "sketch"), threshold, node_limit)
-            rows = tiles if turn else rows.unionByName(tiles)
-        rest = written(compared(described_rows(with_label(rows, labels)), None).join(tried, ["a", "b"], "left_anti"), "late-pairs")
-        if rest.isEmpty():
-            break
-        more = written(_confirmed(texts, rest, threshold_percent), "late-links")
-        if more.isEmpty():
-            break
-        tried, links = tried.unionByName(rest), links.unionByName(more)
+    nodes = final if blocks is None else written(final.unionByName(blocks), "all-nodes")
+    links = tried = labels = None
+
+    def labelled(rows):
+        """The rows of nodes that hold documents of different components, with their components."""
+        if labels is None:
+            return rows.select("node", "doc_id", F.col("doc_id").alias("label"))
+        known = distinct.select("doc_id").join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
+            "doc_id", F.coalesce("component", "doc_id").alias("label"))
+        named = written(rows.select("node", "doc_id").join(known, "doc_id"), "labelled-nodes")
+        mixed = named.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+        return named.join(mixed.select("node"), "node", "left_semi")
+
+    def join_up(rows, find_pairs):
+        """Confirm the pairs found in the nodes of ``rows`` and join their components; false if no pair was new."""
+        nonlocal links, tried, labels
+        described_rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id").select("node", "doc_id", "label", "n_shingles", "sketch")
+        found = described_rows.repartition("node").sortWithinPartitions("node").mapInArrow(find_pairs, "a long, b long").distinct()
+        found = written(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        if tried is not None and found.isEmpty():
+            return False
+        more = written(_confirmed(texts, found, threshold_percent), "near-links")
+        tried, links = (found, more) if tried is None else (tried.unionByName(found), links.unionByName(more))
         labels = written(connected_components(links, "a", "b"), "near-labels")
+        return not more.isEmpty()
+
+    # The first tree joins most copies, so that the others only look for pairs between components.
+    join_up(labelled(nodes.where("tree = 1")), _node_forest(threshold))
+    join_up(labelled(nodes.where("tree > 1")), _node_forest(threshold))
+    for partners in _PARTNERS:
+        join_up(labelled(final), _node_pairs(threshold, partners))
+    turn, again = 0, crowded is not None
+    while again:
+        # Each turn branches in its own way, so a pair parted in one can meet in the next.
+        anew = labelled(crowded.withColumn("node", F.xxhash64("node", F.lit(turn))))
+        tiles, parted = _outsider_tiles(anew, distinct.select("doc_id", "sketch"), threshold, node_limit)
+        tiles = written(tiles, "tiles")
+        joined = [join_up(labelled(tiles), _node_pairs(threshold, partners)) for partners in _PARTNERS]
+        again = any(joined) or (parted and turn == 0)
         turn += 1
 
     groups = (distinct.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
