@@ -49,10 +49,9 @@ _FACTORS = _rng.integers(0, 1 << 31, (_TOKENS, 1), dtype=np.uint32) * np.uint32(
 _MASKS = _rng.integers(0, 1 << 32, (_TOKENS, 1), dtype=np.uint32)
 # Lower ends of the hash ranges that a sketch has one byte for.
 _RANGES = np.arange(512, dtype=np.uint64) << np.uint64(55)
-# Pairs estimated up to so many standard errors below the threshold are still confirmed exactly.
-_ERRORS = 3.1
-# Partners tried for each document that is still apart after the spanning forests, turn by turn; None means all.
-_PARTNERS = (4, 32, None)
+# Pairs estimated up to so many standard errors, and a little more for sketches that
+# hold nearly all hashes, below the threshold are still confirmed exactly.
+_ERRORS, _SLACK = 3.1, 0.005
 # Levels a crowded node may branch on sketches; what is left then is compared as it is.
 _SKETCH_LEVELS = 64
 
@@ -105,11 +104,14 @@ def _children(nodes: DataFrame, threshold: float) -> DataFrame:
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """(ids, labels, sizes, sketches) of each node from batches sorted by node; a node may span batches."""
+    """(node, ids, labels, sizes, sketches, nodes) of each node from batches sorted by node; a node may span batches.
+
+    The last gives all nodes of every document.
+    """
     kept: list[tuple[np.ndarray, ...]] = []
 
     def joined():
-        return tuple(np.concatenate(x) for x in zip(*(k[1:] for k in kept)))
+        return kept[0][0], *(np.concatenate(x) for x in zip(*(k[1:] for k in kept)))
 
     for batch in batches:
         if not batch.num_rows:
@@ -117,24 +119,32 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...
         node = batch.column(0).to_numpy(zero_copy_only=False)
         ids, labels, sizes = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3))
         sketches = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, len(_RANGES))
+        nodes = np.empty(len(node), object)
+        for i, held in enumerate(batch.column(5)):
+            nodes[i] = held.values.to_numpy()
         edges = [0, *(np.flatnonzero(node[1:] != node[:-1]) + 1), len(node)]
         for i, j in zip(edges[:-1], edges[1:]):
             if kept and kept[0][0] != node[i]:
                 yield joined()
                 kept = []
-            kept.append((node[i], ids[i:j], labels[i:j], sizes[i:j], sketches[i:j]))
+            kept.append((node[i], ids[i:j], labels[i:j], sizes[i:j], sketches[i:j], nodes[i:j]))
     if kept:
         yield joined()
 
 
-def _least(threshold: float) -> float:
-    return threshold - _ERRORS * (threshold * (1 - threshold) / len(_RANGES)) ** 0.5
-
-
 def _likeness(threshold: float, sizes: np.ndarray, sketches: np.ndarray, i: int, start: int = 0) -> np.ndarray:
-    """Estimated similarity of row i with the rows from ``start`` on; 0 if their sizes alone rule the threshold out."""
+    """Estimated similarity of row i with the rows from ``start`` on; 0 if the threshold is out of reach.
+
+    Sets whose sizes differ too much cannot reach it.  Otherwise a sketch is a
+    draw without replacement from both sets' hashes, so its error also shrinks
+    with the share of them that it holds.
+    """
+    drawn = np.maximum(((sketches[start:] | sketches[i]) != 0).sum(axis=1), 1)
     same = estimated_similarity(sketches[start:], sketches[i])
-    same[np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i])] = 0
+    every = np.maximum((sizes[start:] + sizes[i]) / (1 + threshold), drawn)
+    error = np.sqrt(threshold * (1 - threshold) / drawn * (1 - drawn / every))
+    too_far = same < threshold - _ERRORS * error - _SLACK
+    same[too_far | (np.minimum(sizes[start:], sizes[i]) < threshold * np.maximum(sizes[start:], sizes[i]))] = 0
     return same
 
 
@@ -148,15 +158,13 @@ def _node_forest(threshold: float):
     This is a spanning forest grown from one document after another, so a group
     of copies gives as many pairs as it has members, however alike they all are.
     """
-    least = _least(threshold)
-
     def pairs(batches):
-        for ids, labels, sizes, sketches in _groups(batches):
+        for _, ids, labels, sizes, sketches, _ in _groups(batches):
             best, towards, left = np.zeros(len(ids)), np.zeros(len(ids), np.int64), np.ones(len(ids), bool)
             a, b = [], []
             for _ in range(len(ids)):
                 i = int(np.argmax(np.where(left, best, -1)))
-                if least <= best[i] <= 1:
+                if 0 < best[i] <= 1:
                     a.append(ids[towards[i]])
                     b.append(ids[i])
                 left[i] = False
@@ -169,31 +177,27 @@ def _node_forest(threshold: float):
     return pairs
 
 
-def _node_pairs(threshold: float, partners: int | None):
-    """Pairs of one node whose sketches agree enough and whose labels differ.
+def _node_pairs(threshold: float):
+    """All pairs of one node whose sketches agree enough and whose labels differ.
 
-    One end of every such pair is outside the node's most frequent label.
-    ``partners`` limits those documents to their most similar ones; None gives all.
+    A pair that shares several nodes is given by the first of them only.
     """
-    least = _least(threshold)
-
     def pairs(batches):
-        for ids, labels, sizes, sketches in _groups(batches):
+        for node, ids, labels, sizes, sketches, nodes in _groups(batches):
             names, of, times = np.unique(labels, return_inverse=True, return_counts=True)
             if len(names) < 2:
                 continue
+            # One end of every such pair is outside the most frequent label, so only those rows are gone through.
             order = np.argsort(of == times.argmax(), kind="stable")
-            ids, labels, sizes, sketches = ids[order], labels[order], sizes[order], sketches[order]
+            ids, labels, sizes, sketches, nodes = ids[order], labels[order], sizes[order], sketches[order], nodes[order]
             a, b = [], []
             for i in range(len(ids) - times.max()):
-                start = i + 1 if partners is None else 0
-                same = _likeness(threshold, sizes, sketches, i, start)
-                same[labels[start:] == labels[i]] = 0
-                near = np.flatnonzero(same >= least)
-                if partners is not None and len(near) > partners:
-                    near = near[np.argsort(-same[near], kind="stable")[:partners]]
+                same = _likeness(threshold, sizes, sketches, i, i + 1)
+                same[labels[i + 1:] == labels[i]] = 0
+                near = np.flatnonzero(same) + i + 1
+                near = near[[np.intersect1d(nodes[i], nodes[j])[0] == node for j in near]] if len(near) else near
                 a.append(np.full(len(near), ids[i]))
-                b.append(ids[near + start])
+                b.append(ids[near])
             if sum(map(len, a)):
                 yield _pair_batch(np.concatenate(a), np.concatenate(b))
     return pairs
@@ -350,7 +354,9 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     def join_up(rows, find_pairs):
         """Confirm the pairs found in the nodes of ``rows`` and join their components; false if no pair was new."""
         nonlocal links, tried, labels
-        described_rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id").select("node", "doc_id", "label", "n_shingles", "sketch")
+        nodes_of = rows.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
+        described_rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch").join(nodes_of, "doc_id"), "doc_id").select(
+            "node", "doc_id", "label", "n_shingles", "sketch", "nodes")
         found = described_rows.repartition("node").sortWithinPartitions("node").mapInArrow(find_pairs, "a long, b long").distinct()
         found = written(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "near-pairs")
         if tried is not None and found.isEmpty():
@@ -363,16 +369,13 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     # The first tree joins most copies, so that the others only look for pairs between components.
     join_up(labelled(nodes.where("tree = 1")), _node_forest(threshold))
     join_up(labelled(nodes.where("tree > 1")), _node_forest(threshold))
-    for partners in _PARTNERS:
-        join_up(labelled(final), _node_pairs(threshold, partners))
+    join_up(labelled(final), _node_pairs(threshold))
     turn, again = 0, crowded is not None
     while again:
         # Each turn branches in its own way, so a pair parted in one can meet in the next.
         anew = labelled(crowded.withColumn("node", F.xxhash64("node", F.lit(turn))))
         tiles, parted = _outsider_tiles(anew, distinct.select("doc_id", "sketch"), threshold, node_limit)
-        tiles = written(tiles, "tiles")
-        joined = [join_up(labelled(tiles), _node_pairs(threshold, partners)) for partners in _PARTNERS]
-        again = any(joined) or (parted and turn == 0)
+        again = join_up(labelled(tiles), _node_pairs(threshold)) and parted
         turn += 1
 
     groups = (distinct.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
