@@ -42,6 +42,8 @@ NOTICES = [
 ]
 # Words without which a short notice does not speak of its licence.
 _NAMES = {"apache", "nc", "mit", "mozilla"}
+# In a notice of few words one of these must match beside the name, which may also be a university's.
+_GRANTS, _FEW_WORDS = {"cc", "licensed", "license", "released"}, 8
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _RUN = 2
 # Diagonals this close belong to one occurrence; share of the phrase's words that must match,
@@ -50,16 +52,16 @@ _NEIGHBOUR, _LEAST_COVER, _EXTRA = 3, 0.6, 5
 
 
 def _known_runs(spark: SparkSession) -> DataFrame:
-    """(run, phrase, place, label, exact, runs, name): every run of every known phrase.
+    """(run, phrase, place, label, exact, runs, name, grant): every run of every known phrase.
 
-    ``name`` has a bit set for each place of a naming word.
+    ``name`` and ``grant`` have a bit set for each place of a naming or granting word.
     """
     rows = [(k, label, [w for w in re.split(_BETWEEN, text.lower()) if w], exact)
             for k, (label, text, exact) in enumerate([(*p, True) for p in PHRASES] + [(*n, False) for n in NOTICES])]
-    rows = [(*row, sum(1 << i for i, w in enumerate(row[2]) if w in _NAMES)) for row in rows]
-    known = spark.createDataFrame(rows, "phrase int, label string, w array<string>, exact boolean, name long")
+    rows = [(*row, *(sum(1 << i for i, w in enumerate(row[2]) if w in kind) for kind in (_NAMES, _GRANTS if len(row[2]) <= _FEW_WORDS else _NAMES))) for row in rows]
+    known = spark.createDataFrame(rows, "phrase int, label string, w array<string>, exact boolean, name long, grant long")
     return known.withColumn("r", word_runs(F.col("w"), _RUN)).select(
-        "phrase", "label", "exact", F.size("r").alias("runs"), "name", F.posexplode("r").alias("place", "run"))
+        "phrase", "label", "exact", F.size("r").alias("runs"), "name", "grant", F.posexplode("r").alias("place", "run"))
 
 
 def licence_notices(documents: DataFrame) -> DataFrame:
@@ -85,23 +87,23 @@ def licence_notices(documents: DataFrame) -> DataFrame:
     # The known runs are a fixed list of some hundred rows, so they are sent to every task.
     known = F.broadcast(_known_runs(spark).unionByName(spark.range(1).select(
         F.lit(-1).alias("phrase"), F.lit(None).cast("string").alias("label"), F.lit(False).alias("exact"), F.lit(1).alias("runs"),
-        F.lit(0).cast("long").alias("name"),
+        F.lit(0).cast("long").alias("name"), F.lit(0).cast("long").alias("grant"),
         F.lit(0).alias("place"), F.lit(None).cast("long").alias("run"))))
     hits = every.join(known, every.run.eqNullSafe(known.run)).select(
-        "doc_id", "phrase", "label", "exact", "runs", "name", "at", F.expr("shiftleft(3L, place)").alias("matched"), (F.col("at") - F.col("place")).alias("diagonal"))
+        "doc_id", "phrase", "label", "exact", "runs", "name", "grant", "at", F.expr("shiftleft(3L, place)").alias("matched"), (F.col("at") - F.col("place")).alias("diagonal"))
 
-    diagonals = hits.repartition("doc_id").groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "diagonal").agg(
+    diagonals = hits.repartition("doc_id").groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "grant", "diagonal").agg(
         F.count("*").alias("votes"), F.bit_or("matched").alias("matched"), F.min("at").alias("first"), F.max("at").alias("last"))
     order = Window.partitionBy("doc_id", "phrase").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal", 1, -1_000_000).over(order) > _NEIGHBOUR)
     spans = (diagonals.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
-             .groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "span")
+             .groupBy("doc_id", "phrase", "label", "exact", "runs", "name", "grant", "span")
              .agg(F.sum("votes").alias("votes"), F.bit_or("matched").alias("matched"), F.min("diagonal").alias("start"), (F.max("last") - F.min("first") + 1).alias("length")))
     cover = F.bit_count("matched") / (F.col("runs") + _RUN - 1)
     found = spans.withColumn("cover", cover).where(
         F.when(F.col("phrase") < 0, True).when(F.col("exact"), F.col("votes") == F.col("runs"))
         .otherwise((F.col("cover") >= _LEAST_COVER) & (F.col("length") <= 2 * F.col("runs") + _EXTRA)
-                   & ((F.col("name") == 0) | (F.col("matched").bitwiseAND(F.col("name")) != 0))))
+                   & ((F.col("name") == 0) | ((F.col("matched").bitwiseAND(F.col("name")) != 0) & (F.col("matched").bitwiseAND(F.col("grant")) != 0)))))
     base, known_label = F.col("exact"), F.col("phrase") >= 0
 
     def joined(condition):

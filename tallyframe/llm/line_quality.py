@@ -21,13 +21,18 @@ _WINDOW = 5
 _BOILERPLATE = ("accept cookies|cookie policy|cookie settings|privacy policy|terms of use|terms of service|all rights reserved"
                 "|enable javascript|sign in|log in|subscribe to our|click here|read more|share this|skip to content|back to top")
 _BOILERPLATE_WORDS = 20
+# Marks that end a sentence or introduce one, in the scripts of many languages.
+_ENDS = ".!?…:。！？।॥؟۔։።။"
+# A line of prose as long as this that ends without such a mark was wrapped and goes on with the next one.
+_WRAPPED = rf"(?<=[^\n]{{39}}[^\s{_ENDS}\"”’»)\]])( ?\r?)\n(?=\S)"
+_JOINT = "\x1e"
 
 
 def is_prose(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; blank lines pass."""
     n_words = F.size(words(line))
     symbols = F.length(line) - F.length(F.translate(line, _SYMBOLS + "{}[]\\~^»›•·", ""))
-    no_sentence = ~line.rlike(r"[.!?…:。！？][\"'”’»)\]]*(\s|$)")
+    no_sentence = ~line.rlike(rf"[{_ENDS}][\"'”’»)\]]*(\s|$)")
     shouted = (F.length(F.regexp_replace(line, r"[^\p{Lu}]+", "")) * 2 > F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))) & (n_words > 3)
     furniture = (n_words <= _BOILERPLATE_WORDS) & F.lower(line).rlike(_BOILERPLATE)
     return (n_words == 0) | ~(no_sentence | (symbols * 5 > n_words) | shouted | furniture)
@@ -71,7 +76,10 @@ def line_quality(documents: DataFrame, most_lost_percent: int = 50) -> DataFrame
         return F.length(F.translate(x, WHITE_SPACE, ""))
 
     def measures(w: Column) -> Column:
-        cleaned = F.array_join(F.filter(F.split(text, "\n"), is_prose), "\n")
+        # Wrapped lines are judged as the one line that they were.
+        joined = F.regexp_replace(text, _WRAPPED, f"$1{_JOINT}")
+        kept = F.filter(F.split(joined, "\n"), lambda line: is_prose(F.translate(line, _JOINT, " ")))
+        cleaned = F.translate(F.array_join(kept, "\n"), _JOINT, "\n")
         return F.struct(
             F.size(w).cast("long").alias("n_words"), letters(text).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, _SYMBOLS, ""))).cast("long").alias("n_symbols"),

@@ -119,6 +119,23 @@ def test_navigation_lines_go_and_prose_stays(documents):
     assert rows[0]["cleaned"] == TEXTS[0] and rows[0]["kept"] and not rows[1000]["kept"]
 
 
+def test_wrapped_lines_and_other_scripts_are_prose(spark):
+    texts = [
+        "The committee met on a cold morning in the old town hall to\ndiscuss the bridge that had been closed since the great flood of\nthe year before, and nobody left until the plan was agreed.",
+        "यह एक साधारण वाक्य है जो यहाँ समाप्त होता है।\nदूसरा वाक्य भी यहाँ अपने अंत पर पहुँचता है।", "هل تعرف الطريق إلى المدينة القديمة من هنا يا صديقي العزيز؟",
+        "Home\nAbout us\nContact\nProducts and services\nLatest news and blog posts\nJobs and careers at our company",
+    ]
+    got = {r["doc_id"]: r for r in line_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i]["cleaned"] for i in range(3)] == texts[:3] and got[3]["cleaned"] == ""
+    assert got[0]["kept"] and got[1]["kept"] and got[2]["kept"]
+
+
+def test_a_university_is_no_licence(spark):
+    texts = ["She studied under the MIT economist for two years", "made under the Apache tribe"]
+    got = licences.licence_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["labels"] for r in got] == ["", ""]
+
+
 def test_licence_phrases_and_notices(documents):
     rows = {r["doc_id"]: r for r in licences.licence_notices(documents).collect()}
     assert len(rows) == len(TEXTS)

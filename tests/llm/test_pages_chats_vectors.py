@@ -55,9 +55,8 @@ def test_conversations_read_back_turn_by_turn(spark):
     rows = [(1, k, role, text) for k, text in enumerate(texts) for role in ("assistant", "a: b\\")] + [(2, None, None, None), (3, 0, "user", "hi")]
     made = chats.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     got = {r["conv_id"]: r for r in made.collect()}
-    want = [(role, text or "") for _, _, role, text in sorted(rows[:20], key=lambda r: (r[1], r[2]))]
-    assert chats.read_turns(got[1]["formatted"]) == [(r, t) for r, t in sorted(want, key=lambda x: want.index(x))] or \
-        sorted(chats.read_turns(got[1]["formatted"])) == sorted(want)
+    want = [(role, text or "") for k, text in enumerate(texts) for role in sorted(("assistant", "a: b\\"))]
+    assert chats.read_turns(got[1]["formatted"]) == want
     trained = chats.read_trained_text(got[1]["formatted"], [r.asDict() for r in got[1]["mask"]])
     assert trained == "".join(t or "" for t in texts)
     assert chats.read_turns(got[2]["formatted"]) == [("", "")]
@@ -82,3 +81,13 @@ def test_vector_groups_equal_all_pairs(spark, monkeypatch, tile):
     got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vector_links.similar_vector_groups(rows).collect()}
     assert got == {i: (int(linked[i].sum()) - 1, int(component[i])) for i in sound} | {i: (0, i) for i in range(62, 68)}
     assert vector_links.similar_vector_groups(rows.limit(0)).collect() == []
+
+
+def test_a_cosine_at_the_threshold_links_whatever_else_is_there(spark):
+    rng = np.random.default_rng(5)
+    pair = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [9.0, 3.0, 3.0, 1.0]), (3, [1.0, 2.0, 3.0]), (4, [2.0, 4.0, 6.0])]
+    for others in range(3):
+        rows = pair + [(10 + i, rng.normal(size=4).tolist()) for i in range(4 * others)]
+        got = {r["vec_id"]: r["component_id"] for r in vector_links.similar_vector_groups(
+            spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+        assert got[2] == 1 and got[4] == 3
