@@ -5,29 +5,74 @@ from __future__ import annotations
 import base64
 import hashlib
 import tempfile
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import conversations as chats
 from tallyframe.llm import vector_links, warc
-from tallyframe.llm.page_text import main_text, page_blocks
+from tallyframe.llm.page_text import joined_text, main_text, page_blocks
+
+
+def text_of(page: str) -> str:
+    return joined_text(page_blocks(page)[0], [])
 
 
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>T</title></head><body class="no-sidebar"><header><h1>Site</h1></header><div id="cookie-notice">We use</div>
         <main><article class="post"><header><h1>A &amp; B</h1></header><p>One<b>two</b>  three<br>four<p>five &lt;x&gt;<ul><li>a<li>b</ul>
         <div class="ad x">AD</div><script>"<p>no</p>"</script><section class="comments"><p>bad</p></section></article></main><footer>f</footer><a hre"""
-    assert " ".join(t for t, _ in page_blocks(page)) == "A & B Onetwo three four five <x> a b"
+    assert text_of(page) == "A & B Onetwo three four five <x> a b"
 
 
 def test_text_after_a_script_with_a_less_than_sign_stays():
     for script in ("for(i=0;i<n;i++){f()}", "if(a<b&&c)x='</p>'", "<!-- a<b", 'x="<a title=\'"'):
         page = f"<body><script>{script}</SCRIPT ><article><p>one</p><style>a<b</style>two</article><script>g()</script></body>"
-        assert " ".join(t for t, _ in page_blocks(page)) == "one two"
+        assert text_of(page) == "one two"
     assert page_blocks("<p>text</p><script>i<n") == page_blocks("<p>text</p>")
 
 
+@pytest.mark.parametrize("page, text", [
+    ('<article class="post category-social">kept</article>', "kept"),
+    ('<div id="share-prices">up</div><div class="related-work">cited</div><div class="share-buttons">no</div>', "up cited"),
+    ('<p><a title="Five hidden gems">our guide</a><p hidden>no', "our guide"),
+    ('<p class=x">First<p title=\'it\'s\'>second', "First second"),
+    ('<p class="x>cut off<p>next', "cut off next"),
+    ("<article>Teaser</article><div><p>A story told at length.</div>", "Teaser A story told at length."),
+    ("<article>A story told at length.</article><div>Teaser</div>", "A story told at length."),
+    ("a < b <3 <i>c</i></b></div>", "a < b <3 c"),
+])
+def test_names_quotes_and_parts_do_not_hide_text(page, text):
+    assert text_of(page) == text
+
+
+@pytest.mark.parametrize("broken", ["<div>x", "<div>t</b></i>", "<a href='", "<nav><b>", "<a = ", "<!", "&amp"])
+def test_time_grows_with_the_length_of_a_broken_page(broken):
+    started = time.process_time()
+    page_blocks('<p class="a' + broken * (400_000 // len(broken)))
+    assert time.process_time() - started < 10  # quadratic work would take many minutes
+
+
+def test_menus_without_telling_names_are_found_by_counting(spark):
+    """A large host whose sections each have a menu of their own, on far less than the least share of its pages."""
+    def page(i):
+        menu = "".join(f"<li>Section {i % 6} link {k}</li>" for k in range(4))
+        return f"<div><div><ul>{menu}</ul></div><div><h1>Title {i}</h1><p>Story number {i} is told here.</p></div><div>Made by us</div></div>"
+    rows = [(i, "http://large.example/", page(i)) for i in range(360)]
+    made = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in main_text(made).collect()} == {i: f"Title {i} Story number {i} is told here." for i in range(360)}
+    assert "link" in main_text(made, many_pages=1_000).first()["text"]
+
+
+def test_pages_of_an_empty_table_and_repeated_rows(spark):
+    made = spark.createDataFrame([(1, "u", "<p>a"), (1, "u", "<p>a"), (1, None, "<p>b")], "page_id long, url string, html string")
+    made = made.withColumn("text", F.lit("own")).withColumn("page", F.lit(0))
+    assert sorted(r["text"] for r in main_text(made).collect()) == ["a", "a", "b"]
+    assert main_text(made.limit(0)).collect() == []
+
+
 def test_blocks_repeated_over_a_host_are_template(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><p>story {i}</p><p>quote</p><div>Follow our channel</div></article>") for i in range(12)]
     rows += [(50 + i, "http://b.example/", "<article><p>copy</p><div>its own box</div></article>") for i in range(12)]
