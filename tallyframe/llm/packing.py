@@ -6,15 +6,16 @@ groups of bounded size.  Each group is packed best fit first, longest piece
 first, and then improved by local search: pieces move between underfull
 sequences, or are exchanged one for one or two for one, whenever that raises
 the sum of squared fills, which empties the emptiest sequences.  What is left
-underfull in all groups is packed again together, until that gains nothing.
+underfull in all groups is packed again together, until that saves no sequence.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from tallyframe.sources.tables import read_table
 
 # Pieces packed by one task at a time.
 GROUP_PIECES = 20_000
-# Underfull sequences searched together; bounds the local search of a group.
+# Underfull sequences searched together; a group's are dealt anew into such blocks until nothing is gained.
 _SEARCHED = 64
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -74,18 +75,27 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
 
 
 def _better(a: list[int], b: list[int], lengths: list[int], capacity: int) -> tuple[list[int], list[int]] | None:
-    """The best exchange of none, one or two pieces for none or one between two bins, if it raises squared fill."""
+    """The best exchange of none, one or two pieces for none or one between two bins, if it raises squared fill.
+
+    Pieces of equal length are alike here, so a bin has few different ones to try.
+    """
     fill_a, fill_b = sum(lengths[i] for i in a), sum(lengths[i] for i in b)
     if fill_a < fill_b:
         a, b, fill_a, fill_b = b, a, fill_b, fill_a
-    best, chosen = 0, None
-    from_b = [(lengths[i], (i,)) for i in b]
-    from_b += [(lengths[i] + lengths[j], (i, j)) for k, i in enumerate(b) for j in b[k + 1:]]
-    for out, given in [(0, ()), *((lengths[i], (i,)) for i in a)]:
-        for into, taken in from_b:
-            gain = into - out
-            if best < gain <= capacity - fill_a:
-                best, chosen = gain, (given, taken)
+    room, best, chosen = capacity - fill_a, 0, None
+    alike: dict[int, list[int]] = {}
+    for i in b:
+        alike.setdefault(lengths[i], []).append(i)
+    takes = {n: (held[0],) for n, held in alike.items()}
+    for n, held in alike.items():
+        for m, others in alike.items():
+            if n < m or n == m and len(held) > 1:
+                takes.setdefault(n + m, (held[0], others[-1]))
+    sizes = sorted(takes)
+    for out, given in {0: (), **{lengths[i]: (i,) for i in a}}.items():
+        at = bisect_right(sizes, out + room) - 1  # the most that fits in place of what is given
+        if at >= 0 and sizes[at] - out > best:
+            best, chosen = sizes[at] - out, (given, takes[sizes[at]])
     if not chosen:
         return None
     given, taken = chosen
@@ -93,21 +103,31 @@ def _better(a: list[int], b: list[int], lengths: list[int], capacity: int) -> tu
 
 
 def local_search(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Improve bins by moves and exchanges between the emptiest ones until nothing raises squared fill."""
-    fill = [sum(lengths[i] for i in b) for b in bins]
-    order = sorted(range(len(bins)), key=lambda k: fill[k])
-    searched = [bins[k] for k in order if fill[k] < capacity][:_SEARCHED]
-    taken = {id(b) for b in searched}
-    full = [b for b in bins if id(b) not in taken]
-    moved = True
-    while moved:
-        moved = False
-        for i in range(len(searched)):
-            for j in range(i + 1, len(searched)):
-                if searched[i] and searched[j] and (found := _better(searched[i], searched[j], lengths, capacity)):
-                    searched[i], searched[j] = found
-                    moved = True
-    return full + [b for b in searched if b]
+    """Improve bins by moves and exchanges until nothing raises squared fill or no bin can be saved any more.
+
+    All underfull bins are searched in blocks: in turn the emptiest together, and
+    the emptiest dealt among the fuller ones.
+    """
+    def fill(b: list[int]) -> int:
+        return sum(lengths[i] for i in b)
+
+    full, left, idle, turn = [], bins, 0, 0
+    while idle < 2:
+        full += [b for b in left if fill(b) == capacity]
+        left = sorted((b for b in left if b and fill(b) < capacity), key=fill)
+        if sum(capacity - fill(b) for b in left) < capacity:
+            break
+        count = -(-len(left) // _SEARCHED)
+        blocks = [left[k::count] if turn % 2 else left[k * _SEARCHED:(k + 1) * _SEARCHED] for k in range(count)]
+        idle, turn = idle + 1, turn + 1
+        for block in blocks:
+            for i in range(len(block)):
+                for j in range(i + 1, len(block)):
+                    if block[i] and block[j] and (found := _better(block[i], block[j], lengths, capacity)):
+                        block[i], block[j] = found
+                        idle = 0
+        left = [b for block in blocks for b in block]
+    return full + [b for b in left if b]
 
 
 def _packed(capacity: int):
@@ -128,25 +148,25 @@ def _packed(capacity: int):
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece (doc_id, piece, start, length, ids_crc32) a sequence_id and an offset."""
-    done, left, step = None, pieces, 0
+    result = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    done, left, step, before = [], pieces, 0, None
     while True:
-        count = left.count()
-        groups = -(-count // GROUP_PIECES)
-        if groups == 0 and done is not None:
-            return done
-        dealt = left.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", F.lit(step)), F.lit(max(groups, 1))))
+        groups = max(-(-left.count() // GROUP_PIECES), 1)
+        dealt = left.select(*result[:5], F.pmod(F.xxhash64("doc_id", "piece", F.lit(step)), F.lit(groups)).alias("group"))
+        # Numbers of different steps and groups never meet: a group has fewer sequences than twice its mean size.
+        number = F.lit(step) * (1 << 50) + F.col("group") * GROUP_PIECES * 2 + F.col("sequence")
         packed = written(dealt.groupBy("group").applyInPandas(
-            _packed(capacity), f"{_PIECES}, group long, sequence long, offset long, full boolean"), "packed")
-        # Numbers of different steps and groups never meet: a group has fewer sequences than pieces.
-        number = (F.lit(step) * (1 << 50) + F.col("group") * GROUP_PIECES * 2 + F.col("sequence")).alias("sequence_id")
-        result = ["doc_id", "piece", "start", "length", "ids_crc32", number, "offset"]
-        last = groups <= 1 or step >= 3
-        settled = (packed if last else packed.where("full")).select(*result)
-        done = settled if done is None else done.unionByName(settled)
-        if last:
-            return done
-        left = packed.where("not full").select("doc_id", "piece", "start", "length", "ids_crc32")
-        step += 1
+            _packed(capacity), f"{_PIECES}, group long, sequence long, offset long, full boolean").withColumn("sequence_id", number), "packed")
+        used, underfull = packed.where("offset = 0").agg(F.count("*"), F.count_if(~F.col("full"))).first()
+        if before is not None and used >= before:
+            done.append(left)  # packing these again saved nothing, so they stay where they were
+        elif groups == 1 or not underfull:
+            done.append(packed)
+        else:
+            done.append(packed.where("full"))
+            left, before, step = packed.where("not full"), underfull, step + 1
+            continue
+        return reduce(DataFrame.unionByName, [d.select(*result) for d in done])
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 2048, separator: int = 0) -> DataFrame:

@@ -196,6 +196,42 @@ def test_local_search_empties_a_bin():
     assert len(packing.local_search([[0, 3], [1, 4], [2, 5]], lengths, 12)) == 2
 
 
+def test_local_search_reaches_all_bins():
+    """Best fit puts equal lengths together and fills no bin, though 4 + 3 + 3 would fill every one."""
+    lengths = [4] * 400 + [3] * 800
+    start = packing.best_fit(lengths, 10)
+    packed = packing.local_search(start, lengths, 10)
+    assert sorted(i for b in packed for i in b) == list(range(len(lengths)))
+    assert all(sum(lengths[i] for i in b) <= 10 for b in packed)
+    assert len(start) == 467 and len(packed) <= 401
+    assert len(packing.local_search([[i] for i in range(900)], [3] * 900, 2048)) == 2
+
+
+def test_groups_are_packed_again_until_nothing_is_saved(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 50)
+    lengths = [1 + i * 37 % 90 for i in range(400)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, 0) for i, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    rows = packing.pack_pieces(pieces, 100).collect()
+    assert sorted((r["doc_id"], r["length"]) for r in rows) == list(enumerate(lengths))
+    held = collections.Counter()
+    for r in sorted(rows, key=lambda r: r["offset"]):
+        assert r["offset"] == held[r["sequence_id"]]
+        held[r["sequence_id"]] += r["length"]
+    assert max(held.values()) <= 100 and len(held) <= 1.02 * sum(lengths) / 100 + 1
+
+
+def test_scarce_values_are_kept_whole_and_the_others_meet_their_targets(spark):
+    """One source holds most tokens, so the flattened targets of the small ones are above what they have."""
+    kinds = [("big", "en", 6_000), ("big", "de", 2_000), ("mid", "en", 900), ("mid", "de", 600), ("tiny", "de", 40), (None, "en", 60)]
+    rows = [(f"{k}-{i}", s, lang, "t", 10) for k, (s, lang, n) in enumerate(kinds) for i in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string, lang string, topic string, n_tokens long")
+    kept = collections.Counter(r["source"] for r in mixing.mix_documents(docs).select("source").collect())
+    assert kept["tiny"] == 40 and kept[None] == 60
+    # Of 5,760 documents to keep, what the scarce ones leave is shared in the ratio 8,000 ** 0.7 to 1,500 ** 0.7, if there are enough.
+    assert kept["mid"] == pytest.approx(min(1_500, 5_660 * 1_500 ** 0.7 / (1_500 ** 0.7 + 8_000 ** 0.7)), rel=0.05)
+    assert sum(kept.values()) == pytest.approx(5_760, rel=0.03)
+
+
 def test_raked_weights_meet_every_target(spark):
     from pyspark.sql import functions as F
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 5), ("b", "x", 3), ("b", "y", 2)], "source string, lang string, tokens long")
