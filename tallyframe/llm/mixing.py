@@ -29,6 +29,8 @@ TOPIC_WORDS = {
     "sport": ["ball", "championship", "coach", "football", "goal", "league", "match", "player", "season", "team"],
 }
 _SEED = 4_242
+# Raking rounds between two looks at how far the sums are off.
+_ROUNDS_AT_ONCE = 4
 
 
 def _topic(all_words: Column) -> Column:
@@ -84,22 +86,26 @@ def rake(cells: DataFrame, targets: dict[str, Column], tolerance: float = 5e-3,
     ``cells`` has one row per combination of the margins and their ``tokens``;
     ``targets`` gives, for each margin, an expression of the row's target sum.
     Raking ends when no sum is off by more than ``tolerance`` of its target.
-    Targets that no weights can meet together stop at the closest found, when a
-    round gains nothing or after ``most_rounds``.
+    Targets that no weights can meet together stop at the closest found, when
+    rounds gain nothing or after ``most_rounds``.
+
+    The sums over documents are already taken: there are as many cells as
+    combinations of a source, language and topic, however many documents.  They
+    stay in one partition, so that a round needs no shuffle.
     """
-    state = cells.select("*", *(t.alias(f"target_{m}") for m, t in targets.items()), F.col("tokens").cast("double").alias("weight"))
+    state = cells.coalesce(1).select("*", *(t.alias(f"target_{m}") for m, t in targets.items()), F.col("tokens").cast("double").alias("weight"))
     before = None
-    for _ in range(most_rounds):
-        for margin in targets:
+    for _ in range(0, most_rounds, _ROUNDS_AT_ONCE):
+        for margin in [*targets] * _ROUNDS_AT_ONCE:
             held = F.sum("weight").over(Window.partitionBy(margin))
             state = state.withColumn("weight", F.least(F.col("tokens").cast("double"), F.col("weight") * F.col(f"target_{margin}") / held))
-        state = written(state, "raked")
         off = [F.abs(F.sum("weight").over(Window.partitionBy(m)) / F.col(f"target_{m}") - 1) for m in targets]
-        worst = state.select(F.greatest(*off).alias("off")).agg(F.max("off")).first()[0]
+        state = written(state.withColumn("off", F.greatest(*off)), "raked").coalesce(1)
+        worst = state.agg(F.max("off")).first()[0]
         if worst is None or worst <= tolerance or before is not None and worst > 0.99 * before:
             break
         before = worst
-    return state
+    return state.drop("off")
 
 
 def mix_documents(documents: DataFrame, flatten: float = 0.7, keep: float = 0.6) -> DataFrame:
