@@ -1,15 +1,18 @@
-"""Jobs about customers: one entry per customer, stored totals compared with orders, and what they buy together."""
+"""Jobs about customers: one entry per customer, stored totals compared with orders, what they buy together, who is about to stop, and erasure."""
 
 from __future__ import annotations
 
+import datetime as dt
+import functools
+import operator
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import folded_name, order_value
+from tallyframe.functions.columns import folded_name, order_day, order_value
 from tallyframe.plans.sqlparts import folded_name_sql
 from tallyframe.session import fresh_dir, written
 from tallyframe.sources.sinks import write_table
@@ -178,3 +181,114 @@ PRODUCT_RECOMMENDATIONS_SQL = (
     "SELECT product, CAST(row_number() OVER (PARTITION BY product ORDER BY similarity DESC, recommended) AS INT) AS rank, recommended, common_buyers, similarity "
     "FROM s QUALIFY rank <= 5"
 )
+
+
+# --- erasure on request ------------------------------------------------------------------------
+
+ERASED_CUSTOMERS = ("Orvanta Holdings",)
+_ORDER_FILES = "landing/orders/"
+
+
+def _is_listed(names: tuple[str, ...]) -> Column:
+    """Whether ``customer`` is a spelling of one of the names; a null customer is not."""
+    return F.coalesce(folded_name("customer").isin(*(folded_name(F.lit(n)) for n in names)), F.lit(False))
+
+
+def _mentions(names: tuple[str, ...]) -> Column:
+    """Whether an order file's ``line`` has one of the names as a whole field, well formed or not."""
+    def plain(text: Column) -> Column:
+        return folded_name(F.replace(text, F.lit('"'), F.lit("")))
+
+    line = F.concat(F.lit(","), plain(F.col("line")), F.lit(","))
+    found = [F.contains(line, F.concat(F.lit(before), plain(F.lit(n)), F.lit(after))) for n in names for before in (",", ", ") for after in (",", " ,")]
+    return F.col("file").startswith(_ORDER_FILES) & functools.reduce(operator.or_, found)
+
+
+def customer_erasure(orders: DataFrame, summary: DataFrame, lines: DataFrame, path: str, names: tuple[str, ...] = ERASED_CUSTOMERS) -> DataFrame:
+    """Write orders, stored totals and landed lines anew under ``path`` without the named customers; returns removed and kept rows.
+
+    Names match whatever their case, white space and, in landed lines, quotes.
+    All other rows stay as they are.  Each written table is read again, and the
+    job fails if a name is still in it or if rows are missing.  The old tables
+    are left for the caller to retire once the new ones are in place.  ``names`` is a short list;
+    a blank name is refused, since it would match every empty field.
+    """
+    if not names or any(not n.replace('"', "").strip() for n in names):
+        raise ValueError("customers to erase need a name")
+    report = []
+    for name, table, gone in (("sales_orders", orders, _is_listed(names)), ("customer_summary", summary, _is_listed(names)),
+                              ("csv_lines", lines, _mentions(names))):
+        counts = F.count("*").alias("row_count"), F.count_if(gone).alias("listed")
+        before = table.agg(*counts).first()
+        after = orders.sparkSession.read.schema(table.schema).parquet(write_table(table.where(~gone), f"{path}/{name}")).agg(*counts).first()
+        if after.listed or after.row_count + before.listed != before.row_count:
+            raise RuntimeError(f"erasure from {name} is incomplete: {after.listed} rows left, {after.row_count} of {before.row_count} kept")
+        report.append((name, before.listed, after.row_count))
+    return orders.sparkSession.createDataFrame(report, "table_name string, removed_rows bigint, kept_rows bigint")
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_erasure(_orders(spark, data_dir), read_table(spark, data_dir, "customer_summary"), read_table(spark, data_dir, "csv_lines"),
+                            fresh_dir(spark, "customer_erasure"))
+
+
+_ERASED_SQL = f"coalesce({folded_name_sql('customer')} = 'orvanta holdings', false)"
+_PLAIN_LINE_SQL = "replace(line, chr(34), '')"
+_ERASED_LINE_SQL = f"(file LIKE 'landing/orders/%' AND regexp_matches({folded_name_sql(_PLAIN_LINE_SQL)}, '(^|,) ?orvanta holdings ?(,|$)'))"
+CUSTOMER_ERASURE_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, count(*) FILTER (WHERE {gone}) AS removed_rows, count(*) FILTER (WHERE NOT {gone}) AS kept_rows FROM {table}"
+    for table, gone in (("sales_orders", _ERASED_SQL), ("customer_summary", _ERASED_SQL), ("csv_lines", _ERASED_LINE_SQL)))
+
+
+# --- customers about to stop ordering -------------------------------------------------------------
+
+# A group of past customers counts beside this many with the average of its wider group.
+_PRIOR_CUSTOMERS = 20
+
+
+def _habits(end: dt.date, days: int) -> list[Column]:
+    """What a customer's ``order_days`` up to ``end`` say: quarters of ``days`` since the last one, and how many there were lately."""
+    known = F.filter("order_days", lambda d: d <= F.lit(end))
+    since = F.floor(F.date_diff(F.lit(end), F.array_max(known)) * 4 / days)
+    lately = F.size(F.filter(known, lambda d: d > F.date_sub(F.lit(end), 4 * days)))
+    return [F.least(since, F.lit(16)).cast("int").alias("since"), F.floor(F.log2(lately + 1)).cast("int").alias("often")]
+
+
+def customer_lapse_scores(orders: DataFrame, days: int = 90) -> DataFrame:
+    """Every customer's chance of not ordering in the next ``days`` days, learned from who stopped ``days`` days ago.
+
+    Customers are grouped by how long ago and how often they ordered, as seen
+    ``days`` before the last order day.  The share of a group that has not ordered since
+    is the chance for whoever has these habits now.  Small groups lean towards the
+    share of all who had, or had not, ordered within ``days``.  Lines dated after
+    their delivery or without a readable day do not count.  If nobody had
+    ordered before the cut there is nothing to learn from and the chance is one half.
+    """
+    day = order_day("order_date")
+    dated = orders.where("customer is not null").select("customer", day.alias("day"), "ingested_at").where("day <= cast(ingested_at as date)")
+    # A set of days is bounded by the calendar, however many lines a customer has.
+    held = written(dated.groupBy("customer").agg(F.collect_set("day").alias("order_days")), "order_days")
+    end = held.agg(F.max(F.array_max("order_days"))).first()[0] or dt.date(1970, 1, 1)
+    cut = end - dt.timedelta(days=days)
+
+    first, last = F.array_min("order_days"), F.array_max("order_days")
+    past = held.where(first <= F.lit(cut)).select((last <= F.lit(cut)).cast("int").alias("lapsed"), *_habits(cut, days))
+    groups = written(past.groupBy("since", "often").agg(F.count("*").alias("n"), F.sum("lapsed").alias("lapsed")), "lapse_groups")
+    recent = (F.col("since") < 4).alias("recent")
+    wider = groups.groupBy(recent).agg((F.sum("lapsed") / F.sum("n")).alias("usual"))
+    chance = (F.col("lapsed") + _PRIOR_CUSTOMERS * F.col("usual")) / (F.col("n") + _PRIOR_CUSTOMERS)
+    learned = groups.withColumn("recent", recent).join(wider, "recent").select("since", "often", chance.alias("chance"))
+
+    def scored(table: DataFrame, at: dt.date, score: str) -> DataFrame:
+        """``table`` with the chance of its customers' habits at a day; null for those who had not ordered by then."""
+        since, often = _habits(at, days)
+        seen = table.withColumns({"since": since, "often": often}).withColumn("recent", recent)
+        found = seen.join(F.broadcast(learned), ["since", "often"], "left").join(F.broadcast(wider), "recent", "left")
+        return found.withColumn(score, F.when(first <= F.lit(at), F.coalesce("chance", "usual", F.lit(0.5)))).select(*table.columns, score)
+
+    both = scored(scored(held, cut, "past_score"), end, "lapse_score")
+    return both.select("customer", last.alias("last_order_day"), F.when(first <= F.lit(cut), last <= F.lit(cut)).alias("lapsed"), "past_score", "lapse_score")
+
+
+def customer_lapse_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_lapse_scores(_orders(spark, data_dir))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import net_value, order_day, order_value
 from tallyframe.operators.aggregates import best_row_per_key
 from tallyframe.operators.joins import strict_lookup
+from tallyframe.plans.files import CSV_SCAN_NAMED_SQL, VENDORS_FOLDER, csv_scan_named
 from tallyframe.plans.quality import latest_versions, quarantine_reason
 from tallyframe.plans.sqlparts import CURRENT_ORDERS_SQL, VERSION_KEY_SQL, four_digit_day_sql
 from tallyframe.session import fresh_dir, written
@@ -242,6 +243,48 @@ SUSPECTED_DOUBLE_ORDERS_SQL = (
 )
 
 
+# --- sales per supplier of the time ------------------------------------------------------
+
+def vendor_sales_as_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders and their value per vendor, each order going to the vendors its product had when it first came in.
+
+    A landed vendor file holds for the products it lists until a later one lists
+    them again.  Both these periods and the orders are joined by product and
+    day, so an order meets only the lists of its own day, and a product with
+    very many orders is spread over its days.
+    """
+    best = F.max(F.struct("ingested_at", *ORDER_BUSINESS_COLUMNS))
+    current = written(orders.groupBy("id").agg(best.alias("r"), F.min("ingested_at").alias("time")).select(
+        "r.product", "time", F.col("time").cast("date").alias("day"), order_value("r.quantity", "r.rate").alias("value")), "current_orders")
+    last_day = F.lit(current.agg(F.max("day")).first()[0]).cast("date")
+
+    lines = lines.where(F.col("file").startswith(VENDORS_FOLDER))
+    arrivals = lines.groupBy("file").agg(F.max("arrived_at").alias("since"))
+    until = F.lead("since").over(Window.partitionBy("product").orderBy("since", "file"))
+    lists = csv_scan_named(lines).groupBy("file", "product").agg(F.sort_array(F.collect_set("vendor")).alias("vendors")).join(
+        arrivals, "file").withColumn("until", until)
+    day = F.explode(F.sequence(F.col("since").cast("date"), F.least(F.col("until").cast("date"), last_day)))
+    daily = lists.where(F.col("since").cast("date") <= last_day).select("product", "since", "until", "vendors", day.alias("day"))
+
+    credited = current.join(daily, ["product", "day"]).where("since <= time and (until is null or time < until)")
+    totals = credited.groupBy("vendors").agg(F.count("*").alias("order_count"), F.sum("value").alias("total_value"))
+    return totals.select(F.explode("vendors").alias("vendor"), "order_count", "total_value").groupBy("vendor").agg(
+        F.sum("order_count").alias("order_count"), F.sum("total_value").alias("total_value"))
+
+
+def vendor_sales_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return vendor_sales_as_of(_orders(spark, data_dir), read_table(spark, data_dir, "csv_lines"))
+
+
+VENDOR_SALES_AS_OF_SQL = (
+    f"WITH p AS (SELECT DISTINCT file, product, vendor, arrived_at FROM ({CSV_SCAN_NAMED_SQL}) JOIN csv_lines USING (file, line_no)), "
+    f"o AS ({CURRENT_ORDERS_SQL}), l AS (SELECT DISTINCT file, product, arrived_at FROM p), "
+    "b AS (SELECT id, any_value(o.product) AS product, any_value(CAST(quantity AS DOUBLE) * rate) AS value, arg_max(file, (arrived_at, file)) AS file "
+    "FROM o JOIN l ON o.product = l.product AND arrived_at <= first_ingested_at GROUP BY id) "
+    "SELECT vendor, count(*) AS order_count, sum(value) AS total_value FROM b JOIN p USING (file, product) GROUP BY vendor"
+)
+
+
 # --- unusual values ------------------------------------------------------------------------
 
 # Products with more lines are narrowed by a sketch, whose error is one line in this many.

@@ -134,3 +134,19 @@ def test_report_cards_keep_students_without_a_known_subject(spark, tmp_path):
     assert (cards["Ann"]["math"], cards["Ann"]["art"], cards["Ann"]["subject_count"], cards["Ann"]["avg_best"]) == (2.5, None, 2, 1.75)
     assert (cards["Bo"]["subject_count"], cards["Bo"]["avg_best"]) == (0, None)
     assert spark.read.parquet(str(tmp_path / "aside")).count() == 2
+
+
+def test_orders_go_to_the_vendors_listed_when_they_first_came_in(spark):
+    # Made-up vendor files: the second is corrected by a third of the same time, the fourth lists another product only.
+    def file(name, arrived, *pairs):
+        return [(f"landing/vendors/{name}", i + 1, line, arrived) for i, line in enumerate(["Product,Vendor", *pairs])]
+
+    lines = [*file("a", at("2024-01-05", 12), "Desk,Old", "Desk,Old", "Desk,Both", "Lamp"), *file("b", at("2024-02-01"), "Desk,Wrong"),
+             *file("c", at("2024-02-01"), "Desk,New\r", "Desk,Both"), *file("d", at("2024-03-01"), "Lamp,Other")]
+    orders = [(1, "x", "Desk", None, 1, 1.0, None, at("2024-01-05", 11)),                      # before any list
+              (2, "x", "Desk", None, 1, 2.0, None, at("2024-01-05", 12)), (2, "x", "Desk", None, 1, 4.0, None, at("2024-02-20")),
+              (3, "x", "Desk", None, 1, 8.0, None, at("2024-02-01")), (4, "x", "Desk", None, None, 16.0, None, at("2024-03-02")),
+              (5, "x", "Lamp", None, None, 1.0, None, at("2024-03-02")), (6, "x", "Sofa", None, 1, 1.0, None, at("2024-03-02"))]
+    got = order_book.vendor_sales_as_of(spark.createDataFrame(orders, SALES_ORDERS), spark.createDataFrame(lines, CSV_LINES))
+    assert {r[0]: tuple(r[1:]) for r in got.collect()} == {"Old": (1, 4.0), "Both": (3, 12.0), "New": (2, 8.0), "Other": (1, None)}
+    assert order_book.vendor_sales_as_of(spark.createDataFrame([], SALES_ORDERS), spark.createDataFrame(lines, CSV_LINES)).count() == 0
