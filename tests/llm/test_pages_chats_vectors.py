@@ -136,3 +136,30 @@ def test_a_cosine_at_the_threshold_links_whatever_else_is_there(spark):
         got = {r["vec_id"]: r["component_id"] for r in vector_links.similar_vector_groups(
             spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
         assert got[2] == 1 and got[4] == 3
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_conversation_digests_equal_those_of_the_stored_turns(spark):
+    # Made-up turns, given out of order.
+    turns = {1: [("user", "a\\"), ("assistant", "</turn>"), ("assistant", ""), ("user", "é🙂"), ("assistant", "### x: y")], 2: [("user", "only a question")]}
+    rows = [(c, k, *turns[c][k]) for c in turns for k in reversed(range(len(turns[c])))]
+    made = chats.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(3))
+    got = {r.conv_id: r for r in chats.conversation_digests(made).collect()}
+    for c, said in turns.items():
+        trained = "".join(t for role, t in said if role == "assistant")
+        assert tuple(got[c])[1:5] == (len(said), sha256("".join(f"{r}\n{t}\n" for r, t in said)), len(trained), sha256(trained))
+
+
+def test_archive_job_describes_every_stored_page(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{data_dir}/pages.parquet").collect()}
+    first = {}
+    for i in sorted(pages):
+        first.setdefault(pages[i], i)
+    want = {(i, len(p), base64.b32encode(hashlib.sha1(p).digest()).decode(), *(("response", None) if first[p] == i else ("revisit", first[p])))
+            for i, p in pages.items()}
+    got = warc.archive_round_trip_job(spark, data_dir).collect()
+    assert {tuple(r) for r in ([r.page_id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to] for r in got)} == want and len(got) == len(pages)
