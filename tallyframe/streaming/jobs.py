@@ -42,6 +42,10 @@ from tallyframe.sources.versioned import VersionedTable
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Order ids are handled in so many groups, whatever their number, so that a task holds one small group at a time.
+# A running query's checkpoint depends on it.
+ID_GROUPS = 256
+
 
 # --- sources -------------------------------------------------------------------
 
@@ -174,43 +178,73 @@ def running_tag_counts(orders: DataFrame) -> DataFrame:
 
 # --- totals that follow corrections --------------------------------------------------------
 
-# A version of an order as the state store keeps it, in the order that decides which is current.
-# Every nullable column is a flag and a value, so that nulls compare lowest and survive pandas.
-_VERSION = ["ingested_at", *(f"{part}{c}" for c in ORDER_BUSINESS_COLUMNS for part in ("has_", ""))]
+# What decides which version of an order is current.  Numbers have a flag, so that nulls compare lowest and survive pandas.
+_VERSION = ["ingested_at", "customer", "product", "order_date", "has_quantity", "quantity", "has_rate", "rate", "tags"]
 _COUNTED = ["product", "has_quantity", "quantity", "has_rate", "rate"]
+_VERSIONS = pa.schema([("id", pa.int64()), *((c, {"quantity": pa.int32(), "rate": pa.float64()}.get(
+    c, pa.bool_() if c.startswith("has_") else pa.string())) for c in _VERSION)])
 
 
-def _comparable(orders: DataFrame) -> DataFrame:
-    empty = {"quantity": F.lit(0), "rate": F.lit(0.0)}
-    columns = [c for name in ORDER_BUSINESS_COLUMNS for c in (
-        F.col(name).isNotNull().alias(f"has_{name}"), F.coalesce(name, empty.get(name, F.lit(""))).alias(name))]
-    return orders.select("id", F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ingested_at"), *columns)
+def _id_group() -> Column:
+    """One of ``ID_GROUPS`` groups of order ids, each of which a task handles at once."""
+    return F.pmod(F.xxhash64("id"), F.lit(ID_GROUPS))
 
 
-def _replaced(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an order's current version; pass on the counted columns of the old one to take back and of the new one to add."""
-    before = tuple(state.get) if state.exists else None
-    current = before
-    for part in rows:
-        newest = max(part[_VERSION].itertuples(index=False, name=None))
-        current = newest if current is None else max(current, newest)
-    if current != before:
-        state.update(current)
-        changes = [(sign, *(version[_VERSION.index(c)] for c in _COUNTED)) for sign, version in ((-1, before), (1, current)) if version]
-        yield pd.DataFrame(changes, columns=["sign", *_COUNTED])
+def _comparable(orders: DataFrame) -> DataFrame:
+    numbers = [c for name, empty in (("quantity", F.lit(0)), ("rate", F.lit(0.0))) for c in (
+        F.col(name).isNotNull().alias(f"has_{name}"), F.coalesce(name, empty).alias(name))]
+    return orders.select("id", F.date_format("ingested_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("ingested_at"),
+                         "customer", "product", "order_date", *numbers, "tags").select(*_VERSIONS.names)
+
+
+def _current(versions: pa.Table) -> pa.Table:
+    """The greatest version of every order; of equal ones the one that was ``known``."""
+    keys = [(c, "ascending") for c in ["id", *_VERSION, "known"]]
+    ordered = versions.take(pc.sort_indices(versions, sort_keys=keys, null_placement="at_start"))
+    ids = ordered.column("id").combine_chunks()
+    return ordered.filter(pa.concat_arrays([pc.not_equal(ids.slice(1), ids.slice(0, len(ids) - 1)), pa.array([True])]))
+
+
+def _delivered(rows: pd.DataFrame) -> pa.Table:
+    columns = [pa.array(rows[f.name].to_numpy(), f.type, from_pandas=False) for f in _VERSIONS]
+    return _current(pa.Table.from_arrays(columns, schema=_VERSIONS).append_column("known", pa.repeat(False, len(rows))))
+
+
+def _packed(versions: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, versions.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(versions.combine_chunks())
+    return sink.getvalue().to_pybytes()
+
+
+def _replaced(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the current versions of a group of orders; pass on the counted columns of old ones to take back and of new ones to add."""
+    delivered = pa.concat_tables([_delivered(part) for part in parts if len(part)])
+    before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else _VERSIONS.empty_table()
+    before = before.append_column("known", pa.repeat(True, len(before)))
+    touched = pc.is_in(before.column("id"), value_set=delivered.column("id").combine_chunks())
+    current = _current(pa.concat_tables([before.filter(touched), delivered]))
+    new = current.filter(pc.invert(current.column("known")))
+    if len(new):
+        replaced = pc.is_in(before.column("id"), value_set=new.column("id").combine_chunks())
+        state.update((_packed(pa.concat_tables([before.filter(pc.invert(replaced)), new]).drop_columns("known")),))
+        for sign, versions in ((-1, before.filter(replaced)), (1, new)):
+            if len(versions):
+                changes = versions.select(_COUNTED).to_pandas()
+                changes.insert(0, "sign", sign)
+                yield changes
 
 
 def order_changes(orders: DataFrame) -> DataFrame:
     """What each delivery changes: the amounts of a newly current version (sign 1) and of the one it replaces (sign -1).
 
-    The state store remembers every order's current version, so a micro-batch
-    costs as much as it delivers, however many orders there are.  Exact repeats
-    and re-sends without a change pass on amounts that cancel out, or nothing.
+    The state store remembers every order's current version, packed by groups
+    of ids; a micro-batch reads and writes only the groups that it delivers to,
+    each in one vectorized pass.  Exact repeats and re-sends without a change
+    pass on nothing.
     """
-    rows = _comparable(orders)
-    kinds = {f.name: f.dataType.simpleString() for f in rows.schema}
-    return rows.groupBy("id").applyInPandasWithState(
-        _replaced, ", ".join(["sign int", *(f"{c} {kinds[c]}" for c in _COUNTED)]), ", ".join(f"{c} {kinds[c]}" for c in _VERSION), "append", "NoTimeout")
+    return _comparable(orders).withColumn("id_group", _id_group()).groupBy("id_group").applyInPandasWithState(
+        _replaced, "sign int, product string, has_quantity boolean, quantity int, has_rate boolean, rate double", "versions binary", "append", "NoTimeout")
 
 
 def no_changes(spark: SparkSession) -> DataFrame:

@@ -82,6 +82,24 @@ def test_corrections_replace_earlier_versions_across_restarts(spark):
     assert _rows(jobs.corrected_sales(table)) == got
 
 
+def _many_orders(n):
+    """Made-up order lines with ids of their own."""
+    return [(i, f"c{i % 7}", f"p{i % 3}", "2024/01/01", i % 5, 1.5, "", T0 + dt.timedelta(seconds=i)) for i in range(n)]
+
+
+def test_current_versions_are_kept_by_groups_of_orders(spark):
+    rows, root = _many_orders(2000), tempfile.mkdtemp(prefix="tallyframe-stream-test-")
+    _land(spark, root + "/feed", rows, "part")
+    table = VersionedTable(spark, root + "/t")
+    query = jobs.start_corrected_sales(jobs.order_stream(spark, root + "/feed/*"), table, root + "/cp")
+    query.awaitTermination()
+    stored = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+    assert 0 < stored <= jobs.ID_GROUPS
+    want = {f"p{k}": (len(part), sum(r[4] for r in part), sum(r[4] * r[5] for r in part))
+            for k in range(3) for part in [[r for r in rows if r[2] == f"p{k}"]]}
+    assert {r[0]: tuple(r[1:]) for r in jobs.corrected_sales(table).collect()} == want
+
+
 def test_running_tag_counts_equal_batch(spark):
     def start(stream, root):
         return jobs.start_upsert(jobs.running_tag_counts(stream), ["tag"], VersionedTable(spark, root + "/t"),
