@@ -366,15 +366,10 @@ def _earliest(table: pa.Table) -> pa.Table:
     return ordered.filter(keep)
 
 
-def _earliest_per_id(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce one partition to one earliest row per id among its rows.
-
-    Each Arrow batch is reduced as it comes, so memory holds only the
-    reduced rows; a final pass reduces across batches.
-    """
-    reduced = [_earliest(pa.Table.from_batches([b])) for b in batches]
-    if reduced:
-        yield from _earliest(pa.concat_tables(reduced)).to_batches()
+def _earliest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each Arrow batch's earliest row per id, passed on at once."""
+    for batch in batches:
+        yield from _earliest(pa.Table.from_batches([batch])).to_batches()
 
 
 def first_deliveries(orders: DataFrame) -> DataFrame:
@@ -382,17 +377,16 @@ def first_deliveries(orders: DataFrame) -> DataFrame:
 
     Within a micro-batch each task first keeps every id's earliest row
     (least delivery time, ties broken by the least business columns, nulls
-    lowest) in a vectorized Arrow pass, so a much-repeated id is reduced
-    before the shuffle; the rows are then shuffled by id and reduced once
-    more, leaving one row per id.  Spark's
-    streaming de-duplication then drops ids already seen in earlier batches.
-    With one row per id left in the batch, the result does not depend on row
-    order, and a feed landed in delivery order passes each id's first
-    delivery.
+    lowest) of each Arrow batch, so a much-repeated id is reduced before the
+    shuffle; the rows are then shuffled by groups of ids and each group is
+    reduced on its own, leaving one row per id.  Python thus holds one group,
+    not a partition.  Spark's streaming de-duplication then drops ids already
+    seen in earlier batches.  With one row per id left in the batch, the result
+    does not depend on row order, and a feed landed in delivery order passes
+    each id's first delivery.
     """
-    local = orders.mapInArrow(_earliest_per_id, orders.schema)
-    earliest = local.repartition("id").mapInArrow(_earliest_per_id, orders.schema)
-    return earliest.dropDuplicates(["id"])
+    local = orders.mapInArrow(_earliest_per_batch, orders.schema)
+    return local.groupBy(_id_group()).applyInArrow(_earliest, orders.schema).dropDuplicates(["id"])
 
 
 # --- landed file ingestion ----------------------------------------------------------------

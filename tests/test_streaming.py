@@ -100,6 +100,19 @@ def test_current_versions_are_kept_by_groups_of_orders(spark):
     assert {r[0]: tuple(r[1:]) for r in jobs.corrected_sales(table).collect()} == want
 
 
+def test_first_deliveries_hold_a_group_of_ids_at_a_time(spark, monkeypatch):
+    earliest = jobs._earliest
+
+    def small_only(table):
+        if table.num_rows > 300:
+            raise MemoryError(f"{table.num_rows} rows at once")
+        return earliest(table)
+
+    monkeypatch.setattr(jobs, "_earliest", small_only)
+    orders = spark.createDataFrame(_many_orders(4000) + _many_orders(50), SALES_ORDERS).repartition(20)
+    assert jobs.first_deliveries(orders).count() == 4000
+
+
 def test_running_tag_counts_equal_batch(spark):
     def start(stream, root):
         return jobs.start_upsert(jobs.running_tag_counts(stream), ["tag"], VersionedTable(spark, root + "/t"),
