@@ -24,18 +24,21 @@ _BOILERPLATE_WORDS = 20
 # Marks that end a sentence or introduce one, in the scripts of many languages.
 _ENDS = ".!?…:。！？।॥؟۔։።။"
 # A line of prose as long as this that ends without such a mark was wrapped and goes on with the next one.
-_WRAPPED = rf"(?<=[^\n]{{39}}[^\s{_ENDS}\"”’»)\]])( ?\r?)\n(?=\S)"
+# Looking back from the line's end alone spares every other character the search.
+_WRAPPED = rf"( ?\r?)\n(?<=[^\n]{{39}}[^\s{_ENDS}\"”’»)\]] ?\r?\n)(?=\S)"
 _JOINT = "\x1e"
 
 
 def is_prose(line: Column) -> Column:
     """Whether a line passes the punctuation, navigation and boilerplate rules; blank lines pass."""
-    n_words = F.size(words(line))
-    symbols = F.length(line) - F.length(F.translate(line, _SYMBOLS + "{}[]\\~^»›•·", ""))
-    no_sentence = ~line.rlike(rf"[{_ENDS}][\"'”’»)\]]*(\s|$)")
-    shouted = (F.length(F.regexp_replace(line, r"[^\p{Lu}]+", "")) * 2 > F.length(F.regexp_replace(line, r"[^\p{L}]+", ""))) & (n_words > 3)
-    furniture = (n_words <= _BOILERPLATE_WORDS) & F.lower(line).rlike(_BOILERPLATE)
-    return (n_words == 0) | ~(no_sentence | (symbols * 5 > n_words) | shouted | furniture)
+    def passes(line: Column, n_words: Column) -> Column:
+        symbols = F.length(line) - F.length(F.translate(line, _SYMBOLS + "{}[]\\~^»›•·", ""))
+        no_sentence = ~line.rlike(rf"[{_ENDS}][\"'”’»)\]]*(\s|$)")
+        shouted = (n_words > 3) & (F.length(F.regexp_replace(line, r"[^\p{Lu}]+", "")) * 2 > F.length(F.regexp_replace(line, r"[^\p{L}]+", "")))
+        furniture = (n_words <= _BOILERPLATE_WORDS) & F.lower(line).rlike(_BOILERPLATE)
+        return (n_words == 0) | ~(no_sentence | (symbols * 5 > n_words) | shouted | furniture)
+
+    return bound(line, lambda one: bound(F.size(words(one)), lambda n_words: passes(one, n_words)))
 
 
 def _repeated_words(all_words: Column) -> Column:
