@@ -48,6 +48,12 @@ class PieceEncoder:
             start = cut.end()
         yield start, text[start:]
 
+    def _sources(self, part: str) -> np.ndarray:
+        """The source character of every rewritten one, then the source's length."""
+        if self.processor.normalize(part) == _MARK + part.replace(" ", _MARK):  # Only blanks were rewritten.
+            return np.concatenate(([0], np.arange(len(part) + 1)))
+        return np.array(self.processor.normalize(part, with_offsets=True)[1], np.int64)
+
     def _lengths(self, ids: np.ndarray) -> np.ndarray:
         """Characters of the rewritten text that each piece stands for; of a character's bytes the last has it."""
         last = ~np.append(self.goes_on[ids[1:]], False)
@@ -59,7 +65,7 @@ class PieceEncoder:
         for at, part in self._parts(text):
             ids = np.array(self.processor.encode(part), np.int32)
             if self.is_byte.any():
-                source = np.array(self.processor.normalize(part, with_offsets=True)[1], np.int64) + at
+                source = self._sources(part) + at
                 if at:
                     source[0] = at - 1  # The mark put before a later part stands for the blank it was cut at.
                 places = np.concatenate(([0], np.cumsum(self._lengths(ids)))) if len(ids) else np.zeros(1, np.int64)
