@@ -148,8 +148,13 @@ def _likeness(threshold: float, sizes: np.ndarray, sketches: np.ndarray, i: int,
     return same
 
 
-def _pair_batch(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+_PAIRS = "a long, b long, label long, other_label long"
+
+
+def _pair_batch(ids: np.ndarray, labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> pa.RecordBatch:
+    """The documents of rows i and j, and their labels; the smaller one of each comes first."""
+    return pa.RecordBatch.from_arrays([pa.array(least(x[i], x[j])) for x in (ids, labels) for least in (np.minimum, np.maximum)],
+                                      names=["a", "b", "label", "other_label"])
 
 
 def _node_forest(threshold: float):
@@ -165,15 +170,15 @@ def _node_forest(threshold: float):
             for _ in range(len(ids)):
                 i = int(np.argmax(np.where(left, best, -1)))
                 if 0 < best[i] <= 1:
-                    a.append(ids[towards[i]])
-                    b.append(ids[i])
+                    a.append(towards[i])
+                    b.append(i)
                 left[i] = False
                 same = _likeness(threshold, sizes, sketches, i)
                 same[labels == labels[i]] = 2  # joined already
                 nearer = left & (same > best)
                 best[nearer], towards[nearer] = same[nearer], i
             if a:
-                yield _pair_batch(np.array(a), np.array(b))
+                yield _pair_batch(ids, labels, np.array(a), np.array(b))
     return pairs
 
 
@@ -196,10 +201,10 @@ def _node_pairs(threshold: float):
                 same[labels[i + 1:] == labels[i]] = 0
                 near = np.flatnonzero(same) + i + 1
                 near = near[[np.intersect1d(nodes[i], nodes[j])[0] == node for j in near]] if len(near) else near
-                a.append(np.full(len(near), ids[i]))
-                b.append(ids[near])
+                a.append(np.full(len(near), i))
+                b.append(near)
             if sum(map(len, a)):
-                yield _pair_batch(np.concatenate(a), np.concatenate(b))
+                yield _pair_batch(ids, labels, np.concatenate(a), np.concatenate(b))
     return pairs
 
 
@@ -209,14 +214,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [shingle_set(t.as_py()).tobytes() for t in batch.column(1)], pa.binary())], names=["doc_id", "hashes"])
 
 
-def _confirm(threshold_percent: int):
+def _confirm(threshold_percent: int, columns: list[str]):
     def confirm(batches):
         for batch in batches:
             keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
+            for x, y in zip(batch.column("of_a"), batch.column("of_b")):
                 common, union = jaccard_parts(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64))
                 keep.append(100 * common >= threshold_percent * union)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.select(columns).filter(pa.array(keep, pa.bool_()))
     return confirm
 
 
@@ -226,7 +231,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, threshold_percent: int) -> Da
     sets = written(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, hashes binary"), "shingle-sets")
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("hashes").alias("of_b")), "b"))
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(_confirm(threshold_percent), "a long, b long")
+    return both.select(*pairs.columns, "of_a", "of_b").mapInArrow(_confirm(threshold_percent, pairs.columns), pairs.schema)
 
 
 def _final_nodes(distinct: DataFrame, threshold: float, trees: int, node_limit: int, depth: int) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
@@ -286,7 +291,7 @@ def _branched(threshold: float):
 
 
 def _outsider_tiles(crowded: DataFrame, sketches: DataFrame, threshold: float, node_limit: int) -> tuple[DataFrame, bool]:
-    """(node, doc_id) rows of bounded groups in which documents outside a crowded node's largest component meet all others.
+    """(node, doc_id, label) rows of bounded groups in which documents outside a crowded node's largest component meet all others.
 
     ``crowded`` has node, doc_id and label, the document's component.  Nodes with
     more than ``node_limit`` such outsiders branch until they have fewer; the
@@ -297,15 +302,16 @@ def _outsider_tiles(crowded: DataFrame, sketches: DataFrame, threshold: float, n
         held = written(level.groupBy("node", "label").count().groupBy("node").agg(
             F.sum("count").alias("size"), F.max_by("label", F.struct("count", "label")).alias("main"),
             (F.sum("count") - F.max("count")).alias("outsiders")).where("outsiders > 0"), "outsiders")
-        many = held.where(F.col("outsiders") > (node_limit if step < _SKETCH_LEVELS else 1 << 62))
+        most = node_limit if step < _SKETCH_LEVELS else 1 << 62
+        many = held.where(F.col("outsiders") > most)
         # Every tile holds one part of the outsiders and one part of all documents.
         parts, blocks = F.ceil(F.col("outsiders") / node_limit), F.ceil(F.col("size") / node_limit)
         part, block = F.pmod(F.xxhash64("doc_id", F.lit(1)), parts), F.pmod(F.xxhash64("doc_id", F.lit(2)), blocks)
-        rows = level.join(held.join(many.select("node"), "node", "left_anti"), "node")
-        as_any = rows.select("node", "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), block.alias("block"))
-        as_outsider = rows.where("label <> main").select(
-            "node", "doc_id", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("block"))
-        dealt = as_any.unionByName(as_outsider).select(F.xxhash64("node", "part", "block").alias("node"), "doc_id").distinct()
+        as_any = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda p: F.xxhash64("node", p, "block"))
+        as_outsider = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda b: b != F.col("block")),
+                                  lambda b: F.xxhash64("node", "part", b))
+        dealt = level.join(held.where(F.col("outsiders") <= most), "node").withColumns({"part": part, "block": block}).select(
+            F.explode(F.when(F.col("label") == F.col("main"), as_any).otherwise(F.concat(as_any, as_outsider))).alias("node"), "doc_id", "label")
         tiles = dealt if tiles is None else tiles.unionByName(dealt)
         if many.isEmpty():
             return tiles, step > 0
@@ -339,35 +345,37 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
     final, blocks, crowded = _final_nodes(distinct, threshold, trees, node_limit, depth)
     final = written(final, "final-nodes")
     nodes = final if blocks is None else written(final.unionByName(blocks), "all-nodes")
-    links = tried = labels = None
+    labels, tried = distinct.select("doc_id", F.col("doc_id").alias("label")), None
 
     def labelled(rows):
         """The rows of nodes that hold documents of different components, with their components."""
-        if labels is None:
-            return rows.select("node", "doc_id", F.col("doc_id").alias("label"))
-        known = distinct.select("doc_id").join(labels.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select(
-            "doc_id", F.coalesce("component", "doc_id").alias("label"))
-        named = written(rows.select("node", "doc_id").join(known, "doc_id"), "labelled-nodes")
+        named = written(rows.select("node", "doc_id").join(labels, "doc_id"), "labelled-nodes")
         mixed = named.groupBy("node").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
         return named.join(mixed.select("node"), "node", "left_semi")
 
     def join_up(rows, find_pairs):
-        """Confirm the pairs found in the nodes of ``rows`` and join their components; false if no pair was new."""
-        nonlocal links, tried, labels
-        nodes_of = rows.groupBy("doc_id").agg(F.collect_set("node").alias("nodes"))
-        described_rows = rows.join(distinct.select("doc_id", "n_shingles", "sketch").join(nodes_of, "doc_id"), "doc_id").select(
-            "node", "doc_id", "label", "n_shingles", "sketch", "nodes")
-        found = described_rows.repartition("node").sortWithinPartitions("node").mapInArrow(find_pairs, "a long, b long").distinct()
-        found = written(found if tried is None else found.join(tried, ["a", "b"], "left_anti"), "near-pairs")
-        if tried is not None and found.isEmpty():
+        """Confirm the pairs found in the nodes of ``rows`` and join their components; false if no link was new."""
+        nonlocal labels, tried
+        placed = rows.groupBy("doc_id").agg(F.min("label").alias("label"), F.collect_list("node").alias("nodes"))
+        described_rows = placed.join(distinct.select("doc_id", "n_shingles", "sketch"), "doc_id").select(
+            F.explode("nodes").alias("node"), "doc_id", "label", "n_shingles", "sketch", "nodes")
+        found = described_rows.repartition("node").sortWithinPartitions("node").mapInArrow(find_pairs, _PAIRS).dropDuplicates(["a", "b"])
+        # At first every document is its own component, so the labels say nothing that the ids do not.
+        ends = ("a", "b") if tried is None else ("label", "other_label")
+        found = written(found.select("a", "b") if tried is None else found.join(tried, ["a", "b"], "left_anti"), "near-pairs")
+        if found.isEmpty():
+            return False
+        tried = found.select("a", "b") if tried is None else tried.unionByName(found.select("a", "b"))
+        links = written(_confirmed(texts, found, threshold_percent), "near-links")
+        if links.isEmpty():
             return False
-        more = written(_confirmed(texts, found, threshold_percent), "near-links")
-        tried, links = (found, more) if tried is None else (tried.unionByName(found), links.unionByName(more))
-        labels = written(connected_components(links, "a", "b"), "near-labels")
-        return not more.isEmpty()
+        # Only the components that a link touches are joined, not their documents one by one.
+        joined = connected_components(links, *ends).withColumnRenamed("node", "label")
+        labels = written(labels.join(joined, "label", "left").select("doc_id", F.coalesce("component", "label").alias("label")), "near-labels")
+        return True
 
     # The first tree joins most copies, so that the others only look for pairs between components.
-    join_up(labelled(nodes.where("tree = 1")), _node_forest(threshold))
+    join_up(nodes.where("tree = 1").withColumn("label", F.col("doc_id")), _node_forest(threshold))
     join_up(labelled(nodes.where("tree > 1")), _node_forest(threshold))
     join_up(labelled(final), _node_pairs(threshold))
     turn, again = 0, crowded is not None
@@ -375,12 +383,10 @@ def near_duplicate_groups(documents: DataFrame, threshold_percent: int = 85, tre
         # Each turn branches in its own way, so a pair parted in one can meet in the next.
         anew = labelled(crowded.withColumn("node", F.xxhash64("node", F.lit(turn))))
         tiles, parted = _outsider_tiles(anew, distinct.select("doc_id", "sketch"), threshold, node_limit)
-        again = join_up(labelled(tiles), _node_pairs(threshold)) and parted
+        again = join_up(tiles, _node_pairs(threshold)) and parted
         turn += 1
 
-    groups = (distinct.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .where("copies > 1 or component is not null")
-              .select("same", F.coalesce("component", "doc_id").alias("component")))
+    groups = distinct.join(labels, "doc_id").where("copies > 1 or label <> doc_id").select("same", F.col("label").alias("component"))
     return described.select("doc_id", "n_shingles", "same").join(groups, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))

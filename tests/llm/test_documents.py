@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyframe.llm import licences, mixing, near_duplicates, packing
+from tallyframe.llm import components, licences, mixing, near_duplicates, packing
 from tallyframe.llm.line_quality import line_quality
 from tallyframe.llm.shingles import shingle_set
 from tallyframe.llm.token_counts import token_counts
@@ -92,6 +92,20 @@ def test_copies_linked_only_through_their_original_stay_together(spark):
     assert [tuple(g) for g in groups] == [(0, 501)]
 
 
+def test_components_of_chains_and_repeated_links(spark):
+    chain = [(i, i + 1) if i % 2 else (i + 1, i) for i in range(10, 40)]
+    links = spark.createDataFrame(chain + chain[:5] + [(2, 1), (1, 2), (7, 7), (8, None), (3, 1)], "a long, b long")
+    got = sorted(tuple(r) for r in components.connected_components(links, "a", "b").collect())
+    assert got == [(1, 1), (2, 1), (3, 1)] + [(i, 10) for i in range(10, 41)]
+    assert components.connected_components(links.limit(0), "a", "b").collect() == []
+
+
+def test_small_star_deals_links_out_no_more_than_twice(spark):
+    links = spark.range(100).selectExpr("id + 1 AS node", "id AS low").hint("merge")
+    plan = components._small_star(links)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") <= 2
+
+
 def test_pipeline_drops_a_copy_that_is_82_percent_alike(spark):
     words = [f"w{i}" for i in range(300)]
     copy = [f"new{i}" if i in range(10, 70, 10) else w for i, w in enumerate(words)]
